@@ -40,7 +40,7 @@ def format_iso_date(days: Column | str) -> Column:
 
 def _parse_fixed_digits(text: Column | str, pattern: str) -> Column:
     c = as_column(text)
-    return F.when(c.rlike(r"^\d{8}$"), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(r"^\d{8}$"), F.try_to_date(c, pattern))
 
 
 def parse_yyyymmdd(text: Column | str) -> Column:

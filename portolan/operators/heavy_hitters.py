@@ -1,0 +1,58 @@
+"""Heavy hitters with mergeable Misra-Gries summaries.
+
+Each partition keeps at most `k` counters while it streams its Arrow batches:
+batch value counts are added in, and whenever more than `k` items are held,
+the (k+1)-th largest count is subtracted from all and non-positive counters
+are dropped.  Summaries of all partitions are then summed by item in a
+grouped aggregate.  Every estimate is a lower bound that falls short of the
+true count by at most N / (k + 1), where N is the number of rows, so memory
+stays fixed however many rows or distinct values there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, est long, n long"
+
+
+def _summaries(col: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[col]
+            total += len(values)
+            counters = counters.add(values.dropna().value_counts(), fill_value=0)
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame(
+            {
+                "item": counters.index.astype(str),
+                "est": counters.to_numpy(dtype="int64"),
+                "n": 0,
+            }
+        )
+        yield pd.DataFrame({"item": [None], "est": [0], "n": [total]})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int = 1000) -> DataFrame:
+    """(item, est_rows) for items whose estimated row count is at least `min_share` of all rows.
+
+    With error at most N / (k+1), an item holding `min_share + 1/(k+1)` of the
+    rows is always reported and one holding less than `min_share` never is.
+    """
+    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), SUMMARY_SCHEMA)
+    candidates = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est_rows"))
+    total = parts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
+    joined = candidates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.where(F.col("est_rows") >= F.lit(min_share) * F.col("_total")).select(
+        "item", F.col("est_rows").cast("bigint").alias("est_rows")
+    )

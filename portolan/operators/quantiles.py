@@ -4,9 +4,9 @@
 and a window ordered over a whole group runs in one task; neither survives a
 group that holds a third of 100 TB.  Here an approximate quantile
 (`percentile_approx`, whose rank error is at most n / accuracy) brackets each
-target rank with a narrow band of values.  Only the distinct values inside that
-band, with their multiplicities, are ranked exactly; everything below the band
-is just counted.  If a band ever misses its rank the job fails loudly instead
+target rank with a narrow band of values, widened by one distinct value on
+each side.  Only the distinct values inside that band, with their
+multiplicities, are ranked exactly; everything below the band is just counted.  If a band ever misses its rank the job fails loudly instead
 of returning a wrong value.
 """
 
@@ -28,6 +28,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Colum
     return cond
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `right` to `left` on null-safe equal `keys`, keeping the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r{i}") if c in keys else F.col(c) for i, c in enumerate(right.columns)])
+    cond = F.lit(True)
+    for i, c in enumerate(right.columns):
+        if c in keys:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_r{i}"))
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r{i}" for i, c in enumerate(right.columns) if c in keys])
+
+
 def _holds_rank(k: str) -> Column:
     return (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
 
@@ -81,15 +92,24 @@ def exact_quantiles(
     joined = counts.join(targets, _null_safe_on(counts, targets, by)).select(
         *[counts[c] for c in by], "_v", "_c", "_j", "_klo", "_khi", "_frac", "_lo", "_hi"
     )
+    # Widen each band by one distinct value on both sides, so that it also holds
+    # the neighbour used for interpolation when n is too small for the band.
+    edges = joined.groupBy(*by, "_j").agg(
+        F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_below_lo"),
+        F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_above_hi"),
+    )
+    widened = _join_groups(joined, edges, [*by, "_j"]).select(
+        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac",
+        F.coalesce("_below_lo", "_lo").alias("_lo"), F.coalesce("_above_hi", "_hi").alias("_hi"),
+    )
     below = (
-        joined.where(F.col("_v") < F.col("_lo"))
+        widened.where(F.col("_v") < F.col("_lo"))
         .groupBy(*by, "_j")
         .agg(F.sum("_c").alias("_below"))
     )
-    band = joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    band = band.join(below, [*[band[c].eqNullSafe(below[c]) for c in by], band["_j"] == below["_j"]], "left").select(
-        *[band[c] for c in by], band["_j"], "_v", "_c", "_klo", "_khi", "_frac",
-        F.coalesce(below["_below"], F.lit(0)).alias("_below"),
+    band = widened.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    band = _join_groups(band, below, [*by, "_j"], "left").select(
+        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac", F.coalesce("_below", F.lit(0)).alias("_below"),
     )
     w = Window.partitionBy(*by, "_j").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = band.withColumn("_end", F.col("_below") + F.sum("_c").over(w)).withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -20,10 +21,12 @@ def _norm(v, digits: int):
         return v.date()
     if isinstance(v, dt.datetime):
         return v.date()
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, np.generic):
         return _norm(v.item(), digits)
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist")):
-        return tuple(_norm(x, digits) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
@@ -36,9 +39,13 @@ def rows_of_spark(df: DataFrame, digits: int) -> list[tuple]:
 
 
 def rows_of_pandas(pdf: pd.DataFrame, digits: int) -> list[tuple]:
+    def scalar_missing(v) -> bool:
+        # pandas shows SQL nulls of numeric columns as NaN
+        return not isinstance(v, (list, tuple, np.ndarray)) and v is not None and pd.isna(v)
+
     out = []
     for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)) else v, digits) for v in rec))
+        out.append(tuple(_norm(None if scalar_missing(v) else v, digits) for v in rec))
     return sorted(out, key=_key)
 
 

@@ -1,0 +1,90 @@
+"""SAS dataset files (sas7bdat or XPORT) read into a DataFrame, decoded on the executors.
+
+Files are listed with the binaryFile source; each file's bytes go to one
+task, which decodes them with pandas' SAS readers in chunks and yields Arrow
+batches of the declared schema.  Many files (say, one per month) decode in
+parallel.  A single file cannot be split across tasks and must stay under
+the binaryFile limit of 2 GiB, so very large extracts should be landed as
+several files.  SAS has no null text: blank character values come back as
+null, and numeric missing values (`.`, `.A` to `.Z`, `._`) as null.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType)
+# pandas decodes a transport-file zero (all bytes 0) as 16**-65, the smallest
+# normalised IBM float; no real SAS value takes it, so it is read as 0.
+XPORT_ZERO = 16.0 ** -65
+
+
+def _sas_format(path: str, default: str | None) -> str:
+    if default:
+        return default
+    return "xport" if path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+
+
+def _conform(chunk: pd.DataFrame, schema: T.StructType, fmt: str) -> pd.DataFrame:
+    by_upper = {str(c).upper(): c for c in chunk.columns}
+    out = {}
+    for field in schema.fields:
+        src = by_upper.get(field.name.upper())
+        if src is None:
+            raise ValueError(f"SAS file lacks column {field.name}")
+        values = chunk[src]
+        if isinstance(field.dataType, NUMERIC_TYPES):
+            numbers = pd.to_numeric(values, errors="coerce").astype("float64")
+            if fmt == "xport":
+                numbers = numbers.mask(numbers.abs() == XPORT_ZERO, 0.0)
+            out[field.name] = numbers
+        else:
+            text = values.map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
+            text = text.where(text.notna(), None)
+            out[field.name] = text.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) or str(v).strip() == "" else str(v))
+    return pd.DataFrame(out)
+
+
+def _decoder(schema: T.StructType, fmt: str | None, encoding: str, chunk_rows: int):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                file_fmt = _sas_format(path, fmt)
+                reader = pd.read_sas(
+                    io.BytesIO(bytes(content)),
+                    format=file_fmt,
+                    encoding=encoding,
+                    chunksize=chunk_rows,
+                )
+                with reader:
+                    for chunk in reader:
+                        yield _conform(chunk, schema, file_fmt)
+
+    return decode
+
+
+def scan_sas(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str | None = None,
+    glob: str | None = None,
+    encoding: str = "ISO-8859-1",
+    chunk_rows: int = 50_000,
+) -> DataFrame:
+    """Read the SAS files at `path` (a file, folder or glob) as rows of `schema`.
+
+    Columns are matched by name, ignoring case.  `fmt` is 'sas7bdat' or
+    'xport'; by default it follows the file extension.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select("path", "content")
+    return files.mapInPandas(_decoder(schema, fmt, encoding, chunk_rows), schema)

@@ -26,11 +26,10 @@ def sas_days_to_date(days: Column | str) -> Column:
     Null, NaN and values whose date would fall outside years 1 to 9999 give
     null instead of raising, so one bad record never stops a load.
     """
-    d = F.floor(as_column(days))
-    return F.when(
-        d.between(FIRST_SAS_DAY, LAST_SAS_DAY),
-        F.date_add(F.lit(SAS_EPOCH), d.cast("int")),
-    )
+    raw = as_column(days)
+    # Tested on the raw double: floor(NaN) is 0 in Spark, while NaN fails this range.
+    in_range = (raw >= F.lit(float(FIRST_SAS_DAY))) & (raw < F.lit(float(LAST_SAS_DAY + 1)))
+    return F.when(in_range, F.date_add(F.lit(SAS_EPOCH), F.floor(raw).cast("int")))
 
 
 def format_iso_date(days: Column | str) -> Column:

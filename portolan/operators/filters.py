@@ -13,12 +13,14 @@ def filter_include_exclude(df: DataFrame, include: dict[str, str], exclude: dict
     column differs from its value.  Comparisons are exact and case-sensitive, and a
     null in any named column drops the row.  The predicate reaches the Parquet scan.
     """
-    cond = F.lit(True)
-    for c, v in include.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    for c, v in exclude.items():
-        cond = cond & (F.col(c) != F.lit(v))
-    return df.where(F.coalesce(cond, F.lit(False)))
+    terms = [F.col(c) == F.lit(v) for c, v in include.items()]
+    terms += [F.col(c) != F.lit(v) for c, v in exclude.items()]
+    cond = terms[0]
+    for t in terms[1:]:
+        cond = cond & t
+    # A null comparison leaves the row out of `where`, so nulls drop without a
+    # coalesce that would stop the predicate reaching the scan.
+    return df.where(cond)
 
 
 def filter_not_in(df: DataFrame, col: str, denied: Sequence[str] | DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def filter_not_in(df: DataFrame, col: str, denied: Sequence[str] | DataFrame) ->
         key = denied.columns[0]
         deny = denied.select(F.col(key).alias("_denied")).distinct()
         return df.join(deny, F.col(col) == F.col("_denied"), "left_anti")
-    return df.where(~F.coalesce(F.col(col).isin(list(denied)), F.lit(False)))
+    return df.where(F.col(col).isNull() | ~F.col(col).isin(list(denied)))
 
 
 def dropna_any(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
 """Exact quantiles by linear interpolation, computed without one-task bottlenecks.
 
 `percentile` keeps every distinct value of a group in one aggregation buffer,
-and a window ordered over a whole group runs in one task; neither survives a
-group that holds a third of 100 TB.  Here an approximate quantile
-(`percentile_approx`, whose rank error is at most n / accuracy) brackets each
-target rank with a narrow band of values, widened by one distinct value on
-each side.  Only the distinct values inside that band, with their
-multiplicities, are ranked exactly; everything below the band is just counted.  If a band ever misses its rank the job fails loudly instead
-of returning a wrong value.
+and a window ordered over a whole large group runs in one task; neither
+survives a group that holds a third of 100 TB.  Here the values of each group
+are first reduced to (value, multiplicity) pairs.  For a large group an
+approximate quantile (`percentile_approx`, whose rank error is at most
+n / ACCURACY) brackets each target rank with a narrow band of values; only the
+distinct values inside the band are ranked exactly, and everything below the
+band enters the ranking as one row carrying its count.  A group small enough
+that the band would be under a few ranks wide (fewer than SMALL_GROUP values)
+is ranked whole, which is bounded by that size.  If a band ever misses its
+rank, the job fails loudly instead of returning a wrong value.
 """
 
 from __future__ import annotations
@@ -19,13 +22,8 @@ from pyspark.sql import functions as F
 
 ACCURACY = 100_000
 BAND = 5.0 / ACCURACY
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+# Below this many values a band of +-BAND would span fewer than four ranks.
+SMALL_GROUP = int(4 / BAND)
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,6 +41,10 @@ def _holds_rank(k: str) -> Column:
     return (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
 
 
+def _clamp(p: float) -> float:
+    return min(1.0, max(0.0, p))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -50,7 +52,8 @@ def exact_quantiles(
     by: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group of `by`: n, the `extra_aggs`, and one column per entry of `probs`.
+    """Per group of `by`: n, the `extra_aggs` (over the column `_v`), and one
+    column per entry of `probs`.
 
     The quantile at p is taken at position p(n-1) of the sorted non-null, non-NaN
     values, interpolating linearly between neighbours (pandas' default).
@@ -61,81 +64,63 @@ def exact_quantiles(
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    points = sorted(
-        {min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-BAND, BAND)}
-    )
+    points = sorted({_clamp(p + d) for p in probs.values() for d in (-BAND, BAND)})
+    index = {p: i + 1 for i, p in enumerate(points)}
     summary = vals.groupBy(*by).agg(
         F.count("*").alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
         F.percentile_approx("_v", points, ACCURACY).alias("_approx"),
         *extra_aggs,
     )
-    index = {p: i for i, p in enumerate(points)}
-    target_structs = []
+    small = F.col("_n") < SMALL_GROUP
+    targets = []
     for j, name in enumerate(names):
         p = probs[name]
         pos = F.lit(p) * (F.col("_n") - 1)
-        target_structs.append(
+        lo = F.element_at("_approx", index[_clamp(p - BAND)])
+        hi = F.element_at("_approx", index[_clamp(p + BAND)])
+        targets.append(
             F.struct(
                 F.lit(j).alias("_j"),
                 F.floor(pos).alias("_klo"),
                 F.ceil(pos).alias("_khi"),
                 (pos - F.floor(pos)).alias("_frac"),
-                F.element_at("_approx", index[min(1.0, max(0.0, p - BAND))] + 1).alias("_lo"),
-                F.element_at("_approx", index[min(1.0, max(0.0, p + BAND))] + 1).alias("_hi"),
+                F.when(small, F.col("_min")).otherwise(lo).alias("_lo"),
+                F.when(small, F.col("_max")).otherwise(hi).alias("_hi"),
             )
         )
-    targets = summary.select(*by, F.explode(F.array(*target_structs)).alias("_t")).select(
-        *by, "_t.*"
-    )
+    bands = summary.select(*by, F.explode(F.array(*targets)).alias("_t")).select(*by, "_t.*")
 
     counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-    joined = counts.join(targets, _null_safe_on(counts, targets, by)).select(
-        *[counts[c] for c in by], "_v", "_c", "_j", "_klo", "_khi", "_frac", "_lo", "_hi"
-    )
-    # Widen each band by one distinct value on both sides, so that it also holds
-    # the neighbour used for interpolation when n is too small for the band.
-    edges = joined.groupBy(*by, "_j").agg(
-        F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_below_lo"),
-        F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_above_hi"),
-    )
-    widened = _join_groups(joined, edges, [*by, "_j"]).select(
-        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac",
-        F.coalesce("_below_lo", "_lo").alias("_lo"), F.coalesce("_above_hi", "_hi").alias("_hi"),
+    placed = _join_groups(counts, bands, by)
+    in_band = placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(
+        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac"
     )
     below = (
-        widened.where(F.col("_v") < F.col("_lo"))
-        .groupBy(*by, "_j")
-        .agg(F.sum("_c").alias("_below"))
+        placed.where(F.col("_v") < F.col("_lo"))
+        .groupBy(*by, "_j", "_klo", "_khi", "_frac")
+        .agg(F.sum("_c").alias("_c"))
+        .select(*by, "_j", F.lit(None).cast("double").alias("_v"), "_c", "_klo", "_khi", "_frac")
     )
-    band = widened.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-    band = _join_groups(band, below, [*by, "_j"], "left").select(
-        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac", F.coalesce("_below", F.lit(0)).alias("_below"),
-    )
-    w = Window.partitionBy(*by, "_j").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = band.withColumn("_end", F.col("_below") + F.sum("_c").over(w)).withColumn(
+    w = Window.partitionBy(*by, "_j").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = in_band.unionByName(below).withColumn("_end", F.sum("_c").over(w)).withColumn(
         "_start", F.col("_end") - F.col("_c")
     )
     per_target = ranked.groupBy(*by, "_j").agg(
-        F.max(F.when(_holds_rank("_klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(_holds_rank("_khi"), F.col("_v"))).alias("_vhi"),
+        F.max(F.when(F.col("_v").isNotNull() & _holds_rank("_klo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_v").isNotNull() & _holds_rank("_khi"), F.col("_v"))).alias("_vhi"),
         F.first("_frac").alias("_frac"),
     )
     missed = F.raise_error(F.lit("exact quantile band missed its rank; raise ACCURACY"))
-    per_target = per_target.select(
-        *by,
-        "_j",
+    quantile = (
         F.when(F.col("_vlo").isNull() | F.col("_vhi").isNull(), missed)
         .otherwise(F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
         .cast("double")
-        .alias("_q"),
     )
     wide = per_target.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(n) for j, n in enumerate(names)]
-    )
-    out = summary.join(wide, _null_safe_on(summary, wide, by), "left")
-    return out.select(
-        *[summary[c] for c in by],
-        summary["_n"].alias("n"),
-        *[summary[a] for a in summary.columns if a not in by and a not in ("_n", "_approx")],
-        *[wide[n] for n in names],
+        *[F.max(F.when(F.col("_j") == j, quantile)).alias(n) for j, n in enumerate(names)]
     )
+    out = _join_groups(summary, wide, by, "left")
+    extra = [c for c in summary.columns if c not in by and c not in ("_n", "_min", "_max", "_approx")]
+    return out.select(*by, F.col("_n").alias("n"), *extra, *names)

@@ -37,7 +37,7 @@ def with_arrival_date(df: DataFrame, name: str = "arrival_date") -> DataFrame:
 
 
 def _countries(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.countries(read_label_lines(spark, root))
+    return lookups.country_lookup(read_label_lines(spark, root))
 
 
 # ---------------------------------------------------------------- by country

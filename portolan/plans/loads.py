@@ -1,14 +1,16 @@
 """Load jobs: raw sources in, warehouse tables out, one Parquet folder per table.
 
 Each table goes to `<out>/<table>.parquet`, replacing the earlier version.
-Tables are written one after another and each write is complete on its own,
-so a rerun after a failure midway rewrites every table and leaves all of them
-complete and current.  Every load returns (table_name, n_rows), counted from
-the written files.
+The tables do not depend on one another, so their writes are submitted
+together from a small thread pool and Spark schedules the jobs side by side.
+Each write is complete on its own, so a rerun after a failure midway rewrites
+every table and leaves all of them complete and current.  Every load returns
+(table_name, n_rows), counted from the written files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,13 @@ def written_counts(spark: SparkSession, out: str, names: list[str]) -> DataFrame
 
 
 def write_tables(spark: SparkSession, out: str, built: dict[str, DataFrame]) -> DataFrame:
-    for name, df in built.items():
-        sink_parquet_overwrite(df, table_path(out, name))
+    """Write every table concurrently; raise the first failure after all have finished."""
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = [pool.submit(sink_parquet_overwrite, df, table_path(out, name)) for name, df in built.items()]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
     return written_counts(spark, out, list(built))
 
 
@@ -82,13 +89,14 @@ def airport_load(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """All four raw sources into the nine-table star schema under `out`."""
-    reports = [
-        immigration_load(spark, root, out),
-        demographics_load(spark, root, out),
-        airport_load(spark, root, out),
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    """All four raw sources into the nine-table star schema under `out`: the
+    immigration, demographics and airport loads, their nine writes run together."""
+    built = {
+        **immigration_tables(read_arrivals(spark, root), read_label_lines(spark, root)),
+        **demographics_tables(read_demographics(spark, root)),
+        **airport_tables(read_airports(spark, root)),
+    }
+    return write_tables(spark, out, built)
 
 
 def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:

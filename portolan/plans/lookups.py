@@ -69,17 +69,38 @@ def country_codes(countries_df: DataFrame) -> DataFrame:
         F.col("code").try_cast("bigint").cast("double").alias("code_num"), "country", "id"
     ).where(F.col("code_num").isNotNull())
     best = keyed.groupBy("code_num").agg(F.max_by("country", "id").alias("country"))
+    return _with_validity(best)
+
+
+def country_lookup(label_lines: DataFrame, lines: tuple[int, int] = schemas.COUNTRY_LINES) -> DataFrame:
+    """The join form of `country_codes`, parsed straight from the label lines in one
+    aggregation: per integer code, the label of its last line."""
+    first, last = lines
+    parsed = label_lines.where(
+        (F.col("line_no") >= first) & (F.col("line_no") < last) & F.col("line").contains("=")
+    ).select(
+        "line_no",
+        label_code("line").try_cast("bigint").cast("double").alias("code_num"),
+        label_text("line").alias("country"),
+    ).where(F.col("code_num").isNotNull())
+    best = parsed.groupBy("code_num").agg(F.max_by("country", "line_no").alias("country"))
+    return _with_validity(best)
+
+
+def _with_validity(best: DataFrame) -> DataFrame:
     invalid = F.lit(False)
     for prefix in INVALID_COUNTRY_PREFIXES:
         invalid = invalid | F.col("country").startswith(prefix)
     return best.select("code_num", "country", (~invalid).alias("valid"))
 
 
-def with_country(df: DataFrame, code_col: str, countries_df: DataFrame, name: str = "country") -> DataFrame:
-    """Add the country label of the double code `code_col` (null when unknown)."""
-    lookup = F.broadcast(
-        country_codes(countries_df).select(
-            F.col("code_num").alias("_code_num"), F.col("country").alias(name)
-        )
-    )
+def with_country(df: DataFrame, code_col: str, lookup_df: DataFrame, name: str = "country") -> DataFrame:
+    """Add the country label of the double code `code_col` (null when unknown).
+
+    `lookup_df` is the countries table or its join form from `country_lookup`.
+    The lookup holds at most one row per code of the label file's bounded
+    country section, which is what makes broadcasting it safe.
+    """
+    keyed = lookup_df if "code_num" in lookup_df.columns else country_codes(lookup_df)
+    lookup = F.broadcast(keyed.select(F.col("code_num").alias("_code_num"), F.col("country").alias(name)))
     return df.join(lookup, F.col(code_col) == F.col("_code_num"), "left").drop("_code_num")

@@ -160,3 +160,22 @@ def test_merge_latest_is_idempotent_and_order_free(spark):
     merge_latest(spark, table, jan, "k", ["mon", "logged"], buckets=4)
     got = {r.k: r.v for r in read_merged(spark, table).collect()}
     assert got == {1.0: "c", 2.0: "e", 3.0: "d"}
+
+
+def test_exact_quantiles_band_path_on_large_groups(spark):
+    n = 250_000
+    ids = np.arange(n)
+    values = ((ids * 7919) % 100_003) / 3.0
+    values[ids % 50 == 0] = 42.0
+    groups = np.where(ids % 3 == 0, "big", "other")
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "big").otherwise("other").alias("g"),
+        F.when(F.col("id") % 50 == 0, F.lit(42.0)).otherwise(((F.col("id") * 7919) % 100_003) / 3.0).alias("v"),
+    )
+    probs = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q999": 0.999}
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    for g in ("big", "other"):
+        vals = values[groups == g]
+        assert got[g].n == len(vals) and len(vals) > 80_000
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)

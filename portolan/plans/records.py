@@ -60,28 +60,35 @@ def rename_by_position(arrivals: DataFrame) -> DataFrame:
 def repeat_record_conflicts(arrivals: DataFrame) -> DataFrame:
     """Record ids whose rows are not all identical, with the columns in which they differ.
 
-    Whole rows are counted first, so exact repeats combine before the shuffle;
-    the distinct rows of each id are then compared column by column (a null and
-    a value differ, two nulls agree).
+    A first grouped pass compares, per id, the smallest and the greatest whole
+    row (an exact test: they are equal only if every row is the same, two nulls
+    agreeing).  Only the rows of ids that fail it are compared column by column,
+    so the wide comparison runs on the conflicting share of the data alone.
     """
     cols = arrivals.columns
-    rows = arrivals.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    aggs = [F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")]
-    for i, c in enumerate(cols):
-        if c == "cic_id":
-            continue
+    rest = [c for c in cols if c != "cic_id"]
+    whole = F.struct(*[F.col(c) for c in rest])
+    per_id = arrivals.groupBy("cic_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
+    )
+    conflicted = per_id.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select("cic_id", "n_rows")
+    rows = (
+        arrivals.join(conflicted.select("cic_id"), "cic_id", "left_semi")
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    aggs = [F.count(F.lit(1)).alias("n_distinct_rows")]
+    for i, c in enumerate(rest):
         aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_nn{i}")]
-    per_id = rows.groupBy("cic_id").agg(*aggs).where(F.col("n_distinct_rows") > 1)
+    detail = rows.groupBy("cic_id").agg(*aggs)
     differs = []
-    for i, c in enumerate(cols):
-        if c == "cic_id":
-            continue
+    for i, c in enumerate(rest):
         mixed_nulls = (F.col(f"_nn{i}") > 0) & (F.col(f"_nn{i}") < F.col("n_distinct_rows"))
         varied = ~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))
         differs.append(F.when(mixed_nulls | varied, F.lit(c)))
-    return per_id.select(
+    return detail.join(conflicted, "cic_id").select(
         "cic_id",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
+        "n_rows",
         "n_distinct_rows",
         F.array_sort(F.array_compact(F.array(*differs))).alias("columns"),
     )

@@ -1,6 +1,6 @@
 """Country and port lookups parsed from the code-label description file.
 
-The label file is reference data whose sections are fixed line ranges, so
+The label file is fixed lookup data whose sections are set line ranges, so
 these lookups are bounded by the range widths (288 countries, 659 ports): that
 bound is what makes it safe to broadcast them into the large arrival joins.
 """

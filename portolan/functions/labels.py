@@ -20,10 +20,12 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
 
 
-def label_code(line: Column | str) -> Column:
-    """The code of a label line: text before the first `=`, without white space or quotes."""
+def label_code(line: Column | str, strip_quotes: bool = True) -> Column:
+    """The code of a label line: text before the first `=`, without surrounding white
+    space and, unless `strip_quotes` is false, without its single quotes."""
     before = F.substring_index(as_column(line), "=", 1)
-    return F.regexp_replace(before, r"^[\s']+|[\s']+$", "")
+    pattern = r"^[\s']+|[\s']+$" if strip_quotes else r"^\s+|\s+$"
+    return F.regexp_replace(before, pattern, "")
 
 
 def label_text(line: Column | str, clean: bool = True) -> Column:

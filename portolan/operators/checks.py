@@ -52,6 +52,64 @@ def schema_subset_failures(df: DataFrame | None, expected: Sequence[tuple[str, s
     return [name for name, typ in expected if actual.get(name) != typ]
 
 
+FIELD_REPORT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("expected", T.StringType()),
+        T.StructField("actual", T.StringType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+EMPTY_REPORT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+def check_schema_subset(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame | None],
+    expected: Mapping[str, Sequence[tuple[str, str]]],
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """One row per expected field: its expected and actual type, and whether they match.
+
+    Names match exactly (case-sensitive); extra fields and column order are
+    ignored; a missing table gives null actual types.  With `raise_on_failure`
+    the first mismatch raises a ValueError naming the table and the field.
+    """
+    rows = []
+    for name, want in expected.items():
+        df = tables.get(name)
+        actual = dict(df.dtypes) if df is not None else {}
+        for field, typ in want:
+            ok = actual.get(field) == typ
+            if raise_on_failure and not ok:
+                raise ValueError(f"schema mismatch in table {name}: field {field} should be {typ}, is {actual.get(field)}")
+            rows.append((name, field, typ, actual.get(field), ok))
+    return spark.createDataFrame(rows, FIELD_REPORT)
+
+
+def check_not_empty(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+    """(table_name, n_rows, status): 'ok' with rows, 'empty' without, 'missing' when absent.
+
+    Counts come from one aggregation per table; only the counts reach the driver.
+    An empty table is reported, not raised.
+    """
+    rows = []
+    for name, df in tables.items():
+        if df is None:
+            rows.append((name, None, "missing"))
+            continue
+        n = df.agg(F.count(F.lit(1))).first()[0]
+        rows.append((name, n, "ok" if n > 0 else "empty"))
+    return spark.createDataFrame(rows, EMPTY_REPORT)
+
+
 def check_schema_exact(
     spark: SparkSession, tables: Mapping[str, DataFrame | None], expected: Mapping[str, Sequence[tuple[str, str]]]
 ) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from portolan.functions.dates import sas_days_to_date
 
 
 def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -46,3 +49,13 @@ def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove the listed columns; absent names are ignored."""
     return df.drop(*cols)
+
+
+def convert_date_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace SAS day-number columns by real dates, in place and in one projection."""
+    return df.withColumns({c: sas_days_to_date(F.col(f"`{c}`")) for c in cols})
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """A one-row table with the number of rows of `df`, computed by partial counts."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -74,3 +74,9 @@ def test_split_city_state(spark):
         split_city_state("label", 0), split_city_state("label", 1), split_city_state("label", 1, clean=False)
     ).collect()]
     assert got == [("TOWN", "AK", " AK"), ("A", "B", " B"), ("UNKNOWN", None, None), (None, None, None)]
+
+
+def test_label_code_keeps_quotes_on_request(spark):
+    df = spark.createDataFrame([("\t'AAA'\t=\t'TOWN, AK'",)], "line string")
+    got = df.select(label_code("line"), label_code("line", strip_quotes=False)).collect()[0]
+    assert tuple(got) == ("AAA", "'AAA'")

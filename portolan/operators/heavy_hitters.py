@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.session import shared_dir
+
 SUMMARY_SCHEMA = "item string, est long, n long"
 
 
@@ -49,10 +51,13 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int = 1000) -> D
     With error at most N / (k+1), an item holding `min_share + 1/(k+1)` of the
     rows is always reported and one holding less than `min_share` never is.
     """
+    # The summaries hold at most k + 1 rows per partition; checkpointing them
+    # runs the Python pass once for both the row total and the candidates.
+    shared_dir(df.sparkSession)
     parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), SUMMARY_SCHEMA)
+    parts = parts.checkpoint(eager=True)
+    total = parts.agg(F.sum("n")).first()[0] or 0
     candidates = parts.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est_rows"))
-    total = parts.agg(F.sum("n").alias("_total")).withColumn("_one", F.lit(1))
-    joined = candidates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.where(F.col("est_rows") >= F.lit(min_share) * F.col("_total")).select(
+    return candidates.where(F.col("est_rows") >= F.lit(min_share * total)).select(
         "item", F.col("est_rows").cast("bigint").alias("est_rows")
     )

@@ -324,39 +324,56 @@ def late_logged_arrivals(arrivals: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- stays
 
 
-def record_stays(arrivals: DataFrame) -> DataFrame:
-    """(cic_id, visatype, stay_days) for every (record, visa type) pair seen.
+def record_stays(arrivals: DataFrame, by: str = "visatype") -> DataFrame:
+    """(cic_id, <by>, stay_days) for every (record, value of `by`) pair seen.
 
     A record's stay runs from its earliest arrival to its latest known
-    departure and is kept only when not negative.
+    departure and is kept only when not negative.  The set of `by` values of a
+    record is gathered in the same grouped pass (combined map-side and bounded
+    by the distinct values of `by`); a null value is kept as a group of its own.
     """
     per_record = arrivals.groupBy("cic_id").agg(
         F.min("arrdate").alias("_arr"),
         F.max("depdate").alias("_dep"),
-        F.collect_set("visatype").alias("_visas"),
+        F.collect_set(by).alias("_keys"),
+        F.max(F.col(by).isNull().cast("int")).alias("_null_key"),
     )
+    null_key = F.array(F.lit(None).cast(arrivals.schema[by].dataType))
+    keys = F.when(F.col("_null_key") == 1, F.concat("_keys", null_key)).otherwise(F.col("_keys"))
     stays = per_record.select(
-        "cic_id", F.explode("_visas").alias("visatype"), (F.col("_dep") - F.col("_arr")).alias("stay_days")
+        "cic_id", F.explode(keys).alias(by), (F.col("_dep") - F.col("_arr")).alias("stay_days")
     )
     return stays.where(F.col("stay_days") >= 0)
 
 
-def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
-    """Stay count, mean, exact median and extremes per visa type over departed records."""
-    stats = exact_quantiles(
-        record_stays(arrivals),
+def _stay_summary(stays: DataFrame, by: str) -> DataFrame:
+    return exact_quantiles(
+        stays,
         "stay_days",
         {"median_days": 0.5},
-        by=["visatype"],
+        by=[by],
         extra_aggs=[
             F.avg("_v").alias("mean_days"),
             F.min("_v").alias("min_days"),
             F.max("_v").alias("max_days"),
         ],
-    )
-    return stats.select(
-        "visatype", F.col("n").alias("n_stays"), "mean_days", "median_days", "min_days", "max_days"
-    )
+    ).select(by, F.col("n").alias("n_stays"), "mean_days", "median_days", "min_days", "max_days")
+
+
+def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
+    """Stay count, mean, exact median and extremes per visa type over departed records."""
+    return _stay_summary(record_stays(arrivals, "visatype"), "visatype")
+
+
+def stay_length_by_country(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
+    """Stay count, mean, exact median and extremes per country of citizenship.
+
+    A record counts once under each country among its rows; unknown or null
+    codes form the null country.
+    """
+    stays = lookups.with_country(record_stays(arrivals, "i94cit"), "i94cit", countries)
+    per_country = stays.select("cic_id", "country", "stay_days").distinct()
+    return _stay_summary(per_country, "country")
 
 
 def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -373,6 +390,31 @@ def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
+def overstay_rate_by_visatype(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> DataFrame:
+    """Per visa type: records with an admitted-until date, how many overstayed (left
+    after it, or had not left although it passed before the end of the data),
+    and the share.  A record counts under each visa type among its rows."""
+    per_record = arrivals.groupBy("cic_id").agg(
+        F.max(parse_mmddyyyy("dtaddto")).alias("limit"),
+        F.max("depdate").alias("_dep"),
+        F.collect_set("visatype").alias("_visas"),
+    ).where(F.col("limit").isNotNull())
+    departure = sas_days_to_date("_dep")
+    overstayed = (departure > F.col("limit")) | (departure.isNull() & (F.col("limit") < F.lit(end_of_data)))
+    flags = per_record.select(F.explode("_visas").alias("visatype"), F.coalesce(overstayed, F.lit(False)).alias("_o"))
+    out = flags.groupBy("visatype").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("_o").alias("n_overstays")
+    )
+    return out.withColumn("overstay_rate", F.col("n_overstays") / F.col("n_records"))
+
+
+def port_arrivals_by_mode(arrivals: DataFrame) -> DataFrame:
+    """Distinct records per port and arrival mode (1 air, 2 sea, 3 land, 9 not reported)."""
+    return arrivals.groupBy(F.col("i94port").alias("port"), F.col("i94mode").alias("mode")).agg(
+        n_records().alias("arrivals")
+    )
+
+
 # ---------------------------------------------------------- approximations
 
 
@@ -467,6 +509,18 @@ def run_stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return stay_length_by_visa(read_arrivals(spark, root))
 
 
+def run_stay_length_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return stay_length_by_country(read_arrivals(spark, root), _countries(spark, root))
+
+
+def run_overstay_rate_by_visatype(spark: SparkSession, root: str) -> DataFrame:
+    return overstay_rate_by_visatype(read_arrivals(spark, root))
+
+
+def run_port_arrivals_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    return port_arrivals_by_mode(read_arrivals(spark, root))
+
+
 def run_approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_stay_quantiles(read_arrivals(spark, root))
 

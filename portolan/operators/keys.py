@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,24 @@ def surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     partitioning, and are unique within one run of the plan.
     """
     return df.select(F.monotonically_increasing_id().alias(name), "*")
+
+
+def repeatable_surrogate_key(df: DataFrame, name: str = "id", buckets: int = 4096) -> DataFrame:
+    """Prepend a bigint `name` numbering the rows 0..n-1, the same on every rerun.
+
+    Each row goes to one of `buckets` hash buckets of its full content, and is
+    numbered within its bucket in the order of all columns; a bucket's offset is
+    the number of rows in the buckets before it.  The offsets table has one row
+    per bucket, a bound fixed by the parameter, so it is broadcast; no step
+    gathers the table into one partition.  Rows must be distinct (deduplicate
+    first) for the numbering to be repeatable.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    bucketed = df.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = sizes.select("_b", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
+    within = Window.partitionBy("_b").orderBy(*cols)
+    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
+    joined = numbered.join(F.broadcast(offsets), "_b")
+    return joined.select((F.col("_offset") + F.col("_rn") - 1).alias(name), *cols)

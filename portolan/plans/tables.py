@@ -10,7 +10,7 @@ from portolan.functions.dates import sas_days_to_date
 from portolan.operators.columns import rename_by_map
 from portolan.operators.dedup import latest_by_key
 from portolan.operators.filters import filter_include_exclude
-from portolan.operators.keys import surrogate_key
+from portolan.operators.keys import repeatable_surrogate_key, surrogate_key
 
 FACT_COLUMNS = [n for n, _ in schemas.WAREHOUSE_TABLES["fact_immigration"]]
 
@@ -58,25 +58,29 @@ IMMIGRANT_SOURCE = {
 FLIGHT_SOURCE = {"cic_id": "cic_id", "flight_number": "fltno", "airline": "airline"}
 
 
-def _dimension(arrivals: DataFrame, source: dict[str, str], dedupe: bool) -> DataFrame:
+def _dimension(arrivals: DataFrame, source: dict[str, str], dedupe: bool, repeatable: bool) -> DataFrame:
     cols = arrivals.select(*[F.col(src).alias(name) for name, src in source.items()])
     if dedupe:
         cols = cols.distinct()
+    if repeatable and dedupe:
+        return repeatable_surrogate_key(cols, "id")
     return surrogate_key(cols, "id")
 
 
-def dim_immigrants(arrivals: DataFrame, dedupe: bool = True) -> DataFrame:
+def dim_immigrants(arrivals: DataFrame, dedupe: bool = True, repeatable: bool = False) -> DataFrame:
     """Traveller attributes per record: distinct rows, then a surrogate id.
 
     Deduplicating before the id is generated is what makes repeats disappear;
-    `dedupe=False` keeps one row per input row.
+    `dedupe=False` keeps one row per input row.  `repeatable=True` numbers the
+    rows 0..n-1 the same way on every rerun over the same input, at the cost of
+    one more pass.
     """
-    return _dimension(arrivals, IMMIGRANT_SOURCE, dedupe)
+    return _dimension(arrivals, IMMIGRANT_SOURCE, dedupe, repeatable)
 
 
-def dim_flight_details(arrivals: DataFrame, dedupe: bool = True) -> DataFrame:
+def dim_flight_details(arrivals: DataFrame, dedupe: bool = True, repeatable: bool = False) -> DataFrame:
     """Flight number and airline per record: distinct rows, then a surrogate id."""
-    return _dimension(arrivals, FLIGHT_SOURCE, dedupe)
+    return _dimension(arrivals, FLIGHT_SOURCE, dedupe, repeatable)
 
 
 def city_demography(demographics: DataFrame) -> DataFrame:

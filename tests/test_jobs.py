@@ -219,3 +219,17 @@ def test_quarantine_partitions_input(spark, small_root):
     a, q = spark.read.parquet(accepted), spark.read.parquet(quarantined)
     assert a.count() + q.count() == read_arrivals(spark, small_root).count()
     assert a.where("reason IS NOT NULL").count() == 0 and q.where("reason IS NULL").count() == 0
+
+
+def test_repeatable_ids(spark, small_root):
+    from portolan.plans import tables
+
+    first = tables.dim_flight_details(read_arrivals(spark, small_root), repeatable=True)
+    second = tables.dim_flight_details(read_arrivals(spark, small_root), repeatable=True)
+    a = {(r.cic_id, r.flight_number, r.airline): r.id for r in first.collect()}
+    b = {(r.cic_id, r.flight_number, r.airline): r.id for r in second.collect()}
+    assert a == b and sorted(a.values()) == list(range(len(a)))
+    no_dedupe = tables.dim_immigrants(spark.createDataFrame(
+        [r for r in read_arrivals(spark, small_root).limit(3).collect()] * 2, read_arrivals(spark, small_root).schema
+    ), dedupe=False)
+    assert no_dedupe.count() == 6

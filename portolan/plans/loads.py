@@ -37,10 +37,39 @@ def written_counts(spark: SparkSession, out: str, names: list[str]) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_tables(spark: SparkSession, out: str, built: dict[str, DataFrame]) -> DataFrame:
-    """Write every table concurrently; raise the first failure after all have finished."""
+def _sink(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
+    if mode == "overwrite":
+        sink_parquet_overwrite(df, path, partition_by)
+    elif mode == "errorifexists":
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    else:
+        raise ValueError(f"mode must be 'overwrite' or 'errorifexists', not {mode!r}")
+
+
+def write_tables(
+    spark: SparkSession,
+    out: str,
+    built: dict[str, DataFrame],
+    mode: str = "overwrite",
+    partition_by: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Write every table concurrently; raise the first failure after all have finished.
+
+    `mode` is 'overwrite' (replace each table) or 'errorifexists' (refuse to
+    touch an existing one).  `partition_by` optionally lays a table out in
+    folders by some of its columns, e.g. {"fact_immigration": ["year", "month"]},
+    so that readers filtering on them skip whole folders; Spark then reads the
+    partition columns back after the others.
+    """
+    layout = partition_by or {}
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        futures = [pool.submit(sink_parquet_overwrite, df, table_path(out, name)) for name, df in built.items()]
+        futures = [
+            pool.submit(_sink, df, table_path(out, name), mode, layout.get(name))
+            for name, df in built.items()
+        ]
         errors = [f.exception() for f in futures]
     for err in errors:
         if err is not None:
@@ -88,15 +117,22 @@ def airport_load(spark: SparkSession, root: str, out: str) -> DataFrame:
     return write_tables(spark, out, airport_tables(read_airports(spark, root)))
 
 
-def build_warehouse(spark: SparkSession, root: str, out: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    mode: str = "overwrite",
+    partition_by: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """All four raw sources into the nine-table star schema under `out`: the
-    immigration, demographics and airport loads, their nine writes run together."""
+    immigration, demographics and airport loads, their nine writes run together.
+    See `write_tables` for `mode` and `partition_by`."""
     built = {
         **immigration_tables(read_arrivals(spark, root), read_label_lines(spark, root)),
         **demographics_tables(read_demographics(spark, root)),
         **airport_tables(read_airports(spark, root)),
     }
-    return write_tables(spark, out, built)
+    return write_tables(spark, out, built, mode, partition_by)
 
 
 def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:

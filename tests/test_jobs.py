@@ -233,3 +233,15 @@ def test_repeatable_ids(spark, small_root):
         [r for r in read_arrivals(spark, small_root).limit(3).collect()] * 2, read_arrivals(spark, small_root).schema
     ), dedupe=False)
     assert no_dedupe.count() == 6
+
+
+def test_build_modes_and_partitioned_fact(spark, small_root):
+    out = new_run_dir(spark, "warehouse-modes")
+    counts = {r.table_name: r.n_rows for r in loads.build_warehouse(
+        spark, small_root, out, mode="errorifexists", partition_by={"fact_immigration": ["year", "month"]}
+    ).collect()}
+    fact = spark.read.parquet(loads.table_path(out, "fact_immigration"))
+    assert fact.count() == counts["fact_immigration"]
+    assert fact.columns[-2:] == ["year", "month"]
+    with pytest.raises(Exception):
+        loads.build_warehouse(spark, small_root, out, mode="errorifexists")

@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan import schemas
 from portolan.plans import lookups, tables
 from portolan.session import join_path, new_run_dir
 from portolan.sources.files import sink_parquet_overwrite
@@ -197,7 +196,3 @@ def run_airports_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def run_airports_stats(spark: SparkSession, root: str) -> DataFrame:
     return _written_table(spark, "airports_stats", tables.airports_stats(read_airports(spark, root)))
-
-
-def expected_schema(name: str) -> list[tuple[str, str]]:
-    return schemas.WAREHOUSE_TABLES[name]

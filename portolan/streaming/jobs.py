@@ -22,7 +22,6 @@ from portolan import schemas
 from portolan.functions.dates import sas_days_to_date
 from portolan.operators.merge import merge_latest, read_merged
 from portolan.plans.tables import FACT_COLUMNS, warehouse_arrivals
-from portolan.session import join_path
 
 # Copies of a record are ordered by file month, then by the date they were logged.
 DELIVERY_ORDER = ["i94mon", "dtadfile"]
@@ -140,7 +139,3 @@ def ingest_fact_rows(
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the upserted table, raw columns in file order."""
     return read_merged(spark, table).select(*schemas.ARRIVAL_COLUMNS)
-
-
-def stream_paths(run: str) -> dict[str, str]:
-    return {k: join_path(run, k) for k in ("out", "checkpoint")}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from portolan.functions.dates import format_iso_date, parse_mmddyyyy, parse_yyyymmdd, sas_days_to_date
 from portolan.functions.labels import label_code, label_text, split_city_state

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.plans import arrivals as A
 from portolan.plans import incremental, linkage, loads, models, places, quality, records
-from portolan.plans.reference_sql import reference_sql
 from portolan.session import new_run_dir
 from portolan.sources.raw import read_arrivals
 from tests.conftest import duck

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from portolan.operators.checks import check_not_empty, check_schema_subset, read_if_present
 from portolan.operators.columns import convert_date_columns, row_count

@@ -2,10 +2,14 @@
 
 from portolan.sources.raw import (
     read_airports,
+    read_airports_csv,
     read_arrivals,
     read_demographics,
+    read_demographics_csv,
+    read_label_file,
     read_label_lines,
     read_table,
+    snake_case_columns,
 )
 from portolan.sources.files import (
     scan_csv,
@@ -22,6 +26,10 @@ from portolan.sources.files import (
 
 __all__ = [
     "read_airports",
+    "read_airports_csv",
+    "read_demographics_csv",
+    "read_label_file",
+    "snake_case_columns",
     "read_arrivals",
     "read_demographics",
     "read_label_lines",

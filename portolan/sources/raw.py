@@ -1,4 +1,4 @@
-"""The four raw sources of the arrivals warehouse, read from Parquet by column name.
+"""The four raw sources of the arrivals warehouse, read by column name.
 
 `root` is any Hadoop-style folder URI holding `<name>.parquet` datasets.  Each
 reader selects the declared columns by name and casts them to their declared
@@ -8,12 +8,15 @@ raises a clear error naming the table and the column.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan import schemas
 from portolan.session import join_path
+from portolan.sources.files import scan_csv, scan_csv_delimited, scan_line_range
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -51,3 +54,36 @@ def read_demographics(spark: SparkSession, root: str) -> DataFrame:
 def read_airports(spark: SparkSession, root: str) -> DataFrame:
     """The airport code list, twelve text columns."""
     return read_table(spark, root, "airport_codes", schemas.AIRPORTS)
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Column names lower-cased, with runs of other characters made `_`
+    (`State Code` -> `state_code`, `Foreign-born` -> `foreign_born`)."""
+    names = [re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in df.columns]
+    return df.toDF(*names)
+
+
+def _declared(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    present = set(df.columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"source {name} lacks column(s): {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_label_file(spark: SparkSession, path: str) -> DataFrame:
+    """A SAS label description text file as (line_no, line), one row per line from 0."""
+    lines = scan_line_range(spark, path, 0, 2**62)
+    return lines.select("line_no", "line")
+
+
+def read_demographics_csv(spark: SparkSession, path: str) -> DataFrame:
+    """City demographics from semicolon-delimited text with a header, all values text."""
+    df = snake_case_columns(scan_csv_delimited(spark, path, sep=";"))
+    return _declared(df, "city demographics", schemas.DEMOGRAPHICS)
+
+
+def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The airport code list from comma-delimited text with a header, all values text."""
+    df = snake_case_columns(scan_csv(spark, path))
+    return _declared(df, "airport codes", schemas.AIRPORTS)

@@ -88,3 +88,30 @@ def test_schema_subset_and_emptiness(spark):
         check_schema_subset(spark, tables, expected, raise_on_failure=True)
     status = {r.table_name: (r.n_rows, r.status) for r in check_not_empty(spark, tables).collect()}
     assert status == {"full": (1, "ok"), "empty": (0, "empty"), "absent": (None, "missing")}
+
+
+def test_raw_text_sources(spark):
+    import os
+
+    from portolan.plans import lookups
+    from portolan.sources.raw import read_airports_csv, read_demographics_csv, read_label_file
+
+    folder = _local(new_run_dir(spark, "raw-text"))
+    os.makedirs(folder)
+    # Made-up rows in the layout of the raw files.
+    with open(os.path.join(folder, "demo.csv"), "w") as fh:
+        fh.write("City;State;Median Age;Male Population;Female Population;Total Population;"
+                 "Number of Veterans;Foreign-born;Average Household Size;State Code;Race;Count\n")
+        fh.write("Town ;Statia;33.1;100;;200;7;9;2.5;ST;Asian;n/a\n")
+    with open(os.path.join(folder, "air.csv"), "w") as fh:
+        fh.write("ident,type,name,elevation_ft,continent,iso_country,iso_region,municipality,gps_code,iata_code,local_code,coordinates\n")
+        fh.write('X1,small_airport,"Field, ""North""",12,NA,US,US-ST,Town,GX1,,LX1,"-70.5, 25.25"\n')
+    with open(os.path.join(folder, "labels.sas"), "w") as fh:
+        fh.write("/* header */\n   101 =  'ONE'\r\n   101 = 'UNO' ;\n")
+    demo = read_demographics_csv(spark, os.path.join(folder, "demo.csv")).collect()[0]
+    assert (demo.city, demo.female_population, demo.state_code, demo["count"]) == ("Town ", None, "ST", "n/a")
+    air = read_airports_csv(spark, os.path.join(folder, "air.csv")).collect()[0]
+    assert (air.name, air.iata_code, air.coordinates) == ('Field, "North"', None, "-70.5, 25.25")
+    labels = read_label_file(spark, os.path.join(folder, "labels.sas"))
+    got = lookups.countries(labels, lines=(1, 3)).collect()
+    assert [(r.id, r.code, r.country) for r in got] == [(1, "101", "UNO")]

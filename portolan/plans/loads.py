@@ -123,13 +123,38 @@ def build_warehouse(
     mode: str = "overwrite",
     partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """All four raw sources into the nine-table star schema under `out`: the
-    immigration, demographics and airport loads, their nine writes run together.
-    See `write_tables` for `mode` and `partition_by`."""
+    """All four raw sources under `root` into the nine-table star schema under
+    `out`: the immigration, demographics and airport loads, their nine writes run
+    together.  See `write_tables` for `mode` and `partition_by`."""
+    return build_warehouse_from(
+        spark,
+        read_arrivals(spark, root),
+        read_label_lines(spark, root),
+        read_demographics(spark, root),
+        read_airports(spark, root),
+        out,
+        mode,
+        partition_by,
+    )
+
+
+def build_warehouse_from(
+    spark: SparkSession,
+    arrivals: DataFrame,
+    label_lines: DataFrame,
+    demographics: DataFrame,
+    airports: DataFrame,
+    out: str,
+    mode: str = "overwrite",
+    partition_by: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """The nine tables from sources already read, in whatever format they came:
+    for example `sources.sas.scan_sas` for monthly SAS files, `read_label_file`
+    for the label text, and `read_demographics_csv` / `read_airports_csv`."""
     built = {
-        **immigration_tables(read_arrivals(spark, root), read_label_lines(spark, root)),
-        **demographics_tables(read_demographics(spark, root)),
-        **airport_tables(read_airports(spark, root)),
+        **immigration_tables(arrivals, label_lines),
+        **demographics_tables(demographics),
+        **airport_tables(airports),
     }
     return write_tables(spark, out, built, mode, partition_by)
 

@@ -11,6 +11,12 @@ band enters the ranking as one row carrying its count.  A group small enough
 that the band would be under a few ranks wide (fewer than SMALL_GROUP values)
 is ranked whole, which is bounded by that size.  If a band ever misses its
 rank, the job fails loudly instead of returning a wrong value.
+
+When the number of groups is checked to be at most MAX_BROADCAST_GROUPS, the
+bands (one row per group and target) are broadcast to the scan of the values:
+rows below a band are then only counted, map-side, and only band values are
+shuffled.  With more groups, values are first reduced to (group, value)
+counts and joined to the bands by a shuffle.
 """
 
 from __future__ import annotations
@@ -20,15 +26,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.session import shared_dir
+
 ACCURACY = 100_000
+# Up to this many groups the per-group bands are broadcast to the scan.
+MAX_BROADCAST_GROUPS = 100_000
 BAND = 5.0 / ACCURACY
 # Below this many values a band of +-BAND would span fewer than four ranks.
 SMALL_GROUP = int(4 / BAND)
 
 
-def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
     """Join `right` to `left` on null-safe equal `keys`, keeping the left key columns."""
     renamed = right.select(*[F.col(c).alias(f"_r{i}") if c in keys else F.col(c) for i, c in enumerate(right.columns)])
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = F.lit(True)
     for i, c in enumerate(right.columns):
         if c in keys:
@@ -59,20 +73,28 @@ def exact_quantiles(
     values, interpolating linearly between neighbours (pandas' default).
     Groups are null-safe: a null key is a group of its own.
     """
-    by = list(by)
     names = list(probs)
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
+    # Without grouping columns every row belongs to one constant group, so that
+    # every join below stays an equi-join.
+    whole = not by
+    by = list(by) or ["_all"]
+    source = df.withColumn("_all", F.lit(0)) if whole else df
+    vals = source.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     points = sorted({_clamp(p + d) for p in probs.values() for d in (-BAND, BAND)})
     index = {p: i + 1 for i, p in enumerate(points)}
+    shared_dir(df.sparkSession)
+    # One row per group: small, and checkpointed so that its size can be checked
+    # before deciding to broadcast without computing it twice.
     summary = vals.groupBy(*by).agg(
         F.count("*").alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", points, ACCURACY).alias("_approx"),
         *extra_aggs,
-    )
+    ).checkpoint(eager=True)
+    few_groups = summary.count() <= MAX_BROADCAST_GROUPS
     small = F.col("_n") < SMALL_GROUP
     targets = []
     for j, name in enumerate(names):
@@ -92,10 +114,16 @@ def exact_quantiles(
         )
     bands = summary.select(*by, F.explode(F.array(*targets)).alias("_t")).select(*by, "_t.*")
 
-    counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-    placed = _join_groups(counts, bands, by)
-    in_band = placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(
-        *by, "_j", "_v", "_c", "_klo", "_khi", "_frac"
+    if few_groups:
+        placed = _join_groups(vals.withColumn("_c", F.lit(1).cast("bigint")), bands, by, broadcast=True)
+    else:
+        counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
+        placed = _join_groups(counts, bands, by)
+    in_band = (
+        placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        .groupBy(*by, "_j", "_v", "_klo", "_khi", "_frac")
+        .agg(F.sum("_c").alias("_c"))
+        .select(*by, "_j", "_v", "_c", "_klo", "_khi", "_frac")
     )
     below = (
         placed.where(F.col("_v") < F.col("_lo"))
@@ -123,4 +151,5 @@ def exact_quantiles(
     )
     out = _join_groups(summary, wide, by, "left")
     extra = [c for c in summary.columns if c not in by and c not in ("_n", "_min", "_max", "_approx")]
-    return out.select(*by, F.col("_n").alias("n"), *extra, *names)
+    keys = [] if whole else by
+    return out.select(*keys, F.col("_n").alias("n"), *extra, *names)

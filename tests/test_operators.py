@@ -179,3 +179,15 @@ def test_exact_quantiles_band_path_on_large_groups(spark):
         assert got[g].n == len(vals) and len(vals) > 80_000
         for name, p in probs.items():
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+
+
+def test_exact_quantiles_without_groups_and_many_groups(spark, monkeypatch):
+    import portolan.operators.quantiles as q
+
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 4, 2, 3]], "v double")
+    row = exact_quantiles(df, "v", {"q50": 0.5, "q25": 0.25}).collect()[0]
+    assert (row.n, row.q50, row.q25) == (5, 3.0, 2.0)
+    grouped = spark.createDataFrame([(g, float(v)) for g in range(30) for v in range(g + 1)], "g int, v double")
+    monkeypatch.setattr(q, "MAX_BROADCAST_GROUPS", 10)
+    got = {r.g: r.q50 for r in exact_quantiles(grouped, "v", {"q50": 0.5}, by=["g"]).collect()}
+    assert got == {g: g / 2 for g in range(30)}

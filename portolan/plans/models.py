@@ -106,8 +106,14 @@ def arrival_volume_forecast(arrivals: DataFrame) -> DataFrame:
         F.col("i94port").alias("port"),
         (F.col("i94yr").cast("int") * 12 + F.col("i94mon").cast("int") - 1).alias("m"),
     ).agg(F.count_distinct("cic_id").alias("arrivals"))
-    latest = monthly.agg(F.max("m").alias("_last")).withColumn("_one", F.lit(1))
-    with_last = monthly.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    # The latest file month is one number; it comes back to the driver as a literal.
+    last = monthly.agg(F.max("m")).first()[0]
+    if last is None:
+        return monthly.select(
+            "port", F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+            F.lit(None).cast("double").alias("forecast_arrivals"), F.lit(None).cast("bigint").alias("last_month_arrivals"),
+        )
+    with_last = monthly.withColumn("_last", F.lit(last))
     age = F.col("_last") - F.col("m")
     weight = F.when(age == 0, 3).when(age == 1, 2).when(age == 2, 1).otherwise(0)
     per_port = with_last.groupBy("port", "_last").agg(

@@ -12,13 +12,19 @@ null, and numeric missing values (`.`, `.A` to `.Z`, `._`) as null.
 from __future__ import annotations
 
 import io
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# The decoding functions run in Python workers; shipping them by value means the
+# workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType)
 # pandas decodes a transport-file zero (all bytes 0) as 16**-65, the smallest
 # normalised IBM float; no real SAS value takes it, so it is read as 0.

@@ -72,8 +72,8 @@ def test_validation_reports_and_raises(spark, small_root):
 
 def test_airports_dim_fails_on_conflicting_ident(spark):
     rows = [
-        ("A1", "small_airport", "One", "1", "NA", "US", "US-AA", "m", "G1", None, "L1", "1, 2"),
-        ("A1", "small_airport", "Other", "1", "NA", "US", "US-AA", "m", "G1", None, "L1", "1, 2"),
+        ("AP7", "small_airport", "One", "1", "NA", "US", "US-AA", "m", "GAP7", None, "LAP7", "1, 2"),
+        ("AP7", "small_airport", "Other", "1", "NA", "US", "US-AA", "m", "GAP7", None, "LAP7", "1, 2"),
     ]
     df = spark.createDataFrame(rows, schemas.AIRPORTS)
     from portolan.plans import tables

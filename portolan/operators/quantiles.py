@@ -17,6 +17,12 @@ bands (one row per group and target) are broadcast to the scan of the values:
 rows below a band are then only counted, map-side, and only band values are
 shuffled.  With more groups, values are first reduced to (group, value)
 counts and joined to the bands by a shuffle.
+
+A band that still holds more than MAX_BAND_VALUES distinct values (possible
+only at very large n) is narrowed exactly by histogram selection: its values
+are counted into BINS equal-width bins, the bins that hold the target ranks
+are kept and everything below them is added to the count below, until every
+band is small.
 """
 
 from __future__ import annotations
@@ -31,6 +37,10 @@ from portolan.session import shared_dir
 ACCURACY = 100_000
 # Up to this many groups the per-group bands are broadcast to the scan.
 MAX_BROADCAST_GROUPS = 100_000
+# A band with more distinct values than this is narrowed by histogram selection
+# over BINS equal-width bins before its values are ranked in one window.
+MAX_BAND_VALUES = 2_000_000
+BINS = 1024
 BAND = 5.0 / ACCURACY
 # Below this many values a band of +-BAND would span fewer than four ranks.
 SMALL_GROUP = int(4 / BAND)
@@ -51,6 +61,42 @@ def _join_groups(
     return joined.drop(*[f"_r{i}" for i, c in enumerate(right.columns) if c in keys])
 
 
+def _narrow_bands(in_band: DataFrame, below: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Shrink bands with more than MAX_BAND_VALUES distinct values by histogram selection.
+
+    Each band serves one target rank `_k`.  `in_band` holds (keys, _v, _c) for the
+    values inside it and `below` (keys, _c) the count under it.  A round counts
+    the band's values into at most BINS equal-width bins (a bounded window finds
+    the bin holding the rank) and keeps that bin alone, so the band's range
+    shrinks by a factor of BINS each round until it is small or one value.
+    """
+    while True:
+        sizes = in_band.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values"))
+        if sizes.where(F.col("_values") > MAX_BAND_VALUES).limit(1).count() == 0:
+            return in_band, below
+        in_band = in_band.checkpoint(eager=True)
+        bounds = in_band.groupBy(*keys).agg(F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+        framed = _join_groups(_join_groups(in_band, bounds, keys), below.withColumnRenamed("_c", "_below"), keys, "left")
+        width = F.col("_bmax") - F.col("_bmin")
+        bin_of = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_bmin")) / width * BINS), F.lit(BINS - 1)))
+        bins = (
+            framed.withColumn("_bin", F.coalesce(bin_of, F.lit(0)))
+            .groupBy(*keys, "_bin")
+            .agg(
+                F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+                F.first("_below").alias("_below"),
+            )
+        )
+        w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+        bins = bins.withColumn("_end", F.coalesce("_below", F.lit(0)) + F.sum("_n").over(w)).withColumn(
+            "_start", F.col("_end") - F.col("_n")
+        )
+        chosen = bins.where(_holds_rank("_k")).select(*keys, "_lo", "_hi", "_start")
+        narrowed = _join_groups(in_band, chosen, keys)
+        in_band = narrowed.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(*in_band.columns)
+        below = chosen.select(*keys, F.col("_start").alias("_c"))
+
+
 def _holds_rank(k: str) -> Column:
     return (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
 
@@ -96,23 +142,22 @@ def exact_quantiles(
     ).checkpoint(eager=True)
     few_groups = summary.count() <= MAX_BROADCAST_GROUPS
     small = F.col("_n") < SMALL_GROUP
+    # Two target ranks per probability: the order statistics on either side of p(n-1).
     targets = []
     for j, name in enumerate(names):
         p = probs[name]
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo = F.element_at("_approx", index[_clamp(p - BAND)])
-        hi = F.element_at("_approx", index[_clamp(p + BAND)])
-        targets.append(
-            F.struct(
-                F.lit(j).alias("_j"),
-                F.floor(pos).alias("_klo"),
-                F.ceil(pos).alias("_khi"),
-                (pos - F.floor(pos)).alias("_frac"),
-                F.when(small, F.col("_min")).otherwise(lo).alias("_lo"),
-                F.when(small, F.col("_max")).otherwise(hi).alias("_hi"),
+        lo = F.when(small, F.col("_min")).otherwise(F.element_at("_approx", index[_clamp(p - BAND)]))
+        hi = F.when(small, F.col("_max")).otherwise(F.element_at("_approx", index[_clamp(p + BAND)]))
+        for t, k in ((0, F.floor(pos)), (1, F.ceil(pos))):
+            targets.append(
+                F.struct(
+                    F.lit(j).alias("_j"), F.lit(t).alias("_t"), k.alias("_k"),
+                    (pos - F.floor(pos)).alias("_frac"), lo.alias("_lo"), hi.alias("_hi"),
+                )
             )
-        )
-    bands = summary.select(*by, F.explode(F.array(*targets)).alias("_t")).select(*by, "_t.*")
+    bands = summary.select(*by, F.explode(F.array(*targets)).alias("_x")).select(*by, "_x.*")
+    keys = [*by, "_j", "_t", "_k", "_frac"]
 
     if few_groups:
         placed = _join_groups(vals.withColumn("_c", F.lit(1).cast("bigint")), bands, by, broadcast=True)
@@ -121,24 +166,21 @@ def exact_quantiles(
         placed = _join_groups(counts, bands, by)
     in_band = (
         placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*by, "_j", "_v", "_klo", "_khi", "_frac")
+        .groupBy(*keys, "_v")
         .agg(F.sum("_c").alias("_c"))
-        .select(*by, "_j", "_v", "_c", "_klo", "_khi", "_frac")
-    )
-    below = (
-        placed.where(F.col("_v") < F.col("_lo"))
-        .groupBy(*by, "_j", "_klo", "_khi", "_frac")
-        .agg(F.sum("_c").alias("_c"))
-        .select(*by, "_j", F.lit(None).cast("double").alias("_v"), "_c", "_klo", "_khi", "_frac")
-    )
-    w = Window.partitionBy(*by, "_j").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = in_band.unionByName(below).withColumn("_end", F.sum("_c").over(w)).withColumn(
-        "_start", F.col("_end") - F.col("_c")
     )
-    per_target = ranked.groupBy(*by, "_j").agg(
-        F.max(F.when(F.col("_v").isNotNull() & _holds_rank("_klo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_v").isNotNull() & _holds_rank("_khi"), F.col("_v"))).alias("_vhi"),
-        F.first("_frac").alias("_frac"),
+    below = placed.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.sum("_c").alias("_c"))
+    in_band, below = _narrow_bands(in_band, below, keys)
+
+    # Everything under a band enters its ranking as one row with a null value.
+    below_rows = below.select(*keys, F.lit(None).cast("double").alias("_v"), "_c")
+    w = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = in_band.select(*keys, "_v", "_c").unionByName(below_rows).withColumn(
+        "_end", F.sum("_c").over(w)
+    ).withColumn("_start", F.col("_end") - F.col("_c"))
+    at_rank = ranked.where(F.col("_v").isNotNull() & _holds_rank("_k")).groupBy(*by, "_j", "_frac").agg(
+        F.max(F.when(F.col("_t") == 0, F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_t") == 1, F.col("_v"))).alias("_vhi"),
     )
     missed = F.raise_error(F.lit("exact quantile band missed its rank; raise ACCURACY"))
     quantile = (
@@ -146,10 +188,12 @@ def exact_quantiles(
         .otherwise(F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
         .cast("double")
     )
-    wide = per_target.groupBy(*by).agg(
+    wide = at_rank.groupBy(*by).agg(
         *[F.max(F.when(F.col("_j") == j, quantile)).alias(n) for j, n in enumerate(names)]
     )
     out = _join_groups(summary, wide, by, "left")
     extra = [c for c in summary.columns if c not in by and c not in ("_n", "_min", "_max", "_approx")]
-    keys = [] if whole else by
-    return out.select(*keys, F.col("_n").alias("n"), *extra, *names)
+    for n in names:
+        out = out.withColumn(n, F.when(F.col(n).isNull(), missed).otherwise(F.col(n)))
+    key_cols = [] if whole else by
+    return out.select(*key_cols, F.col("_n").alias("n"), *extra, *names)

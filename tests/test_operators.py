@@ -191,3 +191,24 @@ def test_exact_quantiles_without_groups_and_many_groups(spark, monkeypatch):
     monkeypatch.setattr(q, "MAX_BROADCAST_GROUPS", 10)
     got = {r.g: r.q50 for r in exact_quantiles(grouped, "v", {"q50": 0.5}, by=["g"]).collect()}
     assert got == {g: g / 2 for g in range(30)}
+
+
+def test_exact_quantiles_narrow_wide_bands(spark, monkeypatch):
+    import portolan.operators.quantiles as q
+
+    monkeypatch.setattr(q, "MAX_BAND_VALUES", 3)
+    monkeypatch.setattr(q, "BINS", 8)
+    n = 250_000
+    ids = np.arange(n)
+    values = np.where(ids % 50 == 0, 42.0, ((ids * 7919) % 100_003) / 3.0)
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "big").otherwise("other").alias("g"),
+        F.when(F.col("id") % 50 == 0, F.lit(42.0)).otherwise(((F.col("id") * 7919) % 100_003) / 3.0).alias("v"),
+    )
+    groups = np.where(ids % 3 == 0, "big", "other")
+    probs = {"q01": 0.01, "q50": 0.5, "q999": 0.999}
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    for g in ("big", "other"):
+        vals = values[groups == g]
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)

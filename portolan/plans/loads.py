@@ -5,16 +5,14 @@ The tables do not depend on one another, so their writes are submitted
 together from a small thread pool and Spark schedules the jobs side by side.
 Each write is complete on its own, so a rerun after a failure midway rewrites
 every table and leaves all of them complete and current.  Every load returns
-(table_name, n_rows), counted from the written files.
+(table_name, n_rows), counted from the written files right after each write.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portolan.plans import lookups, tables
 from portolan.session import join_path, new_run_dir
@@ -26,17 +24,8 @@ def table_path(out: str, name: str) -> str:
     return join_path(out, f"{name}.parquet")
 
 
-def written_counts(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
-    """(table_name, n_rows) of tables already written under `out`."""
-    parts = [
-        spark.read.parquet(table_path(out, n)).agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(n).alias("table_name"), "n_rows")
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _sink(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
+def _sink(spark: SparkSession, df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> int:
+    """Write one table and return its row count, read back from the written files."""
     if mode == "overwrite":
         sink_parquet_overwrite(df, path, partition_by)
     elif mode == "errorifexists":
@@ -46,6 +35,7 @@ def _sink(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -
         writer.parquet(path)
     else:
         raise ValueError(f"mode must be 'overwrite' or 'errorifexists', not {mode!r}")
+    return spark.read.parquet(path).count()
 
 
 def write_tables(
@@ -65,15 +55,17 @@ def write_tables(
     """
     layout = partition_by or {}
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
-        futures = [
-            pool.submit(_sink, df, table_path(out, name), mode, layout.get(name))
+        futures = {
+            name: pool.submit(_sink, spark, df, table_path(out, name), mode, layout.get(name))
             for name, df in built.items()
-        ]
-        errors = [f.exception() for f in futures]
+        }
+        errors = [f.exception() for f in futures.values()]
     for err in errors:
         if err is not None:
             raise err
-    return written_counts(spark, out, list(built))
+    # One count per table: the report is as small as the number of tables.
+    rows = [(name, f.result()) for name, f in futures.items()]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
 def immigration_tables(arrivals: DataFrame, label_lines: DataFrame) -> dict[str, DataFrame]:

@@ -19,7 +19,7 @@ TRAIN_BEFORE = date(2016, 7, 1)
 SCORE_FROM = date(2016, 7, 1)
 SCORE_TO = date(2016, 9, 30)
 CATEGORICAL = ["visatype", "gender", "age_band", "cit_code", "mode_code"]
-NUMERIC = ["allowed_days", "limit_before_end", "limit_after_end", "age", "visa", "n_rows", "n_months"]
+NUMERIC = ["allowed_days", "limit_before_end", "limit_after_end", "age", "visa"]
 
 
 def overstay_records(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> DataFrame:
@@ -27,7 +27,8 @@ def overstay_records(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> Da
 
     The label is 1 when the record left after its limit, or had not left
     although the limit passed before the end of the data.  Features use only
-    what is known on arrival: no departure, match or update fields.
+    what is known on arrival: no departure, match or update fields, and not the
+    number of deliveries of a record, since re-deliveries follow departures.
     """
     per = arrivals.groupBy("cic_id").agg(
         F.max(parse_mmddyyyy("dtaddto")).alias("limit"),
@@ -40,8 +41,6 @@ def overstay_records(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> Da
         F.max("i94visa").alias("visa"),
         F.max("i94cit").alias("cit"),
         F.max("i94res").alias("res"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("i94mon").alias("n_months"),
     ).where(F.col("limit").isNotNull())
     departure = sas_days_to_date("_dep")
     arrival = sas_days_to_date("_arr")
@@ -57,7 +56,7 @@ def overstay_records(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> Da
         age_band(F.col("age")).alias("age_band"),
         F.col("cit").cast("bigint").cast("string").alias("cit_code"),
         F.col("mode").cast("bigint").cast("string").alias("mode_code"),
-        *[F.col(c).cast("double").alias(c) for c in ["age", "visa", "n_rows", "n_months"]],
+        *[F.col(c).cast("double").alias(c) for c in ["age", "visa"]],
     )
 
 

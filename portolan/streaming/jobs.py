@@ -42,15 +42,19 @@ def _replace_with(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
-    if until_done:
+def _start(writer, every: str | None, until_done: bool, path: str | None = None) -> StreamingQuery:
+    """Start a stream: by default it processes the files that have landed and stops
+    (`availableNow`); with `every` (e.g. "5 minutes") it keeps running on that interval."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start(path) if path else writer.start()
+    if until_done and not every:
         query.awaitTermination()
     return query
 
 
 def daily_port_counts(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
-    files_per_batch: int | None = None, until_done: bool = True,
+    files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
     """Distinct records per (port, arrival date), rewritten to `out` after every batch."""
     rows = arrival_stream(spark, landing, files_per_batch).select(
@@ -59,19 +63,17 @@ def daily_port_counts(
     counts = rows.dropDuplicates(["port", "arrival_date", "cic_id"]).groupBy("port", "arrival_date").agg(
         F.count(F.lit(1)).alias("arrivals")
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_with(out))
-        .trigger(availableNow=True)
-        .start()
     )
-    return _run(query, until_done)
+    return _start(writer, every, until_done)
 
 
 def quality_monitor(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
-    files_per_batch: int | None = None, until_done: bool = True,
+    files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
     """Per-file counters: rows and null cit, port, address, gender and departure."""
     rows = arrival_stream(spark, landing, files_per_batch)
@@ -85,19 +87,17 @@ def quality_monitor(
         F.count_if(F.col("gender").isNull()).alias("n_null_gender"),
         F.count_if(F.col("depdate").isNull()).alias("n_null_departure"),
     )
-    query = (
+    writer = (
         counters.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_with(out))
-        .trigger(availableNow=True)
-        .start()
     )
-    return _run(query, until_done)
+    return _start(writer, every, until_done)
 
 
 def dedup_arrivals(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int | None = None, until_done: bool = True,
+    files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
     """Upsert raw records by cic_id into a keyed Parquet table, keeping the most
     recently delivered copy (greatest file month, then date logged)."""
@@ -106,18 +106,13 @@ def dedup_arrivals(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, table, batch, "cic_id", DELIVERY_ORDER)
 
-    query = (
-        rows.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _run(query, until_done)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    return _start(writer, every, until_done)
 
 
 def ingest_fact_rows(
     spark: SparkSession, landing: str, fact_folder: str, checkpoint: str,
-    files_per_batch: int | None = None, until_done: bool = True,
+    files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
     """Append each new distinct fact row (nulls compare equal) to the fact folder once.
 
@@ -125,15 +120,13 @@ def ingest_fact_rows(
     folder holds every distinct row exactly once across restarts.
     """
     facts = warehouse_arrivals(arrival_stream(spark, landing, files_per_batch)).select(*FACT_COLUMNS)
-    query = (
+    writer = (
         facts.dropDuplicates(FACT_COLUMNS)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(fact_folder)
     )
-    return _run(query, until_done)
+    return _start(writer, every, until_done, fact_folder)
 
 
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:

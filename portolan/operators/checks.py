@@ -222,18 +222,35 @@ def reconcile_counts(source: DataFrame, targets: Mapping[str, DataFrame], key: s
 
 def conform_types(columns: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """For (table_name, df, column, target_type) entries: non-null values and those that
-    do not convert to the target ('bigint' or 'double') once trimmed."""
-    parts = []
+    do not convert to the target ('bigint' or 'double') once trimmed.
+
+    Entries of one table are measured in a single aggregation over it.
+    """
+    by_table: dict[str, tuple[DataFrame, list[tuple[str, str]]]] = {}
     for table, df, col, target in columns:
-        parsed = parse_integer(col) if target == "bigint" else parse_decimal(col)
+        by_table.setdefault(table, (df, []))[1].append((col, target))
+    parts = []
+    for table, (df, cols) in by_table.items():
+        aggs = []
+        for i, (col, target) in enumerate(cols):
+            parsed = parse_integer(col) if target == "bigint" else parse_decimal(col)
+            aggs += [
+                F.count(col).alias(f"_n{i}"),
+                F.count_if(F.col(col).isNotNull() & parsed.isNull()).alias(f"_f{i}"),
+            ]
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(col).alias("column_name"), F.lit(target).alias("target_type"),
+                    F.col(f"_n{i}").alias("n_values"), F.col(f"_f{i}").alias("n_failed"),
+                )
+                for i, (col, target) in enumerate(cols)
+            ]
+        )
         parts.append(
-            df.agg(
-                F.count(col).alias("n_values"),
-                F.count_if(F.col(col).isNotNull() & parsed.isNull()).alias("n_failed"),
-            ).select(
-                F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                F.lit(target).alias("target_type"), "n_values", "n_failed",
-            )
+            df.agg(*aggs)
+            .select(F.explode(entries).alias("_e"))
+            .select(F.lit(table).alias("table_name"), "_e.*")
         )
     out = parts[0]
     for p in parts[1:]:

@@ -142,21 +142,21 @@ def exact_quantiles(
     ).checkpoint(eager=True)
     few_groups = summary.count() <= MAX_BROADCAST_GROUPS
     small = F.col("_n") < SMALL_GROUP
-    # Two target ranks per probability: the order statistics on either side of p(n-1).
-    targets = []
+    # One band per probability; both order statistics around p(n-1) start in it.
+    bands_per_p = []
+    ranks = []
     for j, name in enumerate(names):
         p = probs[name]
         pos = F.lit(p) * (F.col("_n") - 1)
         lo = F.when(small, F.col("_min")).otherwise(F.element_at("_approx", index[_clamp(p - BAND)]))
         hi = F.when(small, F.col("_max")).otherwise(F.element_at("_approx", index[_clamp(p + BAND)]))
+        bands_per_p.append(F.struct(F.lit(j).alias("_j"), lo.alias("_lo"), hi.alias("_hi")))
         for t, k in ((0, F.floor(pos)), (1, F.ceil(pos))):
-            targets.append(
-                F.struct(
-                    F.lit(j).alias("_j"), F.lit(t).alias("_t"), k.alias("_k"),
-                    (pos - F.floor(pos)).alias("_frac"), lo.alias("_lo"), hi.alias("_hi"),
-                )
+            ranks.append(
+                F.struct(F.lit(j).alias("_j"), F.lit(t).alias("_t"), k.alias("_k"), (pos - F.floor(pos)).alias("_frac"))
             )
-    bands = summary.select(*by, F.explode(F.array(*targets)).alias("_x")).select(*by, "_x.*")
+    bands = summary.select(*by, F.explode(F.array(*bands_per_p)).alias("_x")).select(*by, "_x.*")
+    targets = summary.select(*by, F.explode(F.array(*ranks)).alias("_x")).select(*by, "_x.*")
     keys = [*by, "_j", "_t", "_k", "_frac"]
 
     if few_groups:
@@ -164,12 +164,21 @@ def exact_quantiles(
     else:
         counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
         placed = _join_groups(counts, bands, by)
-    in_band = (
+    # Band values and the counts under each band are small; materialising them
+    # once keeps the scan of all values to a single pass.
+    band_values = (
         placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*keys, "_v")
+        .groupBy(*by, "_j", "_v")
         .agg(F.sum("_c").alias("_c"))
+        .checkpoint(eager=True)
+    )
+    band_below = (
+        placed.where(F.col("_v") < F.col("_lo")).groupBy(*by, "_j").agg(F.sum("_c").alias("_c")).checkpoint(eager=True)
+    )
+    in_band = _join_groups(band_values, targets, [*by, "_j"]).select(*keys, "_v", "_c")
+    below = _join_groups(targets, band_below, [*by, "_j"], "left").select(
+        *keys, F.coalesce("_c", F.lit(0)).alias("_c")
     )
-    below = placed.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.sum("_c").alias("_c"))
     in_band, below = _narrow_bands(in_band, below, keys)
 
     # Everything under a band enters its ranking as one row with a null value.

@@ -23,20 +23,21 @@ from portolan.session import shared_dir
 BUCKET = "_bucket"
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def merge_latest(
     spark: SparkSession,
     table: str,
     batch: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[Column | str],
     buckets: int | None = None,
 ) -> None:
     """Upsert `batch` into the keyed table at `table`, keeping per key the row
     with the greatest `order` (nulls earliest, ties broken by the other columns).
+    `key` is one column or several; null keys are keys like any other.
 
     `buckets` defaults to the session's shuffle partitions, so bucket size
     follows the cluster's sizing; it must stay fixed for the life of a table.
@@ -45,11 +46,12 @@ def merge_latest(
     current = read_if_present(spark, table)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_by_key(batch.withColumn(BUCKET, bucket_of(key, buckets)), [key], order)
+    keys = [key] if isinstance(key, str) else list(key)
+    incoming = latest_by_key(batch.withColumn(BUCKET, bucket_of(keys, buckets)), keys, order)
     if current is not None:
         touched = incoming.select(BUCKET).distinct()
         kept = current.join(touched, BUCKET, "left_semi").select(*incoming.columns)
-        incoming = latest_by_key(kept.unionByName(incoming), [key], order)
+        incoming = latest_by_key(kept.unionByName(incoming), keys, order)
     merged = incoming.repartition(BUCKET).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

@@ -113,13 +113,27 @@ def dedup_arrivals(
 def ingest_fact_rows(
     spark: SparkSession, landing: str, fact_folder: str, checkpoint: str,
     files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
+    dedupe_in: str = "state",
 ) -> StreamingQuery:
-    """Append each new distinct fact row (nulls compare equal) to the fact folder once.
+    """Add each new distinct fact row (nulls compare equal) to the fact folder once.
 
-    The Parquet file sink commits files together with the checkpoint, so the
+    `dedupe_in="state"`: rows seen so far are remembered in the stream's state
+    store and new ones are appended by the Parquet file sink, which commits
+    files together with the checkpoint.  `dedupe_in="table"`: every batch is
+    merged by its whole row into a hash-bucketed Parquet table instead, so the
+    stream keeps no state; read it with `read_fact_table`.  Either way the
     folder holds every distinct row exactly once across restarts.
     """
     facts = warehouse_arrivals(arrival_stream(spark, landing, files_per_batch)).select(*FACT_COLUMNS)
+    if dedupe_in == "table":
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            merge_latest(batch.sparkSession, fact_folder, batch, FACT_COLUMNS, [])
+
+        writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+        return _start(writer, every, until_done)
+    if dedupe_in != "state":
+        raise ValueError(f"dedupe_in must be 'state' or 'table', not {dedupe_in!r}")
     writer = (
         facts.dropDuplicates(FACT_COLUMNS)
         .writeStream.format("parquet")
@@ -129,6 +143,11 @@ def ingest_fact_rows(
     return _start(writer, every, until_done, fact_folder)
 
 
+def read_fact_table(spark: SparkSession, table: str) -> DataFrame:
+    """The fact rows merged by `ingest_fact_rows(..., dedupe_in="table")`."""
+    return read_merged(spark, table).select(*FACT_COLUMNS)
+
+
 def read_keyed(spark: SparkSession, table: str) -> DataFrame:
     """The current content of the upserted table, raw columns in file order."""
     return read_merged(spark, table).select(*schemas.ARRIVAL_COLUMNS)

@@ -45,3 +45,19 @@ def test_streams_over_landed_files(spark):
     jobs.ingest_fact_rows(spark, join_path(landing, "month-*"), facts, join_path(run, "f-ckpt"))
     jobs.ingest_fact_rows(spark, join_path(landing, "month-*"), facts, join_path(run, "f-ckpt"))
     assert spark.read.parquet(facts).count() == 4
+
+
+def test_fact_ingest_deduplicating_in_the_table(spark):
+    run = new_run_dir(spark, "stream-table")
+    landing = join_path(run, "landing")
+    jan = [_row(1.0, 1.0, "AAA", "20160105"), _row(1.0, 1.0, "AAA", "20160105"), _row(2.0, 1.0, None, None)]
+    feb = [_row(1.0, 1.0, "AAA", "20160105"), _row(3.0, 2.0, "AAA", "20160210", dep=None)]
+    spark.createDataFrame(jan, schemas.ARRIVALS).write.parquet(join_path(landing, "month-01"))
+    spark.createDataFrame(feb, schemas.ARRIVALS).write.parquet(join_path(landing, "month-02"))
+    table = join_path(run, "facts")
+    for _ in range(2):
+        jobs.ingest_fact_rows(spark, join_path(landing, "month-*"), table, join_path(run, "ckpt"),
+                              files_per_batch=1, dedupe_in="table")
+    facts = jobs.read_fact_table(spark, table)
+    assert facts.count() == 3 == facts.distinct().count()
+    assert facts.where("departure_date IS NULL").count() == 1

@@ -3,7 +3,7 @@
     spark-submit --py-files portolan.zip -m portolan build    RAW OUT
     spark-submit ... -m portolan validate OUT [--raise]
     spark-submit ... -m portolan audit    OUT
-    spark-submit ... -m portolan run JOB  RAW OUT      (writes the job's result as Parquet)
+    spark-submit ... -m portolan run JOB  RAW OUT      (writes the job's result as new Parquet)
     spark-submit ... -m portolan jobs                  (lists the job names)
 """
 
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     v.add_argument("--raise", dest="raise_on_failure", action="store_true")
     a = sub.add_parser("audit", help="row counts of every table folder under a warehouse root")
     a.add_argument("out")
-    r = sub.add_parser("run", help="run one job over the raw sources and write its result")
+    r = sub.add_parser("run", help="run one job over the raw sources and write its result to a new folder")
     r.add_argument("job")
     r.add_argument("raw")
     r.add_argument("out")
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "audit":
         quality.audit_lake_tables(spark, args.out).show(truncate=False)
     elif args.command == "run":
-        jobs()[args.job](spark, args.raw).write.mode("overwrite").parquet(args.out)
+        jobs()[args.job](spark, args.raw).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

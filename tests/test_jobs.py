@@ -244,3 +244,36 @@ def test_build_modes_and_partitioned_fact(spark, small_root):
     assert fact.columns[-2:] == ["year", "month"]
     with pytest.raises(Exception):
         loads.build_warehouse(spark, small_root, out, mode="errorifexists")
+
+
+def _made_up_arrival(**values):
+    # Made-up arrival record with every column filled unless overridden.
+    base = {}
+    for name, typ in schemas.ARRIVAL_FIELDS:
+        base[name] = 1.0 if typ.simpleString() == "double" else "X"
+    base.update(values)
+    return tuple(base[c] for c in schemas.ARRIVAL_COLUMNS)
+
+
+def test_cleaning_drops_sparse_columns_before_incomplete_rows(spark):
+    rows = [
+        _made_up_arrival(cic_id=1.0, occup=None),
+        _made_up_arrival(cic_id=2.0, gender=None),
+        _made_up_arrival(cic_id=3.0, i94port="XXX"),
+        _made_up_arrival(cic_id=4.0, i94port=None),
+        _made_up_arrival(cic_id=5.0, i94port="UNK"),
+    ]
+    df = spark.createDataFrame(rows, schemas.ARRIVALS)
+    kept = records.clean_arrivals(df)
+    assert sorted(r.cic_id for r in kept.collect()) == [1.0]
+    assert "occup" not in kept.columns and len(kept.columns) == 24
+
+
+def test_fact_by_key_and_by_row(spark):
+    from portolan.plans import tables
+
+    rows = [_made_up_arrival(cic_id=7.0, visatype="B1"), _made_up_arrival(cic_id=7.0, visatype="ZZ"),
+            _made_up_arrival(cic_id=7.0, visatype="ZZ")]
+    df = spark.createDataFrame(rows, schemas.ARRIVALS)
+    assert tables.fact_immigration(df).count() == 1
+    assert tables.fact_immigration(df, by="row").count() == 2

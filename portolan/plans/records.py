@@ -60,20 +60,24 @@ def rename_by_position(arrivals: DataFrame) -> DataFrame:
 def repeat_record_conflicts(arrivals: DataFrame) -> DataFrame:
     """Record ids whose rows are not all identical, with the columns in which they differ.
 
-    A first grouped pass compares, per id, the smallest and the greatest whole
-    row (an exact test: they are equal only if every row is the same, two nulls
-    agreeing).  Only the rows of ids that fail it are compared column by column,
-    so the wide comparison runs on the conflicting share of the data alone.
+    Ids with a single row cannot conflict, so a cheap count per id (a hash
+    aggregate, combined map-side) first keeps the rows of repeated ids.  For
+    those, a grouped pass compares the smallest and the greatest whole row (an
+    exact test: they are equal only if every row is the same, two nulls
+    agreeing), and only the rows of ids that fail it are compared column by
+    column.
     """
     cols = arrivals.columns
     rest = [c for c in cols if c != "cic_id"]
+    repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi")
     whole = F.struct(*[F.col(c) for c in rest])
-    per_id = arrivals.groupBy("cic_id").agg(
+    per_id = candidates.groupBy("cic_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
     )
     conflicted = per_id.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select("cic_id", "n_rows")
     rows = (
-        arrivals.join(conflicted.select("cic_id"), "cic_id", "left_semi")
+        candidates.join(conflicted.select("cic_id"), "cic_id", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_c"))
     )

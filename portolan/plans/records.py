@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan import schemas
@@ -98,31 +98,35 @@ def repeat_record_conflicts(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col("_c")).otherwise(0)).cast("bigint")
-
-
 def monthly_quality_scorecard(arrivals: DataFrame, cities: DataFrame) -> DataFrame:
     """Per monthly file: rows, distinct ids, exact repeats, null and unknown ports,
     null genders and departures before arrival.
 
-    Whole rows are counted once (one shuffle, repeats combined map-side) and every
-    measure is a weighted sum over the distinct rows.  Port codes come from the
-    bounded port section of the label file and are broadcast.
+    Row counters are one grouped pass with map-side combining; port codes come
+    from the bounded port section of the label file and are broadcast.  Exact
+    repeats need whole rows compared, but only rows of ids that occur more than
+    once can repeat, so only those rows are grouped on all their columns.
     """
-    rows = arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_c"))
+    month = [F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")]
     ports = F.broadcast(cities.select(F.col("code").alias("_code")).distinct())
-    rows = rows.join(ports, F.col("i94port") == F.col("_code"), "left")
-    return rows.groupBy(
-        F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")
-    ).agg(
-        F.sum("_c").cast("bigint").alias("n_rows"),
+    flagged = arrivals.join(ports, F.col("i94port") == F.col("_code"), "left")
+    counters = flagged.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("cic_id").alias("n_distinct_ids"),
-        (F.sum("_c") - F.count(F.lit(1))).cast("bigint").alias("n_exact_repeats"),
-        _weighted(F.col("i94port").isNull()).alias("n_null_port"),
-        _weighted(F.col("i94port").isNotNull() & F.col("_code").isNull()).alias("n_unknown_port"),
-        _weighted(F.col("gender").isNull()).alias("n_null_gender"),
-        _weighted(F.col("depdate") < F.col("arrdate")).alias("n_dep_before_arr"),
+        F.count_if(F.col("i94port").isNull()).alias("n_null_port"),
+        F.count_if(F.col("i94port").isNotNull() & F.col("_code").isNull()).alias("n_unknown_port"),
+        F.count_if(F.col("gender").isNull()).alias("n_null_gender"),
+        F.count_if(F.col("depdate") < F.col("arrdate")).alias("n_dep_before_arr"),
+    )
+    repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi")
+    whole_rows = candidates.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_c"))
+    repeats = whole_rows.groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("_repeats"))
+    out = counters.join(repeats, ["year", "month"], "left")
+    return out.select(
+        "year", "month", "n_rows", "n_distinct_ids",
+        F.coalesce(F.col("_repeats"), F.lit(0)).cast("bigint").alias("n_exact_repeats"),
+        "n_null_port", "n_unknown_port", "n_null_gender", "n_dep_before_arr",
     )
 
 

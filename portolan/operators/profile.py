@@ -82,26 +82,46 @@ def profile_missing(df: DataFrame, table_name: str) -> DataFrame:
 def profile_duplicates(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Total rows, distinct whole rows, distinct keys, surplus rows and keys whose rows disagree.
 
-    Two shuffles: whole rows are counted first (repeats combine map-side), then
-    the distinct rows are grouped by key.
+    Rows are counted per key first (combined map-side).  A key with one row has
+    one distinct row, so only the rows of repeated keys are grouped on all their
+    columns; nulls compare equal throughout.
     """
-    rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    per_key = rows.groupBy(*keys).agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
-    out = per_key.agg(
-        F.sum("_rows").alias("n_rows"),
-        F.sum("_variants").alias("n_distinct_rows"),
-        F.count(F.lit(1)).alias("n_distinct_keys"),
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = per_key.where(F.col("_rows") > 1).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    match = F.lit(True)
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    rows_of_repeated = df.join(repeated, match, "left_semi")
+    whole = rows_of_repeated.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    variants = whole.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants")).agg(
+        F.sum("_variants").alias("_repeated_distinct"),
         F.count_if(F.col("_variants") > 1).alias("n_conflicting_keys"),
     )
+    totals = per_key.agg(
+        F.sum("_rows").alias("_n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_keys"),
+        F.count_if(F.col("_rows") == 1).alias("_single"),
+    )
+    # Both are single-row aggregates: stack them and take each measure from its row.
+    measures = ["_n_rows", "n_distinct_keys", "_single", "_repeated_distinct", "n_conflicting_keys"]
+
+    def padded(frame: DataFrame) -> DataFrame:
+        return frame.select(
+            *[F.col(m).cast("bigint") if m in frame.columns else F.lit(None).cast("bigint").alias(m) for m in measures]
+        )
+
+    both = padded(totals).unionByName(padded(variants)).agg(*[F.max(m).alias(m) for m in measures])
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    n_rows = F.coalesce(F.col("_n_rows"), zero)
+    n_distinct = (F.col("_single") + F.coalesce(F.col("_repeated_distinct"), zero)).cast("bigint")
+    return both.select(
         F.lit(table_name).alias("table_name"),
         F.lit(",".join(keys)).alias("key_columns"),
-        F.coalesce(F.col("n_rows").cast("bigint"), zero).alias("n_rows"),
-        F.coalesce(F.col("n_distinct_rows").cast("bigint"), zero).alias("n_distinct_rows"),
+        n_rows.alias("n_rows"),
+        n_distinct.alias("n_distinct_rows"),
         F.col("n_distinct_keys"),
-        F.coalesce((F.col("n_rows") - F.col("n_distinct_rows")).cast("bigint"), zero).alias("n_surplus_rows"),
-        F.col("n_conflicting_keys"),
+        (n_rows - n_distinct).alias("n_surplus_rows"),
+        F.coalesce(F.col("n_conflicting_keys"), zero).alias("n_conflicting_keys"),
     )
 
 

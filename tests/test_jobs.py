@@ -277,3 +277,16 @@ def test_fact_by_key_and_by_row(spark):
     df = spark.createDataFrame(rows, schemas.ARRIVALS)
     assert tables.fact_immigration(df).count() == 1
     assert tables.fact_immigration(df, by="row").count() == 2
+
+
+def test_audit_reports_empty_and_partitioned_tables(spark, small_root):
+    out = new_run_dir(spark, "audit-odd-layouts")
+    loads.demographics_load(spark, small_root, out)
+    spark.createDataFrame([], "x int").write.parquet(loads.table_path(out, "nothing_yet"))
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "x int, p string").write.partitionBy("p").parquet(
+        loads.table_path(out, "split")
+    )
+    got = {r.table_name: (r.n_rows, r.status) for r in quality.audit_lake_tables(spark, out).collect()}
+    assert got["nothing_yet"] == (0, "empty")
+    assert got["split"] == (3, "ok")
+    assert got["city_stats"][1] == "ok" and len(got) == 4

@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph of nodes and shared link keys.
-
-Two nodes are connected when they share a link key.  Labels start as each
-node's own id and flow through the keys: every round, each key takes the
-smallest label of its nodes, then each node the smallest label of its keys.
-Both steps are grouped minimums, combined map-side, so a key shared by a
-third of all nodes is still reduced in parallel.  Labels only ever decrease,
-so the loop ends, after as many rounds as the longest shortest path needs;
-each round's labels are checkpointed to cut the lineage.
+"""Connected components of large sparse graphs, by alternating star operations.
+
+Every round links the larger neighbours of each node to its smallest neighbour,
+then its smaller ones, until each component is a star around its smallest node.
+Distances shrink geometrically, so a chain of a thousand nodes takes about ten
+rounds rather than a thousand.  The smallest neighbours are grouped minimums,
+combined map-side; where a node may have very many edges they are checkpointed
+before the edges are joined to them, so adaptive execution can split that node
+over several tasks.
 """
 
 from __future__ import annotations
@@ -15,27 +15,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _smallest(edges: DataFrame) -> DataFrame:
+    """(u, m): the smallest of node u and its neighbours."""
+    return edges.groupBy("u").agg(F.min("v").alias("_v")).select("u", F.least("u", "_v").alias("m"))
+
+
+def _larger_to_smallest(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    linked = both.where("v > u").join(_smallest(both).checkpoint(), "u")
+    return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
+    # Here each node has only its smaller neighbours, which are few by now.
+    smallest = _smallest(edges)
+    linked = edges.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return linked.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the two-column table `edges` that has an edge
+    to another node.  The component id is its smallest node.  Edges may repeat and go
+    either way; those with a null end are left out."""
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    stars = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), (a != b).alias("_differ"))
+    stars = stars.where("_differ").select("u", "v").distinct().checkpoint()
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        before = state
+        stars = _smaller_to_smallest(_larger_to_smallest(stars).checkpoint()).checkpoint()
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component, component_size) for every node.
 
-    `nodes` has one column `node`; `links` has (node, key).  The component id
-    is the smallest node id in the component.
+    `nodes` has one column `node`; `links` has (node, key): nodes that share a key
+    are connected.  The component id is the smallest node id in the component.
     """
     links = links.select("node", "key").where(F.col("node").isNotNull() & F.col("key").isNotNull()).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("_kl"))
-        node_best = links.join(key_label, "key").groupBy("node").agg(F.min("_kl").alias("_nl"))
-        updated = labels.join(node_best, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            (F.coalesce(F.col("_nl") < F.col("label"), F.lit(False))).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    links = links.checkpoint()
+    # One edge per node and key, to the smallest node of that key.
+    hubs = links.groupBy("key").agg(F.min("node").alias("_hub")).checkpoint()
+    roots = components_of_edges(links.join(hubs, "key").select("node", "_hub"))
+    labels = nodes.select("node").distinct().join(roots, "node", "left")
+    labels = labels.select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
+    return labels.join(sizes, "component").select("node", "component", "component_size")

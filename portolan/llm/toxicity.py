@@ -25,7 +25,8 @@ FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 9_000
-LEAST_TOXIC_TEXTS = 3
+LEAST_TEXTS, LEAST_SHARE = 3, 0.02
+EVEN = 3.0  # the logit of 0.95
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -73,48 +74,59 @@ def _features_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
+def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
+    """Features of at least LEAST_SHARE of the toxic texts that are far more frequent there.
+
+    One found in toxic texts only is 1 / prior times as frequent as in unlabelled text;
+    half of that is enough."""
+    counts = np.zeros((2, 1 << FEATURE_BITS))
+    for count, texts in zip(counts, (toxic, unlabelled)):
+        for features in texts:
+            count[np.unique(features)] += 1
+    often = counts[0] >= max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
+    return np.flatnonzero(often & (counts[0] / len(toxic) > 0.5 / prior * (counts[1] + 1) / len(unlabelled)))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300,
-        sparsity: float = 3e-5, step: float = 0.5) -> tuple[np.ndarray, float]:
+        sparsity: float = 1e-5, step: float = 0.5) -> tuple[np.ndarray, float]:
     """(weights, bias) with the least non-negative risk, by proximal gradient steps.
 
-    Texts are arrays of feature numbers.  Features of fewer than LEAST_TOXIC_TEXTS toxic
-    texts weigh nothing, and no weight is negative: harmless words excuse no others.
+    Texts are arrays of feature numbers; equal ones count once.  No weight is negative:
+    harmless words excuse no others.  At last the scores are stretched, so that nearly all
+    confirmed toxic texts lie above 0.95 and texts without any evidence below 0.05.
     """
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    seen = np.zeros(1 << FEATURE_BITS, np.int64)
-    for features in toxic:
-        seen[np.unique(features)] += 1
-    kept = np.flatnonzero(seen >= LEAST_TOXIC_TEXTS)
-    if not len(kept) or not len(unlabelled):
-        return weights, -4.0
+    toxic, unlabelled = ([np.frombuffer(f, np.uint32) for f in sorted({f.tobytes() for f in texts})] for texts in (toxic, unlabelled))
+    weights = np.zeros(1 << FEATURE_BITS)
+    if not toxic or not unlabelled:
+        return weights, -EVEN
+    kept = telling_features(toxic, unlabelled, prior)
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[kept] = np.arange(len(kept))
     texts = [f[f >= 0] for f in (place[f] for f in [*toxic, *unlabelled])]
     row = np.repeat(np.arange(len(texts)), [len(f) for f in texts])
     column = np.concatenate(texts)
     is_toxic = np.arange(len(texts)) < len(toxic)
-    n_toxic, n_unlabelled = len(toxic), len(unlabelled)
     w, b = np.zeros(len(kept)), -2.0
     squares, b_square = np.full(len(kept), 1e-8), 1e-8
     for _ in range(rounds):
         score = b + np.bincount(row, w[column], len(texts))
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
-        loss_as_clean = np.logaddexp(0, score)
-        clean_risk = loss_as_clean[~is_toxic].mean() - prior * loss_as_clean[is_toxic].mean()
-        # Gradients of each text's loss: as toxic -(1 - chance), as clean chance.
-        slope = np.where(is_toxic, -prior * chance / n_toxic, chance / n_unlabelled)
+        as_clean = np.logaddexp(0, score)
+        clean_risk = as_clean[~is_toxic].mean() - prior * as_clean[is_toxic].mean()
+        slope = np.where(is_toxic, -prior * chance / len(toxic), chance / len(unlabelled))
         if clean_risk >= 0:
-            slope[is_toxic] -= prior * (1 - chance[is_toxic]) / n_toxic
-        else:
+            slope[is_toxic] -= prior * (1 - chance[is_toxic]) / len(toxic)
+        else:  # more text was taken as toxic than the prior allows: step back
             slope = -slope
         gradient = np.bincount(column, slope[row], len(kept))
         squares += gradient**2
         b_square += slope.sum() ** 2
-        rate = step / np.sqrt(squares)
-        w = np.maximum(w - rate * (gradient + sparsity), 0)
+        w = np.maximum(w - step / np.sqrt(squares) * (gradient + sparsity), 0)
         b -= step / np.sqrt(b_square) * slope.sum()
-    weights[kept] = w
-    return weights, float(b)
+    evidence = np.bincount(row, w[column], len(texts))[is_toxic]
+    enough = np.quantile(evidence, 0.02) or evidence[evidence > 0].min(initial=1.0)
+    weights[kept] = w * 2 * EVEN / enough
+    return weights, -EVEN
 
 
 def learn(documents: DataFrame, labels: DataFrame, may_learn: Column,

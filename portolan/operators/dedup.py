@@ -1,6 +1,6 @@
-"""Deduplication operators.
+"""Deduplication by key.
 
-Every keyed form is a grouped aggregate, so Spark combines rows on the map
+It is a grouped aggregate, so Spark combines rows on the map
 side before the shuffle: a key that holds a third of all rows still sends only
 one row per map task across the network.
 """
@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeats; nulls compare equal."""
-    return df.distinct()
-
-
 def latest_by_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,18 +35,3 @@ def latest_by_key(
     return best.select(
         *[F.col(f"`{c}`") if c in keys else F.col(f"_best.`{c}`").alias(c) for c in df.columns]
     )
-
-
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key (a repeatable choice: the greatest remaining row)."""
-    return latest_by_key(df, keys)
-
-
-def last_label_wins(
-    df: DataFrame, keys: Sequence[str], label: str, position: str
-) -> DataFrame:
-    """For a repeated key keep the label of its last position, at its first position."""
-    return df.groupBy(*keys).agg(
-        F.min(position).alias(position),
-        F.max_by(label, position).alias(label),
-    )

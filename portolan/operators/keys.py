@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.session import shared_dir
+
+PART_BITS = 33  # monotonically_increasing_id keeps the partition above these bits
+
 
 def surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     """Prepend a unique non-null bigint `name`.
@@ -16,22 +20,35 @@ def surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), "*")
 
 
-def repeatable_surrogate_key(df: DataFrame, name: str = "id", buckets: int = 4096) -> DataFrame:
+def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
+    """`df` with the position of each row within its group, from 0 without gaps.
+
+    Rows are sorted over all partitions by group and order, so a group of any size
+    is numbered in parallel: each partition counts its own part of a group, and the
+    few counts give every part its first number.
+    """
+    placed = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order).checkpoint()
+    placed = placed.withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_at", PART_BITS))
+    parts = placed.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        F.col("_part").alias("_p"),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+    )
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return placed.join(parts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name))
+
+
+def repeatable_surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     """Prepend a bigint `name` numbering the rows 0..n-1, the same on every rerun.
 
-    Each row goes to one of `buckets` hash buckets of its full content, and is
-    numbered within its bucket in the order of all columns; a bucket's offset is
-    the number of rows in the buckets before it.  The offsets table has one row
-    per bucket, a bound fixed by the parameter, so it is broadcast; no step
-    gathers the table into one partition.  Rows must be distinct (deduplicate
-    first) for the numbering to be repeatable.
+    Rows are numbered in the order of a hash of their content and then of all columns.
+    They must be distinct (deduplicate first) for the numbering to be repeatable.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    bucketed = df.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = sizes.select("_b", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
-    within = Window.partitionBy("_b").orderBy(*cols)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), "_b")
-    return joined.select((F.col("_offset") + F.col("_rn") - 1).alias(name), *cols)
+    shared_dir(df.sparkSession)
+    hashed = df.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return number_rows(hashed, [], ["_hash", *df.columns], name).select(name, *df.columns)

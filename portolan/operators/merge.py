@@ -1,12 +1,14 @@
-"""Keyed upserts into a bucketed Parquet table: the latest row per key wins.
-
-The table is partitioned by a hash bucket of the key.  A batch is first
-reduced to its own best row per key; then only the buckets it touches are
-read back, merged with it, cut from their lineage with a reliable checkpoint
-and written with dynamic partition overwrite, so untouched buckets are never
-rewritten.  "Latest" is an ordering over columns, so merging the same batch
-twice, or an older batch after a newer one, changes nothing: reruns and
-restarts after a failure are safe.
+"""Keyed upserts into a versioned Parquet table: the latest row per key wins.
+
+Rows lie in parts, by a hash of the key or by a whole number the caller gives, such
+as the file month.  A merge finds the stored rows with the batch's keys, decides per
+key, and writes only the parts that change, under a new version.  Readers follow a
+manifest that names the version of every part; one small file added to it switches
+them over in a single step, so a merge that stops halfway changes nothing for them.
+"Latest" is an ordering over columns: merging a batch twice, or an older batch after
+a newer one, changes nothing.
+
+Files of earlier versions stay, so readers that began before a merge can finish.
 """
 
 from __future__ import annotations
@@ -18,13 +20,25 @@ from pyspark.sql import functions as F
 
 from portolan.operators.checks import read_if_present
 from portolan.operators.dedup import latest_by_key
-from portolan.session import shared_dir
+from portolan.session import join_path, shared_dir
+
+PART, VERSION = "_part", "_version"
+MANIFEST = "merge bigint, part bigint, version bigint, buckets int"
 
-BUCKET = "_bucket"
 
+def _manifest(spark: SparkSession, table: str) -> list:
+    """(merge, part, version, buckets) of every part as of the last finished merge."""
+    entries = read_if_present(spark, join_path(table, "manifest"))
+    if entries is None:
+        return []
+    last = entries.agg(F.max("merge")).first()[0]
+    return entries.where(F.col("merge") == last).collect()
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+def _read_parts(spark: SparkSession, table: str, entries: list) -> DataFrame | None:
+    data = join_path(table, "data")
+    paths = [join_path(data, f"{VERSION}={e['version']}", f"{PART}={e['part']}") for e in entries]
+    return spark.read.option("basePath", data).parquet(*paths).drop(VERSION) if paths else None
 
 
 def merge_latest(
@@ -34,33 +48,55 @@ def merge_latest(
     key: str | Sequence[str],
     order: Sequence[Column | str],
     buckets: int | None = None,
+    part: Column | None = None,
 ) -> None:
     """Upsert `batch` into the keyed table at `table`, keeping per key the row
     with the greatest `order` (nulls earliest, ties broken by the other columns).
     `key` is one column or several; null keys are keys like any other.
 
-    `buckets` defaults to the session's shuffle partitions, so bucket size
-    follows the cluster's sizing; it must stay fixed for the life of a table.
+    `part` places a row by a whole number computed from it; without it rows are
+    spread over `buckets` parts by their key, as many as the session has shuffle
+    partitions when the table is first written.  Later merges keep that number.
+    One merge at a time may run on a table.
     """
     shared_dir(spark)
-    current = read_if_present(spark, table)
-    if buckets is None:
+    entries = _manifest(spark, table)
+    if entries:
+        buckets = entries[0]["buckets"]
+    elif buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [key] if isinstance(key, str) else list(key)
-    incoming = latest_by_key(batch.withColumn(BUCKET, bucket_of(keys, buckets)), keys, order)
+    if part is None:
+        part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    place = F.coalesce(part.cast("bigint"), F.lit(-1))
+    winners = latest_by_key(batch, keys, order)
+    current = _read_parts(spark, table, entries)
+    if current is not None:
+        ids = winners.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+        match = F.lit(True)
+        for i, k in enumerate(keys):
+            match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+        ids = ids.checkpoint()
+        replaced = current.join(ids, match, "left_semi").checkpoint()
+        winners = latest_by_key(replaced.select(*batch.columns).unionByName(winners), keys, order)
+    changed = winners.withColumn(PART, place).checkpoint()
+    touched = {r[0] for r in changed.select(PART).distinct().collect()}
     if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        kept = current.join(touched, BUCKET, "left_semi").select(*incoming.columns)
-        incoming = latest_by_key(kept.unionByName(incoming), keys, order)
-    merged = incoming.repartition(BUCKET).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+        touched |= {r[0] for r in replaced.select(PART).distinct().collect()}
+        kept = current.where(F.col(PART).isin(sorted(touched))).join(ids, match, "left_anti")
+        changed = changed.unionByName(kept.select(*changed.columns))
+    if not touched:
+        return
+    merge = 1 + max((e["merge"] for e in entries), default=0)
+    version = join_path(table, "data", f"{VERSION}={merge}")
+    # A merge that stopped before its manifest entry left files under this version.
+    changed.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(version)
+    written = {r[0] for r in spark.read.parquet(version).select(PART).distinct().collect()}
+    rows = [(merge, e["part"], e["version"], buckets) for e in entries if e["part"] not in touched]
+    rows += [(merge, p, merge, buckets) for p in sorted(written)]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The current content of a keyed table, without its bucket column."""
-    return spark.read.parquet(table).drop(BUCKET)
+    """The content of a keyed table as of the last finished merge."""
+    return _read_parts(spark, table, _manifest(spark, table)).drop(PART)

@@ -35,19 +35,20 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
         numeric = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, numeric)]
     values = long_values(df, {c: F.col(f"`{c}`") for c in cols})
-    stats = exact_quantiles(
-        values,
-        "value",
-        {"q25": 0.25, "q50": 0.5, "q75": 0.75},
-        by=["column_name"],
-        extra_aggs=[
-            F.avg("_v").alias("mean"),
-            F.stddev_samp("_v").alias("stddev"),
-            F.min("_v").alias("min"),
-            F.max("_v").alias("max"),
-        ],
-    )
-    return stats.select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+    return describe_values(values, cols)
+
+
+def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same figures over (column_name, value) rows, one row per entry of `names`;
+    n is 0 where none has a value."""
+    stats = exact_quantiles(values, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, by=["column_name"])
+    return every_name(stats, names).select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+
+
+def every_name(stats: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`stats` by column_name with a row for each of `names`; n is 0 where there was none."""
+    listed = stats.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return listed.join(stats, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -128,7 +129,8 @@ def profile_duplicates(df: DataFrame, table_name: str, keys: Sequence[str]) -> D
 def profile_outliers(df: DataFrame, exprs: Mapping[str, Column], k: float = 1.5) -> DataFrame:
     """Interquartile-range outliers per named expression: quartiles, fences and counts beyond them."""
     values = long_values(df, exprs)
-    quart = exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["column_name"])
+    quart = every_name(exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["column_name"]), list(exprs))
+    quart = quart.checkpoint()
     iqr = F.col("q3") - F.col("q1")
     bounds = quart.select(
         "column_name", "n", "q1", "q3",

@@ -1,208 +1,79 @@
-"""Exact quantiles by linear interpolation, computed without one-task bottlenecks.
-
-`percentile` keeps every distinct value of a group in one aggregation buffer,
-and a window ordered over a whole large group runs in one task; neither
-survives a group that holds a third of 100 TB.  Here the values of each group
-are first reduced to (value, multiplicity) pairs.  For a large group an
-approximate quantile (`percentile_approx`, whose rank error is at most
-n / ACCURACY) brackets each target rank with a narrow band of values; only the
-distinct values inside the band are ranked exactly, and everything below the
-band enters the ranking as one row carrying its count.  A group small enough
-that the band would be under a few ranks wide (fewer than SMALL_GROUP values)
-is ranked whole, which is bounded by that size.  If a band ever misses its
-rank, the job fails loudly instead of returning a wrong value.
-
-When the number of groups is checked to be at most MAX_BROADCAST_GROUPS, the
-bands (one row per group and target) are broadcast to the scan of the values:
-rows below a band are then only counted, map-side, and only band values are
-shuffled.  With more groups, values are first reduced to (group, value)
-counts and joined to the bands by a shuffle.
-
-A band that still holds more than MAX_BAND_VALUES distinct values (possible
-only at very large n) is narrowed exactly by histogram selection: its values
-are counted into BINS equal-width bins, the bins that hold the target ranks
-are kept and everything below them is added to the count below, until every
-band is small.
+"""Exact quantiles by linear interpolation, on one path for any size of group.
+
+The values of each group are first reduced to (value, multiplicity) pairs,
+combined map-side, and these are sorted over all partitions by group and value.
+Each partition then holds a stretch of the sorted values, and one count per
+stretch tells in which of them a wanted rank lies.  Only those stretches are
+ranked, each by itself, so neither a large group nor many distinct values meet in
+one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.session import shared_dir
 
-ACCURACY = 100_000
-# Up to this many groups the per-group bands are broadcast to the scan.
-MAX_BROADCAST_GROUPS = 100_000
-# A band with more distinct values than this is narrowed by histogram selection
-# over BINS equal-width bins before its values are ranked in one window.
-MAX_BAND_VALUES = 2_000_000
-BINS = 1024
-BAND = 5.0 / ACCURACY
-# Below this many values a band of +-BAND would span fewer than four ranks.
-SMALL_GROUP = int(4 / BAND)
 
-
-def _join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
-) -> DataFrame:
-    """Join `right` to `left` on null-safe equal `keys`, keeping the left key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_r{i}") if c in keys else F.col(c) for i, c in enumerate(right.columns)])
-    if broadcast:
-        renamed = F.broadcast(renamed)
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on null-safe equal `keys`, keeping the left key columns."""
+    renamed = right.withColumnsRenamed({c: f"_r{i}" for i, c in enumerate(keys)})
     cond = F.lit(True)
-    for i, c in enumerate(right.columns):
-        if c in keys:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"_r{i}"))
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r{i}" for i, c in enumerate(right.columns) if c in keys])
-
-
-def _narrow_bands(in_band: DataFrame, below: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Shrink bands with more than MAX_BAND_VALUES distinct values by histogram selection.
-
-    Each band serves one target rank `_k`.  `in_band` holds (keys, _v, _c) for the
-    values inside it and `below` (keys, _c) the count under it.  A round counts
-    the band's values into at most BINS equal-width bins (a bounded window finds
-    the bin holding the rank) and keeps that bin alone, so the band's range
-    shrinks by a factor of BINS each round until it is small or one value.
-    """
-    while True:
-        sizes = in_band.groupBy(*keys).agg(F.count(F.lit(1)).alias("_values"))
-        if sizes.where(F.col("_values") > MAX_BAND_VALUES).limit(1).count() == 0:
-            return in_band, below
-        in_band = in_band.checkpoint(eager=True)
-        bounds = in_band.groupBy(*keys).agg(F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-        framed = _join_groups(_join_groups(in_band, bounds, keys), below.withColumnRenamed("_c", "_below"), keys, "left")
-        width = F.col("_bmax") - F.col("_bmin")
-        bin_of = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_bmin")) / width * BINS), F.lit(BINS - 1)))
-        bins = (
-            framed.withColumn("_bin", F.coalesce(bin_of, F.lit(0)))
-            .groupBy(*keys, "_bin")
-            .agg(
-                F.sum("_c").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-                F.first("_below").alias("_below"),
-            )
-        )
-        w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-        bins = bins.withColumn("_end", F.coalesce("_below", F.lit(0)) + F.sum("_n").over(w)).withColumn(
-            "_start", F.col("_end") - F.col("_n")
-        )
-        chosen = bins.where(_holds_rank("_k")).select(*keys, "_lo", "_hi", "_start")
-        narrowed = _join_groups(in_band, chosen, keys)
-        in_band = narrowed.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(*in_band.columns)
-        below = chosen.select(*keys, F.col("_start").alias("_c"))
-
+    for i, c in enumerate(keys):
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r{i}"))
+    return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
 
-def _holds_rank(k: str) -> Column:
-    return (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
 
-
-def _clamp(p: float) -> float:
-    return min(1.0, max(0.0, p))
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    by: Sequence[str] = (),
-    extra_aggs: Sequence[Column] = (),
-) -> DataFrame:
-    """Per group of `by`: n, the `extra_aggs` (over the column `_v`), and one
-    column per entry of `probs`.
+def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group of `by`: n, mean, stddev (of a sample; null for one value), min, max and
+    one column per entry of `probs`.
 
     The quantile at p is taken at position p(n-1) of the sorted non-null, non-NaN
-    values, interpolating linearly between neighbours (pandas' default).
-    Groups are null-safe: a null key is a group of its own.
+    values, interpolating linearly between neighbours (pandas' default).  Groups are
+    null-safe: a null key is a group of its own.  A group without values has no row.
     """
-    names = list(probs)
-    # Without grouping columns every row belongs to one constant group, so that
-    # every join below stays an equi-join.
-    whole = not by
-    by = list(by) or ["_all"]
-    source = df.withColumn("_all", F.lit(0)) if whole else df
-    vals = source.select(*by, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    points = sorted({_clamp(p + d) for p in probs.values() for d in (-BAND, BAND)})
-    index = {p: i + 1 for i, p in enumerate(points)}
     shared_dir(df.sparkSession)
-    # One row per group: small, and checkpointed so that its size can be checked
-    # before deciding to broadcast without computing it twice.
-    summary = vals.groupBy(*by).agg(
-        F.count("*").alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", points, ACCURACY).alias("_approx"),
-        *extra_aggs,
-    ).checkpoint(eager=True)
-    few_groups = summary.count() <= MAX_BROADCAST_GROUPS
-    small = F.col("_n") < SMALL_GROUP
-    # One band per probability; both order statistics around p(n-1) start in it.
-    bands_per_p = []
-    ranks = []
-    for j, name in enumerate(names):
-        p = probs[name]
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo = F.when(small, F.col("_min")).otherwise(F.element_at("_approx", index[_clamp(p - BAND)]))
-        hi = F.when(small, F.col("_max")).otherwise(F.element_at("_approx", index[_clamp(p + BAND)]))
-        bands_per_p.append(F.struct(F.lit(j).alias("_j"), lo.alias("_lo"), hi.alias("_hi")))
-        for t, k in ((0, F.floor(pos)), (1, F.ceil(pos))):
-            ranks.append(
-                F.struct(F.lit(j).alias("_j"), F.lit(t).alias("_t"), k.alias("_k"), (pos - F.floor(pos)).alias("_frac"))
-            )
-    bands = summary.select(*by, F.explode(F.array(*bands_per_p)).alias("_x")).select(*by, "_x.*")
-    targets = summary.select(*by, F.explode(F.array(*ranks)).alias("_x")).select(*by, "_x.*")
-    keys = [*by, "_j", "_t", "_k", "_frac"]
-
-    if few_groups:
-        placed = _join_groups(vals.withColumn("_c", F.lit(1).cast("bigint")), bands, by, broadcast=True)
-    else:
-        counts = vals.groupBy(*by, "_v").agg(F.count("*").alias("_c"))
-        placed = _join_groups(counts, bands, by)
-    # Band values and the counts under each band are small; materialising them
-    # once keeps the scan of all values to a single pass.
-    band_values = (
-        placed.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*by, "_j", "_v")
-        .agg(F.sum("_c").alias("_c"))
-        .checkpoint(eager=True)
-    )
-    band_below = (
-        placed.where(F.col("_v") < F.col("_lo")).groupBy(*by, "_j").agg(F.sum("_c").alias("_c")).checkpoint(eager=True)
-    )
-    in_band = _join_groups(band_values, targets, [*by, "_j"]).select(*keys, "_v", "_c")
-    below = _join_groups(targets, band_below, [*by, "_j"], "left").select(
-        *keys, F.coalesce("_c", F.lit(0)).alias("_c")
-    )
-    in_band, below = _narrow_bands(in_band, below, keys)
-
-    # Everything under a band enters its ranking as one row with a null value.
-    below_rows = below.select(*keys, F.lit(None).cast("double").alias("_v"), "_c")
-    w = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = in_band.select(*keys, "_v", "_c").unionByName(below_rows).withColumn(
-        "_end", F.sum("_c").over(w)
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
-    at_rank = ranked.where(F.col("_v").isNotNull() & _holds_rank("_k")).groupBy(*by, "_j", "_frac").agg(
-        F.max(F.when(F.col("_t") == 0, F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_t") == 1, F.col("_v"))).alias("_vhi"),
+    keys = list(by) or ["_all"]
+    source = df if by else df.withColumn("_all", F.lit(0))
+    values = source.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v").checkpoint()
+    counts = counts.withColumn("_part", F.spark_partition_id())
+
+    # One row per group and partition it reaches: small, whatever the data.
+    parts = counts.groupBy(*keys, "_part").agg(
+        F.sum("_c").alias("_rows"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
     )
-    missed = F.raise_error(F.lit("exact quantile band missed its rank; raise ACCURACY"))
-    quantile = (
-        F.when(F.col("_vlo").isNull() | F.col("_vhi").isNull(), missed)
-        .otherwise(F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-        .cast("double")
+    end = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part"))
+    parts = parts.withColumn("_end", end).withColumn("_begin", F.col("_end") - F.col("_rows")).checkpoint()
+    groups = parts.groupBy(*keys).agg(
+        F.sum("_rows").alias("n"), (F.sum("_sum") / F.sum("_rows")).alias("mean"),
+        F.min("_min").alias("min"), F.max("_max").alias("max"),
     )
-    wide = at_rank.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_j") == j, quantile)).alias(n) for j, n in enumerate(names)]
+    away = F.col("_v") - F.col("mean")
+    squares = _same(counts, groups.select(*keys, "mean"), keys).groupBy(*keys).agg(F.sum(F.col("_c") * away * away).alias("_sq"))
+    groups = _same(groups, squares, keys).withColumn("stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_sq") / (F.col("n") - 1))))
+
+    # Each quantile lies between two order statistics, at ranks below and above p(n-1).
+    wanted = []
+    for j, p in enumerate(probs.values()):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        for rank, weight in ((F.floor(position), 1 - (position - F.floor(position))), (F.ceil(position), position - F.floor(position))):
+            wanted.append(F.struct(F.lit(j).alias("_j"), rank.alias("_k"), weight.alias("_w")))
+    ranks = groups.select(*keys, F.explode(F.array(*wanted)).alias("_x")).select(*keys, "_x.*")
+    located = _same(ranks, parts.select(*keys, "_part", "_begin", "_end"), keys).where("_begin <= _k and _k < _end")
+    located = located.select(*keys, "_part", "_j", "_w", (F.col("_k") - F.col("_begin")).alias("_k")).checkpoint()
+    stretches = _same(counts, located.select(*keys, "_part").distinct(), [*keys, "_part"])
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_part").orderBy("_v"))
+    ranked = stretches.withColumn("_upto", upto)
+    found = _same(ranked, located, [*keys, "_part"]).where("_k < _upto and _k >= _upto - _c")
+    parts_of = F.when(F.col("_w") > 0, F.col("_v") * F.col("_w")).otherwise(0.0)
+    quantiles = found.groupBy(*keys).agg(
+        *[F.sum(F.when(F.col("_j") == j, parts_of)).alias(name) for j, name in enumerate(probs)]
     )
-    out = _join_groups(summary, wide, by, "left")
-    extra = [c for c in summary.columns if c not in by and c not in ("_n", "_min", "_max", "_approx")]
-    for n in names:
-        out = out.withColumn(n, F.when(F.col(n).isNull(), missed).otherwise(F.col(n)))
-    key_cols = [] if whole else by
-    return out.select(*key_cols, F.col("_n").alias("n"), *extra, *names)
+    out = _same(groups, quantiles, keys)
+    return out.select(*by, "n", "mean", "stddev", "min", "max", *probs)

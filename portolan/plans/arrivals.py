@@ -60,31 +60,52 @@ def arrivals_rollup(arrivals: DataFrame, countries: DataFrame) -> DataFrame:
     """Totals by (country, visatype, month) with subtotals by (country, visatype),
     by country, and a grand total; `level` counts the rolled-up columns.
 
-    Rows are reduced to distinct (country, visatype, month, cic_id) first, so the
-    four-fold expansion of the rollup works on deduplicated records only.
+    Records meet once, with the few combinations they were seen under; each level is
+    deduplicated there and only counts are shuffled after that.
     """
     base = (
         lookups.with_country(arrivals.select("cic_id", "i94cit", "visatype", "i94mon"), "i94cit", countries)
         .select("country", "visatype", F.col("i94mon").cast("int").alias("month"), "cic_id")
-        .distinct()
-    )
-    out = base.rollup("country", "visatype", "month").agg(
-        n_records().alias("arrivals"), F.grouping_id().alias("_gid")
-    )
-    return out.select(
-        F.bit_count("_gid").cast("int").alias("level"), "country", "visatype", "month", "arrivals"
     )
+    kinds = base.groupBy("cic_id").agg(F.collect_set(F.struct("country", "visatype", "month")).alias("_k"))
+    country, visatype, month = (lambda k: k["country"]), (lambda k: k["visatype"]), (lambda k: k["month"])
+    levels = {
+        0: {"country": country, "visatype": visatype, "month": month},
+        1: {"country": country, "visatype": visatype}, 2: {"country": country}, 3: {},
+    }
+    counted = _count_levels(kinds, levels, base)
+    return counted.select(F.col("_level").alias("level"), "country", "visatype", "month", "arrivals")
+
+
+def _count_levels(kinds: DataFrame, levels: dict, typed: DataFrame) -> DataFrame:
+    """Distinct records per level of a rollup or cube, and per value of the level's columns.
+
+    `kinds` has one row per record with `_k`, the combinations it was seen under; a level
+    maps its columns to their part of a combination, the others become null.
+    """
+    columns = [c for c in typed.columns if c != "cic_id"]
+
+    def combinations(level: int, parts: dict):
+        def entry(k):
+            values = [parts[c](k) if c in parts else F.lit(None).cast(typed.schema[c].dataType) for c in columns]
+            return F.struct(F.lit(level).alias("_level"), *[v.alias(c) for v, c in zip(values, columns)])
+
+        return F.array_distinct(F.transform("_k", entry))
+
+    every = F.concat(*[combinations(level, parts) for level, parts in levels.items()])
+    # A record without an id counts in no group, but the group is still listed.
+    rows = kinds.select(F.col("cic_id").isNotNull().cast("int").alias("_one"), F.explode(every).alias("_x"))
+    counted = rows.groupBy("_x").agg(F.sum("_one").cast("bigint").alias("arrivals"))
+    return counted.select("_x.*", "arrivals")
 
 
 def mode_visa_cube(arrivals: DataFrame) -> DataFrame:
     """Distinct records for every subset of {mode, visa}; grouping_id = 2*mode + visa rolled up."""
-    base = arrivals.select(
-        F.col("i94mode").alias("mode"), F.col("i94visa").alias("visa"), "cic_id"
-    ).distinct()
-    out = base.cube("mode", "visa").agg(
-        n_records().alias("arrivals"), F.grouping_id().cast("int").alias("grouping_id")
-    )
-    return out.select("grouping_id", "mode", "visa", "arrivals")
+    rows = arrivals.select(F.col("i94mode").alias("mode"), F.col("i94visa").alias("visa"), "cic_id")
+    kinds = rows.groupBy("cic_id").agg(F.collect_set(F.struct("mode", "visa")).alias("_k"))
+    mode, visa = (lambda k: k["mode"]), (lambda k: k["visa"])
+    counted = _count_levels(kinds, {0: {"mode": mode, "visa": visa}, 1: {"mode": mode}, 2: {"visa": visa}, 3: {}}, rows)
+    return counted.select(F.col("_level").alias("grouping_id"), "mode", "visa", "arrivals")
 
 
 def age_band(age: Column) -> Column:
@@ -257,7 +278,7 @@ def daily_port_volume_anomalies(arrivals: DataFrame, threshold: int = 3) -> Data
         {
             "_n": F.count("*").over(w).cast(exact),
             "_s": F.sum("arrivals").over(w).cast(exact),
-            "_q": F.sum(F.col("arrivals") * F.col("arrivals")).over(w).cast(exact),
+            "_q": F.sum(x * x).over(w).cast(exact),
         }
     )
     spread = F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")
@@ -347,17 +368,11 @@ def record_stays(arrivals: DataFrame, by: str = "visatype") -> DataFrame:
 
 
 def _stay_summary(stays: DataFrame, by: str) -> DataFrame:
-    return exact_quantiles(
-        stays,
-        "stay_days",
-        {"median_days": 0.5},
-        by=[by],
-        extra_aggs=[
-            F.avg("_v").alias("mean_days"),
-            F.min("_v").alias("min_days"),
-            F.max("_v").alias("max_days"),
-        ],
-    ).select(by, F.col("n").alias("n_stays"), "mean_days", "median_days", "min_days", "max_days")
+    stats = exact_quantiles(stays, "stay_days", {"median_days": 0.5}, by=[by])
+    return stats.select(
+        by, F.col("n").alias("n_stays"), F.col("mean").alias("mean_days"), "median_days",
+        F.col("min").alias("min_days"), F.col("max").alias("max_days"),
+    )
 
 
 def stay_length_by_visa(arrivals: DataFrame) -> DataFrame:
@@ -376,7 +391,7 @@ def stay_length_by_country(arrivals: DataFrame, countries: DataFrame) -> DataFra
     return _stay_summary(per_country, "country")
 
 
-def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_stay_quantiles(arrivals: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 50th, 90th and 99th stay percentiles per visa type.
 
     Each value is an observed stay whose rank is within n / accuracy of the

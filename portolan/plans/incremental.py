@@ -1,17 +1,17 @@
 """Monthly refresh of the fact table: each monthly file is merged in by record id.
 
-Arrivals are staged once, partitioned by file month, so each month's load
-reads only its own partition.  Months are merged in order into a keyed fact
-table; a month already merged is recorded in a small manifest and skipped on
-a rerun, and merging it again would change nothing anyway, because the row
-with the greatest (month, date logged) always wins.
+Arrivals are staged once, partitioned by file year and month, so each load reads only
+its own partition.  Files are merged in order into a keyed fact table laid out by
+month: a load writes its own month and those months that held a record it replaces.
+A file already merged is recorded and skipped on a rerun, and merging it again would
+change nothing anyway, because the row with the greatest (year, month, date logged)
+always wins.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from portolan.operators.checks import read_if_present
 from portolan.operators.merge import merge_latest, read_merged
@@ -20,7 +20,8 @@ from portolan.session import join_path, new_run_dir
 from portolan.sources.files import sink_parquet_overwrite
 from portolan.sources.raw import read_arrivals
 
-ORDER = ["month", "date_logged"]
+ORDER = ["year", "month", "date_logged"]
+FILE = "year double, month double"
 
 
 def monthly_fact_rows(month_rows: DataFrame) -> DataFrame:
@@ -28,52 +29,43 @@ def monthly_fact_rows(month_rows: DataFrame) -> DataFrame:
     return warehouse_arrivals(month_rows).select(*FACT_COLUMNS, "date_logged")
 
 
-def loaded_months(spark: SparkSession, state: str) -> set[float]:
-    manifest = read_if_present(spark, join_path(state, "loaded_months"))
-    if manifest is None:
-        return set()
-    return {r.month for r in manifest.select("month").distinct().collect()}
+def loaded_files(spark: SparkSession, state: str) -> set[tuple]:
+    """(year, month) of the files merged so far."""
+    done = read_if_present(spark, join_path(state, "loaded_files"))
+    return set() if done is None else {(r.year, r.month) for r in done.distinct().collect()}
 
 
-def mark_loaded(spark: SparkSession, state: str, month: float) -> None:
-    schema = T.StructType([T.StructField("month", T.DoubleType())])
-    spark.createDataFrame([(float(month),)], schema).write.mode("append").parquet(join_path(state, "loaded_months"))
-
-
-def load_month(spark: SparkSession, fact_table: str, month_rows: DataFrame, buckets: int | None = None) -> None:
+def load_month(spark: SparkSession, fact_table: str, month_rows: DataFrame) -> None:
     """Merge one monthly file into the keyed fact table by cic_id."""
-    merge_latest(spark, fact_table, monthly_fact_rows(month_rows), "cic_id", ORDER, buckets)
+    month = F.col("year") * 100 + F.col("month")
+    merge_latest(spark, fact_table, monthly_fact_rows(month_rows), "cic_id", ORDER, part=month)
 
 
-def incremental_month_load(
-    spark: SparkSession, staged: str, months: list[float], state: str, buckets: int | None = None
-) -> DataFrame:
-    """Merge the staged monthly files `months`, in order, into the fact table under `state`.
+def incremental_month_load(spark: SparkSession, staged: str, state: str) -> DataFrame:
+    """Merge the staged monthly files that are not yet loaded, in order, into the fact table
+    under `state`.
 
-    `staged` is a Parquet dataset partitioned by `i94mon`.  Returns the final
-    fact table: one row per cic_id from its row with the greatest
-    (month, date logged).
+    `staged` is a Parquet dataset partitioned by `i94yr` and `i94mon`; rows without a year
+    or month are files of their own and come first.  Returns the fact table: one row per
+    cic_id from its row with the greatest (year, month, date logged).
     """
-    fact_table = join_path(state, "fact_immigration.parquet")
-    done = loaded_months(spark, state)
-    for month in sorted(months):
-        if month in done:
-            continue
-        rows = spark.read.parquet(staged).where(F.col("i94mon") == F.lit(month))
-        load_month(spark, fact_table, rows, buckets)
-        mark_loaded(spark, state, month)
+    fact_table, done = join_path(state, "fact_immigration.parquet"), loaded_files(spark, state)
+    rows = spark.read.parquet(staged)
+    files = {(r.i94yr, r.i94mon) for r in rows.select("i94yr", "i94mon").distinct().collect()}
+    for year, month in sorted(files - done, key=lambda f: tuple((x is not None, x or 0) for x in f)):
+        chosen = F.col("i94yr").eqNullSafe(F.lit(year)) & F.col("i94mon").eqNullSafe(F.lit(month))
+        load_month(spark, fact_table, rows.where(chosen))
+        spark.createDataFrame([(year, month)], FILE).write.mode("append").parquet(join_path(state, "loaded_files"))
     return read_merged(spark, fact_table).select(*FACT_COLUMNS)
 
 
 def stage_by_month(arrivals: DataFrame, path: str) -> None:
-    """Land raw arrivals once as Parquet partitioned by file month."""
-    sink_parquet_overwrite(arrivals, path, partition_by=["i94mon"])
+    """Land raw arrivals once as Parquet partitioned by file year and month."""
+    sink_parquet_overwrite(arrivals, path, partition_by=["i94yr", "i94mon"])
 
 
 def run_incremental_month_load(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "incremental")
     staged = join_path(run, "arrivals_by_month.parquet")
-    arrivals = read_arrivals(spark, root)
-    stage_by_month(arrivals, staged)
-    months = [r.i94mon for r in spark.read.parquet(staged).select("i94mon").distinct().collect()]
-    return incremental_month_load(spark, staged, [m for m in months if m is not None], run)
+    stage_by_month(read_arrivals(spark, root), staged)
+    return incremental_month_load(spark, staged, run)

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from portolan.plans import lookups, tables
 from portolan.session import join_path, new_run_dir
 from portolan.sources.files import sink_parquet_overwrite
-from portolan.sources.raw import read_airports, read_arrivals, read_demographics, read_label_lines
+from portolan.sources.raw import (
+    read_airports,
+    read_airports_csv,
+    read_arrivals,
+    read_demographics,
+    read_demographics_csv,
+    read_label_file,
+    read_label_lines,
+)
 
 
 def table_path(out: str, name: str) -> str:
@@ -86,6 +94,8 @@ def demographics_tables(demographics: DataFrame) -> dict[str, DataFrame]:
 
 
 def airport_tables(airports: DataFrame) -> dict[str, DataFrame]:
+    """Both airport tables; fails here, before any write, if an ident is null or repeated."""
+    tables.check_unique_airports(airports)
     return {
         "airports_dim": tables.airports_dim(airports),
         "airports_stats": tables.airports_stats(airports),
@@ -140,9 +150,7 @@ def build_warehouse_from(
     mode: str = "overwrite",
     partition_by: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """The nine tables from sources already read, in whatever format they came:
-    for example `sources.sas.scan_sas` for monthly SAS files, `read_label_file`
-    for the label text, and `read_demographics_csv` / `read_airports_csv`."""
+    """The nine tables from sources already read, in whatever format they came."""
     built = {
         **immigration_tables(arrivals, label_lines),
         **demographics_tables(demographics),
@@ -151,6 +159,17 @@ def build_warehouse_from(
     return write_tables(spark, out, built, mode, partition_by)
 
 
+def build_warehouse_from_files(
+    spark: SparkSession, arrivals: DataFrame, labels: str, demographics: str, airports: str, out: str
+) -> DataFrame:
+    """The nine tables from arrivals and the text files of the other three sources: the label
+    description, semicolon-separated demographics and comma-separated airport codes."""
+    return build_warehouse_from(
+        spark, arrivals, read_label_file(spark, labels), read_demographics_csv(spark, demographics),
+        read_airports_csv(spark, airports), out,
+    )
+
+
 def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
 
@@ -187,6 +206,11 @@ def run_dim_immigrants(spark: SparkSession, root: str) -> DataFrame:
     return _written_table(spark, "dim_immigrants", tables.dim_immigrants(read_arrivals(spark, root)))
 
 
+def run_dim_immigrants_repeatable_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The traveller dimension with ids that every rerun over the same rows gives again."""
+    return _written_table(spark, "dim_immigrants", tables.dim_immigrants(read_arrivals(spark, root), repeatable=True))
+
+
 def run_dim_flight_details(spark: SparkSession, root: str) -> DataFrame:
     return _written_table(spark, "dim_flight_details", tables.dim_flight_details(read_arrivals(spark, root)))
 
@@ -208,8 +232,8 @@ def run_city_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_airports_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _written_table(spark, "airports_dim", tables.airports_dim(read_airports(spark, root)))
+    return _written_table(spark, "airports_dim", airport_tables(read_airports(spark, root))["airports_dim"])
 
 
 def run_airports_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _written_table(spark, "airports_stats", tables.airports_stats(read_airports(spark, root)))
+    return _written_table(spark, "airports_stats", airport_tables(read_airports(spark, root))["airports_stats"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.dates import parse_mmddyyyy, sas_days_to_date
 from portolan.plans.arrivals import END_OF_DATA, age_band
+from portolan.session import shared_dir
 from portolan.sources.raw import read_arrivals
 
 TRAIN_BEFORE = date(2016, 7, 1)
@@ -86,7 +87,8 @@ def _prepared(df: DataFrame) -> DataFrame:
 def overstay_risk_model(arrivals: DataFrame, reg: float = 0.01) -> DataFrame:
     """Fit a logistic model on records arriving before July 2016 and score those
     arriving July to September 2016: (cic_id, risk in [0, 1])."""
-    records = _prepared(overstay_records(arrivals))
+    # Every fitting step reads the records again, so they are written out once.
+    records = _prepared(overstay_records(arrivals)).checkpoint()
     train = records.where(F.col("arrival_date") < F.lit(TRAIN_BEFORE))
     score = records.where(F.col("arrival_date").between(F.lit(SCORE_FROM), F.lit(SCORE_TO)))
     model = risk_pipeline(reg).fit(train)
@@ -106,7 +108,8 @@ def arrival_volume_forecast(arrivals: DataFrame) -> DataFrame:
         (F.col("i94yr").cast("int") * 12 + F.col("i94mon").cast("int") - 1).alias("m"),
     ).agg(F.count_distinct("cic_id").alias("arrivals"))
     # The latest file month is one number; it comes back to the driver as a literal.
-    last = monthly.agg(F.max("m")).first()[0]
+    file_month = F.col("i94yr").cast("int") * 12 + F.col("i94mon").cast("int") - 1
+    last = arrivals.where(F.col("i94port").isNotNull()).agg(F.max(file_month)).first()[0]
     if last is None:
         return monthly.select(
             "port", F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
@@ -130,6 +133,7 @@ def arrival_volume_forecast(arrivals: DataFrame) -> DataFrame:
 
 
 def run_overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return overstay_risk_model(read_arrivals(spark, root))
 
 

@@ -10,12 +10,11 @@ measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.labels import strip_whitespace
 from portolan.functions.numbers import parse_decimal, parse_integer
-from portolan.operators.heavy_hitters import heavy_hitters
 from portolan.plans import lookups
 from portolan.sources.raw import read_airports, read_arrivals, read_demographics, read_label_lines
 
@@ -183,14 +182,16 @@ def airports_with_iata(airports: DataFrame) -> DataFrame:
     return airports.where(F.col("iata_code").isNotNull())
 
 
-def approx_top_ports(arrivals: DataFrame, min_share: float = 0.015, k: int = 1000) -> DataFrame:
-    """Ports holding about `min_share` or more of all arrival rows, with estimated row counts.
+def approx_top_ports(arrivals: DataFrame, min_share: float = 0.015) -> DataFrame:
+    """Ports holding at least `min_share` of all arrival rows, with their row counts.
 
-    With k = 1000 counters the estimates are within 0.1% of all rows, so every
-    port with 2% of the rows is reported and none with under 1%.
+    Rows are counted per port, combined map-side; the total comes from these counts.
     """
-    hh = heavy_hitters(arrivals, "i94port", min_share, k)
-    return hh.select(F.col("item").alias("port"), "est_rows")
+    counts = arrivals.groupBy(F.col("i94port").alias("port")).agg(F.count(F.lit(1)).alias("est_rows"))
+    # One row per port code is left, so this window stays small.
+    total = F.sum("est_rows").over(Window.partitionBy())
+    large = counts.withColumn("_total", total).where(F.col("est_rows") >= min_share * F.col("_total"))
+    return large.where(F.col("port").isNotNull()).select("port", "est_rows")
 
 
 # ------------------------------------------------------------------ jobs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,43 +40,36 @@ def check_schema_exact(spark: SparkSession, out: str) -> DataFrame:
     return checks.check_schema_exact(spark, warehouse_tables(spark, out), schemas.WAREHOUSE_TABLES)
 
 
-def _strip_scheme(path: str) -> str:
-    return path.split("://", 1)[-1].split(":", 1)[-1] if ":" in path.split("/", 1)[0] else path
-
-
 def audit_lake_tables(spark: SparkSession, out: str) -> DataFrame:
     """Every table folder directly under `out` with its row count and 'ok' or 'empty'.
 
     Folders are found by listing Parquet files with the binaryFile source, which
     reads no file contents when only the path is selected.  Rows are counted in
     one pass over all files at once, reading no columns, and grouped by folder.
+    Both sides take the file path from the scan's metadata, which writes special
+    characters in one way.
     """
-    base = _strip_scheme(out).rstrip("/") + "/"
-
-    def folder(path_col: str) -> F.Column:
-        rel = F.substring_index(F.col(path_col), base, -1)
-        return F.regexp_replace(F.substring_index(rel, "/", 1), r"\.parquet$", "")
-
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(out)
-        .select(folder("path").alias("table_name"))
+        .select(F.col("_metadata.file_path").alias("_path"))
         .distinct()
     )
     rows = (
         spark.read.option("recursiveFileLookup", "true")
         .parquet(out)
-        .select(folder("_metadata.file_path").alias("_table"))
-        .groupBy("_table")
+        .groupBy(F.col("_metadata.file_path").alias("_path"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = files.join(rows, F.col("table_name") == F.col("_table"), "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "table_name", n.alias("n_rows"), F.when(n > 0, "ok").otherwise("empty").alias("status")
-    )
+    # A table's folder is the path's first part below `out`, which has as many parts in any spelling.
+    below = len([x for x in re.sub(r"^\w+:(//[^/]*)?", "", out).split("/") if x])
+    path = F.regexp_replace("_path", r"^\w+:(//[^/]*)?/*", "")
+    name = F.url_decode(F.replace(F.split(path, "/+")[below], F.lit("+"), F.lit("%2B")))
+    counted = files.join(rows, "_path", "left").groupBy(F.regexp_replace(name, r"\.parquet$", "").alias("table_name"))
+    out_rows = counted.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"))
+    return out_rows.select("table_name", "n_rows", F.when(F.col("n_rows") > 0, "ok").otherwise("empty").alias("status"))
 
 
 def check_foreign_keys(arrivals: DataFrame, label_lines: DataFrame) -> DataFrame:

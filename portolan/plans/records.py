@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portolan import schemas
 from portolan.functions.dates import format_iso_date as iso_date_text
@@ -13,7 +14,7 @@ from portolan.operators.checks import check_unique_key as unique_key_report
 from portolan.operators.columns import rename_by_position as rename_positionally
 from portolan.operators.filters import dropna_any, filter_not_in
 from portolan.plans import lookups
-from portolan.session import join_path, new_run_dir
+from portolan.session import join_path, new_run_dir, shared_dir
 from portolan.sources.files import sink_parquet_create, sink_parquet_overwrite, stage_to_parquet
 from portolan.sources.raw import read_arrivals, read_label_lines
 
@@ -70,7 +71,8 @@ def repeat_record_conflicts(arrivals: DataFrame) -> DataFrame:
     cols = arrivals.columns
     rest = [c for c in cols if c != "cic_id"]
     repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
-    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi")
+    # Few rows repeat an id; they are written out once for the passes below.
+    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi").checkpoint()
     whole = F.struct(*[F.col(c) for c in rest])
     per_id = candidates.groupBy("cic_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
@@ -119,7 +121,8 @@ def monthly_quality_scorecard(arrivals: DataFrame, cities: DataFrame) -> DataFra
         F.count_if(F.col("depdate") < F.col("arrdate")).alias("n_dep_before_arr"),
     )
     repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
-    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi")
+    # Few rows repeat an id; they are written out once for the passes below.
+    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi").checkpoint()
     whole_rows = candidates.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_c"))
     repeats = whole_rows.groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("_repeats"))
     out = counters.join(repeats, ["year", "month"], "left")
@@ -170,6 +173,13 @@ def split_invalid_codes(flagged: DataFrame, out: str) -> tuple[str, str]:
 # ------------------------------------------------------------------ jobs
 
 
+def read_quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined rows below `out`; none if every row was accepted."""
+    fields = [*schemas.ARRIVALS.fields, T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+    rows = spark.read.schema(T.StructType(fields)).parquet(out).where(F.col("outcome") == "quarantined")
+    return rows.select(*schemas.ARRIVAL_COLUMNS, "reason")
+
+
 def run_check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     return check_unique_key(read_arrivals(spark, root))
 
@@ -191,6 +201,7 @@ def run_rename_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_repeat_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
     return repeat_record_conflicts(read_arrivals(spark, root))
 
 
@@ -202,8 +213,9 @@ def run_invalid_code_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Split raw arrivals into clean and quarantine tables and return the quarantine."""
     labels = read_label_lines(spark, root)
     flagged = flag_invalid_codes(read_arrivals(spark, root), lookups.cities(labels), lookups.countries(labels))
-    _, quarantined = split_invalid_codes(flagged, new_run_dir(spark, "quarantine"))
-    return spark.read.parquet(quarantined).select(*schemas.ARRIVAL_COLUMNS, "reason")
+    out = new_run_dir(spark, "quarantine")
+    split_invalid_codes(flagged, out)
+    return read_quarantined(spark, out)
 
 
 def run_stage_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -100,36 +100,22 @@ def us_open_airports(airports: DataFrame) -> DataFrame:
     return filter_include_exclude(airports, {"iso_country": "US"}, {"type": "closed"})
 
 
-def unique_rows_by_key(df: DataFrame, key: str, table: str) -> DataFrame:
-    """Distinct rows of `df`, failing the job if a key is null or two rows share it.
-
-    One grouped aggregate both deduplicates and checks, so the check costs no
-    extra shuffle and runs inside the job that writes the table.
-    """
-    rest = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in rest])
-    grouped = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    bad_null = F.raise_error(F.lit(f"{table}: null {key} among kept rows"))
-    bad_dupe = F.raise_error(F.concat(F.lit(f"{table}: repeated {key} "), F.col(key)))
-    checked = grouped.select(
-        F.when(F.col(key).isNull(), bad_null)
-        .when(~F.col("_lo").eqNullSafe(F.col("_hi")), bad_dupe)
-        .otherwise(F.col(key))
-        .alias(key),
-        "_lo",
-    )
-    return checked.select(*[F.col(key) if c == key else F.col(f"_lo.{c}").alias(c) for c in df.columns])
-
-
-def airports_dim(airports: DataFrame, check_key: bool = True) -> DataFrame:
+def check_unique_airports(airports: DataFrame) -> None:
+    """Raise if an ident among the US airports that are not closed is null, or stands on rows
+    that differ in any column.  Run it before anything is written."""
+    kept = us_open_airports(airports)
+    row = F.struct(*[F.col(c) for c in kept.columns])
+    keys = kept.groupBy("ident").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    bad = keys.where(F.col("ident").isNull() | ~F.col("_lo").eqNullSafe(F.col("_hi"))).select("ident").limit(5).collect()
+    if bad:
+        raise ValueError(f"airport codes: null or repeated ident among kept rows: {[r.ident for r in bad]}")
+
+
+def airports_dim(airports: DataFrame) -> DataFrame:
     """Names and codes of US airports that are not closed, one row per ident."""
-    cols = [n for n, _ in schemas.WAREHOUSE_TABLES["airports_dim"]]
-    kept = us_open_airports(airports).select(*cols)
-    return unique_rows_by_key(kept, "ident", "airports_dim") if check_key else kept.distinct()
+    return us_open_airports(airports).select(*[n for n, _ in schemas.WAREHOUSE_TABLES["airports_dim"]]).distinct()
 
 
-def airports_stats(airports: DataFrame, check_key: bool = True) -> DataFrame:
+def airports_stats(airports: DataFrame) -> DataFrame:
     """Elevation and coordinates of the same airports, one row per ident."""
-    cols = [n for n, _ in schemas.WAREHOUSE_TABLES["airports_stats"]]
-    kept = us_open_airports(airports).select(*cols)
-    return unique_rows_by_key(kept, "ident", "airports_stats") if check_key else kept.distinct()
+    return us_open_airports(airports).select(*[n for n, _ in schemas.WAREHOUSE_TABLES["airports_stats"]]).distinct()

@@ -57,6 +57,7 @@ AIRPORTS = struct([(c, S) for c in AIRPORT_COLUMNS])
 # Line ranges [first, last) of the country and port sections of the label file.
 COUNTRY_LINES = (10, 298)
 PORT_LINES = (303, 962)
+STATE_LINES = (974, 1029)
 
 # Output schema of each warehouse table, in column order.
 WAREHOUSE_TABLES: dict[str, list[tuple[str, str]]] = {

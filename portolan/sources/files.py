@@ -20,12 +20,11 @@ def scan_csv(
     path: str,
     sep: str = ",",
     schema: T.StructType | None = None,
-    infer: bool = False,
     **options: str,
 ) -> DataFrame:
     """Read delimited text with a header line.
 
-    Every value stays a string unless `infer` or a `schema` is given; an empty
+    Every value stays a string unless a `schema` is given; an empty
     field reads as null; a quoted `""` inside a value reads as one quote.  Text
     such as `NA` stays text.
     """
@@ -38,8 +37,6 @@ def scan_csv(
     )
     if schema is not None:
         reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.csv(path)
@@ -57,7 +54,22 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", **options:
     double when every one is a decimal number, else string.  Inference costs one
     extra pass over the input, so production jobs should declare a schema.
     """
-    return scan_csv(spark, path, sep=sep, infer=True, **options)
+    text = scan_csv(spark, path, sep=sep, **options)
+    checks = []
+    for i, c in enumerate(text.columns):
+        value = F.col(f"`{c}`")
+        integer = value.rlike(r"^[+-]?\d+$") & value.try_cast("int").isNotNull()
+        number = value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+        checks += [F.count(value).alias(f"n{i}"), F.count_if(integer).alias(f"i{i}"), F.count_if(number).alias(f"d{i}")]
+    if not checks:
+        return text
+    found = text.agg(*checks).first()
+    columns = []
+    for i, c in enumerate(text.columns):
+        n = found[f"n{i}"]
+        kind = "int" if n and found[f"i{i}"] == n else "double" if n and found[f"d{i}"] == n else "string"
+        columns.append(F.col(f"`{c}`").cast(kind).alias(c))
+    return text.select(*columns)
 
 
 def write_delimited_text(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:

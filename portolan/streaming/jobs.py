@@ -6,8 +6,8 @@ Sinks are idempotent per micro-batch, so a restart from the checkpoint
 neither loses nor repeats rows.  Counting distinct records per group is done
 by deduplicating (group, cic_id) in the state store and counting the kept
 rows; no watermark is set, because late records are counted like any other.
-State therefore grows with the number of distinct keys, which the RocksDB
-state store provider handles on disk.
+State therefore grows with the number of distinct keys, so every stream is
+started with the RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from portolan.operators.merge import merge_latest, read_merged
 from portolan.plans.tables import FACT_COLUMNS, warehouse_arrivals
 
 # Copies of a record are ordered by file month, then by the date they were logged.
-DELIVERY_ORDER = ["i94mon", "dtadfile"]
+DELIVERY_ORDER = ["i94yr", "i94mon", "dtadfile"]
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,11 +45,16 @@ def _replace_with(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(writer, every: str | None, until_done: bool, path: str | None = None) -> StreamingQuery:
+def _start(spark: SparkSession, writer, every: str | None, until_done: bool, path: str | None = None) -> StreamingQuery:
     """Start a stream: by default it processes the files that have landed and stops
     (`availableNow`); with `every` (e.g. "5 minutes") it keeps running on that interval."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # a stream keeps the settings it is started with
+    try:
+        query = writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if until_done and not every:
         query.awaitTermination()
     return query
@@ -68,7 +76,7 @@ def daily_port_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_with(out))
     )
-    return _start(writer, every, until_done)
+    return _start(spark, writer, every, until_done)
 
 
 def quality_monitor(
@@ -92,7 +100,7 @@ def quality_monitor(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_replace_with(out))
     )
-    return _start(writer, every, until_done)
+    return _start(spark, writer, every, until_done)
 
 
 def dedup_arrivals(
@@ -107,7 +115,7 @@ def dedup_arrivals(
         merge_latest(batch.sparkSession, table, batch, "cic_id", DELIVERY_ORDER)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    return _start(writer, every, until_done)
+    return _start(spark, writer, every, until_done)
 
 
 def ingest_fact_rows(
@@ -131,7 +139,7 @@ def ingest_fact_rows(
             merge_latest(batch.sparkSession, fact_folder, batch, FACT_COLUMNS, [])
 
         writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-        return _start(writer, every, until_done)
+        return _start(spark, writer, every, until_done)
     if dedupe_in != "state":
         raise ValueError(f"dedupe_in must be 'state' or 'table', not {dedupe_in!r}")
     writer = (
@@ -140,7 +148,7 @@ def ingest_fact_rows(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, every, until_done, fact_folder)
+    return _start(spark, writer, every, until_done, fact_folder)
 
 
 def read_fact_table(spark: SparkSession, table: str) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from portolan import schemas
+from portolan.plans import analysis, incremental, linkage, loads, models, places, publish, quality, records
 from portolan.plans import arrivals as A
-from portolan.plans import incremental, linkage, loads, models, places, quality, records
 from portolan.session import new_run_dir
-from portolan.sources.raw import read_arrivals
-from tests.conftest import duck
+from portolan.sources.files import scan_csv_inferred, write_delimited_text
+from portolan.sources.raw import read_airports, read_arrivals
+from tests.conftest import data_dir, duck
 
 
 def test_fact_immigration_rows_come_from_input(spark, root):
@@ -70,17 +74,88 @@ def test_validation_reports_and_raises(spark, small_root):
     assert not all(r.passed for r in exact)
 
 
-def test_airports_dim_fails_on_conflicting_ident(spark):
-    rows = [
-        ("AP7", "small_airport", "One", "1", "NA", "US", "US-AA", "m", "GAP7", None, "LAP7", "1, 2"),
-        ("AP7", "small_airport", "Other", "1", "NA", "US", "US-AA", "m", "GAP7", None, "LAP7", "1, 2"),
-    ]
-    df = spark.createDataFrame(rows, schemas.AIRPORTS)
-    from portolan.plans import tables
+def test_rejected_airports_leave_the_earlier_tables(spark, small_root):
+    out = new_run_dir(spark, "airports")
+    airports = read_airports(spark, small_root)
+    loads.write_tables(spark, out, loads.airport_tables(airports))
+    before = spark.read.parquet(loads.table_path(out, "airports_dim")).count()
+    # A copy of one airport that differs only in a column no table keeps.
+    one = airports.where("iso_country = 'US' and type <> 'closed'").limit(1)
+    faulty = airports.unionByName(one.withColumn("municipality", F.lit("elsewhere")))
+    with pytest.raises(ValueError, match="repeated ident"):
+        loads.write_tables(spark, out, loads.airport_tables(faulty))
+    with pytest.raises(ValueError, match="ident"):
+        loads.airport_tables(airports.unionByName(one.withColumn("ident", F.lit(None).cast("string"))))
+    assert spark.read.parquet(loads.table_path(out, "airports_dim")).count() == before > 0
+
+
+def test_audit_counts_below_a_folder_with_blanks(spark):
+    out = new_run_dir(spark, "audit") + "/a b+c"
+    spark.range(3).write.parquet(f"{out}/some table.parquet")
+    spark.range(0).write.parquet(f"{out}/none.parquet")
+    got = {r.table_name: (r.n_rows, r.status) for r in quality.audit_lake_tables(spark, out).collect()}
+    assert got == {"some table": (3, "ok"), "none": (0, "empty")}
+
+
+def test_quarantine_without_bad_rows_is_empty(spark, small_root):
+    out = new_run_dir(spark, "quarantine-none")
+    good = read_arrivals(spark, small_root).limit(5).withColumn("reason", F.lit(None).cast("string"))
+    records.split_invalid_codes(good, out)
+    assert records.read_quarantined(spark, out).count() == 0
+
+
+def test_inferred_types_are_int_double_or_string(spark):
+    path = new_run_dir(spark, "infer")
+    rows = [("1", "3000000000", "true", "2016-01-01", None), ("-2", "1.5", "false", "2016-01-02", None)]
+    write_delimited_text(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), path)
+    assert dict(scan_csv_inferred(spark, path).dtypes) == {"a": "int", "b": "double", "c": "string", "d": "string", "e": "string"}
+
 
-    with pytest.raises(Exception, match="repeated ident"):
-        tables.airports_dim(df).collect()
-    assert tables.airports_dim(df.limit(1)).count() == 1
+def test_anomalies_of_very_large_counts(spark, monkeypatch):
+    days = [(f"p{i % 2}", i, 2_000_000_000 + i % 7) for i in range(60)] + [("p0", 61, 3_000_000_000)]
+    daily = spark.createDataFrame(days, "port string, d int, arrivals bigint").select(
+        "port", F.date_from_unix_date("d").alias("arrival_date"), "arrivals")
+    monkeypatch.setattr(A, "_daily_port_counts", lambda a: daily)
+    got = A.daily_port_volume_anomalies(daily).collect()
+    assert [(r.port, r.arrivals) for r in got] == [("p0", 3_000_000_000)]
+
+
+def test_monthly_loads_tell_years_apart_and_resume(spark, small_root):
+    run = new_run_dir(spark, "two-years")
+    rows = read_arrivals(spark, small_root).where("i94mon <= 2")
+    later = rows.limit(20).withColumn("i94yr", F.col("i94yr") + 1).withColumn("i94mon", F.lit(1.0))
+    incremental.stage_by_month(rows, run + "/staged")
+    incremental.incremental_month_load(spark, run + "/staged", run)
+    incremental.stage_by_month(rows.unionByName(later), run + "/staged-later")
+    got = incremental.incremental_month_load(spark, run + "/staged-later", run)
+    assert got.count() == got.select("cic_id").distinct().count() == rows.select("cic_id").distinct().count()
+    assert got.where("year = 2017").count() == later.select("cic_id").distinct().count() > 0
+    again = incremental.incremental_month_load(spark, run + "/staged-later", run)
+    assert again.exceptAll(got).count() == 0 and again.count() == got.count()
+
+
+def test_primary_keys_pass_and_fail(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, "d")], "id int, v string")
+    got = {r.table_name: tuple(r)[2:] for r in publish.primary_key_report({"bad": (df, "id"), "good": (df, "v"), "empty": (df.limit(0), "id")}).collect()}
+    assert got == {"bad": (4, 1, 1, False), "good": (4, 0, 0, True), "empty": (0, 0, 0, True)}
+
+
+def test_visitors_present_on_made_up_stays(spark):
+    rows = [(1.0, 10.0, 12.0, "NY"), (1.0, 11.0, None, None), (2.0, 12.0, None, "NY"), (3.0, 13.0, 9.0, "CA")]
+    df = spark.createDataFrame(rows, "cic_id double, arrdate double, depdate double, i94addr string")
+    got = {(r.date.day, r.address): r.n_present for r in analysis.visitors_present_daily(df).collect()}
+    assert got == {
+        (11, "NY"): 1, (12, "NY"): 1, (13, "NY"): 2, (14, "NY"): 1, (11, None): 1, (12, None): 1, (13, None): 1,
+        (14, None): 0, (11, "CA"): 0, (12, "CA"): 0, (13, "CA"): 0, (14, "CA"): 0,
+    }
+
+
+def test_change_feed_on_made_up_deliveries(spark):
+    rows = [(1.0, 2016.0, 1.0, "x", "a"), (1.0, 2016.0, 2.0, "y", "a"), (1.0, 2016.0, 3.0, "z", None), (2.0, 2016.0, 3.0, "z", "a"),
+            (1.0, 2017.0, 1.0, "z", None), (1.0, 2017.0, 1.0, "q", None)]
+    df = spark.createDataFrame(rows, "cic_id double, i94yr double, i94mon double, dtadfile string, airline string")
+    got = sorted((r.year, r.month, r.cic_id, r.change) for r in analysis.monthly_change_feed(df).collect())
+    assert got == [(2016, 1, 1.0, "new"), (2016, 3, 1.0, "changed"), (2016, 3, 2.0, "new")]
 
 
 def test_sink_create_refuses_existing(spark, small_root):
@@ -201,6 +276,14 @@ def test_overstay_model_scores(spark, small_root):
     assert scored.count() == scored.select("cic_id").distinct().count() > 0
 
 
+def test_overstay_model_ranks_overstays_first(spark):
+    arrivals = read_arrivals(spark, os.path.join(data_dir(), "sf0.01"))
+    labels = models.overstay_records(arrivals).select("cic_id", "label")
+    scored = models.overstay_risk_model(arrivals).join(labels, "cic_id").where("label is not null")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
+    assert auc >= 0.6
+
+
 def test_forecast_covers_ports(spark, small_root):
     got = models.run_arrival_volume_forecast(spark, small_root)
     ports = read_arrivals(spark, small_root).where("i94port IS NOT NULL").select("i94port").distinct().count()

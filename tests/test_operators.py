@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from portolan.operators.checks import check_unique_key, foreign_key_orphans, reconcile_counts
 from portolan.operators.columns import rename_by_map, rename_by_position
-from portolan.operators.dedup import last_label_wins, latest_by_key
+from portolan.operators.dedup import latest_by_key
 from portolan.operators.filters import dropna_any, filter_include_exclude, filter_not_in
 from portolan.operators.graph import connected_components
-from portolan.operators.heavy_hitters import heavy_hitters
 from portolan.operators.merge import merge_latest, read_merged
 from portolan.operators.profile import describe_numeric, profile_duplicates, profile_missing
 from portolan.operators.quantiles import exact_quantiles
@@ -51,12 +50,6 @@ def test_latest_by_key_keeps_whole_rows(spark):
     assert got == {1: (2, "20160105", "c"), 2: (1, None, "e")}
 
 
-def test_last_label_wins(spark):
-    df = spark.createDataFrame([("101", "A", 3), ("101", "B", 9), ("102", "C", 4)], "code string, label string, pos int")
-    got = {r.code: (r.pos, r.label) for r in last_label_wins(df, ["code"], "label", "pos").collect()}
-    assert got == {"101": (3, "B"), "102": (4, "C")}
-
-
 def test_exact_quantiles_match_numpy(spark):
     rng = random.Random(7)
     rows = []
@@ -107,21 +100,6 @@ def test_checks_small(spark):
     assert (rec.source_rows, rec.source_keys, rec.target_rows, rec.target_keys, rec.missing_keys, rec.extra_keys) == (4, 2, 2, 2, 1, 1)
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = random.Random(3)
-    values = ["HOT"] * 3000 + ["WARM"] * 500 + ["THIN"] * 90 + [None] * 100
-    values += [f"p{rng.randint(0, 5000)}" for _ in range(6000)]
-    rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "port string").repartition(7)
-    n = len(values)
-    got = {r.item: r.est_rows for r in heavy_hitters(df, "port", 0.015, k=50).collect()}
-    exact = {v: values.count(v) for v in set(values) if v is not None}
-    assert "HOT" in got and "WARM" in got
-    for item, est in got.items():
-        assert exact[item] >= 0.01 * n
-        assert exact[item] - n / 51 <= est <= exact[item]
-
-
 def test_connected_components_brute_force(spark):
     rng = random.Random(11)
     nodes = list(range(1, 400))
@@ -162,7 +140,50 @@ def test_merge_latest_is_idempotent_and_order_free(spark):
     assert got == {1.0: "c", 2.0: "e", 3.0: "d"}
 
 
-def test_exact_quantiles_band_path_on_large_groups(spark):
+def test_merge_keeps_its_layout_and_replaces_in_one_step(spark, monkeypatch):
+    from portolan.operators import merge
+
+    table = new_run_dir(spark, "merge-layout") + "/t.parquet"
+    rows = spark.range(40).select(F.col("id").alias("k"), F.lit(1).alias("mon"))
+    merge_latest(spark, table, rows, "k", ["mon"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        merge_latest(spark, table, rows.where("k < 2").withColumn("mon", F.lit(2)), "k", ["mon"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    got = {r.k: r.mon for r in read_merged(spark, table).collect()}
+    assert got == {k: 2 if k < 2 else 1 for k in range(40)} and read_merged(spark, table).count() == 40
+
+    # A merge that stops after its data are written, but before readers are switched over.
+    monkeypatch.setattr(merge, "MANIFEST", "not a schema")
+    with pytest.raises(Exception):
+        merge_latest(spark, table, rows.withColumn("mon", F.lit(3)), "k", ["mon"])
+    monkeypatch.undo()
+    assert {r.k: r.mon for r in read_merged(spark, table).collect()} == got
+    merge_latest(spark, table, rows.withColumn("mon", F.lit(3)), "k", ["mon"])
+    assert {r.mon for r in read_merged(spark, table).collect()} == {3} and read_merged(spark, table).count() == 40
+
+
+def test_describe_keeps_columns_without_values(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    got = {r.column_name: r for r in describe_numeric(df).collect()}
+    assert (got["a"].n, got["a"].q50, got["a"].stddev) == (2, 2.0, pytest.approx(2**0.5))
+    assert (got["b"].n, got["b"].mean, got["b"].q50) == (0, None, None)
+
+
+def test_long_chains_join_in_few_rounds(spark, monkeypatch):
+    from portolan.operators import graph
+
+    rounds, step = [], graph._larger_to_smallest
+    monkeypatch.setattr(graph, "_larger_to_smallest", lambda edges: rounds.append(1) or step(edges))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    got = graph.components_of_edges(chain)
+    assert got.count() == 1001 and got.where("component <> 0").count() == 0
+    assert len(rounds) <= 15
+
+
+def test_exact_quantiles_of_large_groups(spark):
     n = 250_000
     ids = np.arange(n)
     values = ((ids * 7919) % 100_003) / 3.0
@@ -181,34 +202,10 @@ def test_exact_quantiles_band_path_on_large_groups(spark):
             assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
 
 
-def test_exact_quantiles_without_groups_and_many_groups(spark, monkeypatch):
-    import portolan.operators.quantiles as q
-
+def test_exact_quantiles_without_groups_and_many_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 4, 2, 3]], "v double")
     row = exact_quantiles(df, "v", {"q50": 0.5, "q25": 0.25}).collect()[0]
     assert (row.n, row.q50, row.q25) == (5, 3.0, 2.0)
     grouped = spark.createDataFrame([(g, float(v)) for g in range(30) for v in range(g + 1)], "g int, v double")
-    monkeypatch.setattr(q, "MAX_BROADCAST_GROUPS", 10)
     got = {r.g: r.q50 for r in exact_quantiles(grouped, "v", {"q50": 0.5}, by=["g"]).collect()}
     assert got == {g: g / 2 for g in range(30)}
-
-
-def test_exact_quantiles_narrow_wide_bands(spark, monkeypatch):
-    import portolan.operators.quantiles as q
-
-    monkeypatch.setattr(q, "MAX_BAND_VALUES", 3)
-    monkeypatch.setattr(q, "BINS", 8)
-    n = 250_000
-    ids = np.arange(n)
-    values = np.where(ids % 50 == 0, 42.0, ((ids * 7919) % 100_003) / 3.0)
-    df = spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, "big").otherwise("other").alias("g"),
-        F.when(F.col("id") % 50 == 0, F.lit(42.0)).otherwise(((F.col("id") * 7919) % 100_003) / 3.0).alias("v"),
-    )
-    groups = np.where(ids % 3 == 0, "big", "other")
-    probs = {"q01": 0.01, "q50": 0.5, "q999": 0.999}
-    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
-    for g in ("big", "other"):
-        vals = values[groups == g]
-        for name, p in probs.items():
-            assert got[g][name] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)

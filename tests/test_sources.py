@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from portolan.operators.checks import check_not_empty, check_schema_subset, read_if_present
-from portolan.operators.columns import convert_date_columns, row_count
 from portolan.operators.filters import dropna_subset
 from portolan.session import join_path, new_run_dir
 from portolan.sources.files import (
@@ -62,16 +61,9 @@ def test_sinks_replace_and_refuse(spark):
     assert [r.x for r in staged.collect()] == [4]
 
 
-def test_dropna_subset_and_row_count(spark):
+def test_dropna_subset(spark):
     df = spark.createDataFrame([("A", "x"), (None, "y"), ("", "z")], "iata string, v string")
     assert [r.v for r in dropna_subset(df, ["iata"]).collect()] == ["x", "z"]
-    assert row_count(df).collect()[0].n_rows == 3
-
-
-def test_convert_date_columns(spark):
-    df = spark.createDataFrame([(20545.0, None, "k")], "a double, b double, c string")
-    out = convert_date_columns(df, ["a", "b"])
-    assert out.dtypes == [("a", "date"), ("b", "date"), ("c", "string")]
 
 
 def test_schema_subset_and_emptiness(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.quality import bound
-from portolan.llm.rows import numbered
+from portolan.operators.keys import number_rows
 
 QUOTE = r"^\s*(?:>\s?)+"
 
@@ -94,5 +94,5 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     placed = texts.join(tree, "message_id", "left").select(
         "conversation_id", "message_id", "parent_id", F.coalesce("depth", F.lit(0)).alias("depth"), "text"
     )
-    ordered = numbered(placed, ["conversation_id"], ["depth", "message_id"], "position")
+    ordered = number_rows(placed, ["conversation_id"], ["depth", "message_id"], "position")
     return ordered.select("conversation_id", "position", "message_id", "parent_id", "depth", "text")

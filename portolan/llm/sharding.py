@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.rows import numbered
+from portolan.operators.keys import number_rows
 
 RANGE_BITS = 16
 ROW_OVERHEAD = 16
@@ -85,4 +85,4 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     begins = F.lit(first) if first else F.array().cast("array<int>")
     shard = F.size(F.filter(begins, lambda b: b <= F.col("_range")))
     placed = rows.select("doc_id", "size", "text_crc32", shard.alias("shard"))
-    return numbered(placed, ["shard"], ["doc_id", "text_crc32", "size"], "slot")
+    return number_rows(placed, ["shard"], ["doc_id", "text_crc32", "size"], "slot")

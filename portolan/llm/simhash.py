@@ -176,8 +176,9 @@ def near_duplicates(documents: DataFrame, shingle: int, most_bits: int = MOST_BI
     roots = components_of_edges(near_links(first.select("bits"), most_bits))
     rooted = first.join(roots, F.col("bits") == F.col("node"), "left")
     rooted = rooted.select("bits", "first", F.coalesce("component", "bits").alias("root")).checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    # Written out before the join, so a fingerprint with very many documents can be split.
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id")).checkpoint()
+    # Both are written out before their joins, so a large component or a fingerprint with very
+    # many documents can be split over several tasks.
     components = rooted.join(smallest, "root").select("bits", "component_id").checkpoint()
     return marked.join(components, "bits").select("doc_id", "bits", "component_id")
 

@@ -75,27 +75,29 @@ def _features_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
-    """Features of at least LEAST_SHARE of the toxic texts that are far more frequent there.
+    """Features of at least LEAST_SHARE of the different toxic texts that are far more
+    frequent there than in unlabelled text.
 
-    One found in toxic texts only is 1 / prior times as frequent as in unlabelled text;
-    half of that is enough."""
-    counts = np.zeros((2, 1 << FEATURE_BITS))
-    for count, texts in zip(counts, (toxic, unlabelled)):
-        for features in texts:
-            count[np.unique(features)] += 1
-    often = counts[0] >= max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
-    return np.flatnonzero(often & (counts[0] / len(toxic) > 0.5 / prior * (counts[1] + 1) / len(unlabelled)))
+    One found in toxic texts only is 1 / prior times as frequent; half of that is enough.
+    Copies of one toxic text don't make its other words telling."""
+
+    def texts_with(texts: list[np.ndarray]) -> np.ndarray:
+        return np.bincount(np.concatenate([np.unique(f) for f in texts]), minlength=1 << FEATURE_BITS)
+
+    different = [np.frombuffer(f, np.uint32) for f in {f.tobytes() for f in toxic}]
+    often = texts_with(different) >= max(LEAST_TEXTS, LEAST_SHARE * len(different))
+    share = texts_with(toxic) / len(toxic)
+    return np.flatnonzero(often & (share > 0.5 / prior * (texts_with(unlabelled) + 1) / len(unlabelled)))
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300,
         sparsity: float = 1e-5, step: float = 0.5) -> tuple[np.ndarray, float]:
     """(weights, bias) with the least non-negative risk, by proximal gradient steps.
 
-    Texts are arrays of feature numbers; equal ones count once.  No weight is negative:
-    harmless words excuse no others.  At last the scores are stretched, so that nearly all
-    confirmed toxic texts lie above 0.95 and texts without any evidence below 0.05.
+    Texts are arrays of feature numbers.  No weight is negative: harmless words
+    excuse no others.  At last the scores are stretched, so that nearly all confirmed toxic
+    texts lie above 0.95 and texts without any evidence below 0.05.
     """
-    toxic, unlabelled = ([np.frombuffer(f, np.uint32) for f in sorted({f.tobytes() for f in texts})] for texts in (toxic, unlabelled))
     weights = np.zeros(1 << FEATURE_BITS)
     if not toxic or not unlabelled:
         return weights, -EVEN

@@ -42,6 +42,9 @@ def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
     """The same figures over (column_name, value) rows, one row per entry of `names`;
     n is 0 where none has a value."""
     stats = exact_quantiles(values, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, by=["column_name"])
+    present = values.where("value is not null and not isnan(value)")
+    spread = present.groupBy("column_name").agg(F.stddev_samp("value").alias("stddev"))
+    stats = stats.join(spread, "column_name")
     return every_name(stats, names).select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 

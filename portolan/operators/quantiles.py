@@ -28,8 +28,7 @@ def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Per group of `by`: n, mean, stddev (of a sample; null for one value), min, max and
-    one column per entry of `probs`.
+    """Per group of `by`: n, mean, min, max and one column per entry of `probs`.
 
     The quantile at p is taken at position p(n-1) of the sorted non-null, non-NaN
     values, interpolating linearly between neighbours (pandas' default).  Groups are
@@ -54,10 +53,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: S
         F.sum("_rows").alias("n"), (F.sum("_sum") / F.sum("_rows")).alias("mean"),
         F.min("_min").alias("min"), F.max("_max").alias("max"),
     )
-    away = F.col("_v") - F.col("mean")
-    squares = _same(counts, groups.select(*keys, "mean"), keys).groupBy(*keys).agg(F.sum(F.col("_c") * away * away).alias("_sq"))
-    groups = _same(groups, squares, keys).withColumn("stddev", F.when(F.col("n") > 1, F.sqrt(F.col("_sq") / (F.col("n") - 1))))
-
     # Each quantile lies between two order statistics, at ranks below and above p(n-1).
     wanted = []
     for j, p in enumerate(probs.values()):
@@ -76,4 +71,4 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: S
         *[F.sum(F.when(F.col("_j") == j, parts_of)).alias(name) for j, name in enumerate(probs)]
     )
     out = _same(groups, quantiles, keys)
-    return out.select(*by, "n", "mean", "stddev", "min", "max", *probs)
+    return out.select(*by, "n", "mean", "min", "max", *probs)

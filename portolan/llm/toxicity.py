@@ -25,7 +25,7 @@ FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 9_000
-LEAST_TEXTS, LEAST_SHARE = 3, 0.02
+LEAST_TEXTS, LEAST_SHARE = 5, 0.03
 EVEN = 3.0  # the logit of 0.95
 
 _LETTER = np.zeros(256, bool)

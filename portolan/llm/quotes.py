@@ -63,19 +63,23 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 def roots(links: DataFrame) -> DataFrame:
     """(message_id, parent_id, conversation_id, depth): the first message of each tree and the
-    number of replies from there.  Paths double each round, so long threads need few."""
+    number of replies from there.
+
+    Every message points up its tree, first to its parent.  In each round those that don't
+    reach the top yet take over the pointer of the message they point to, which doubles
+    their way, so long threads need few rounds and most messages only one or two."""
     parent = F.coalesce("parent_id", "message_id")
-    paths = links.select("message_id", "parent_id", parent.alias("top"), F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    paths = paths.checkpoint()
-    while True:
-        steps = paths.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("_top"), F.col("depth").alias("_more"))
-        longer = paths.join(steps, "top", "left")
-        if longer.where("_more is not null").limit(1).count() == 0:
-            return paths.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
-        paths = longer.select(
-            "message_id", "parent_id", F.coalesce("_top", "top").alias("top"),
-            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
-        ).checkpoint()
+    is_top = F.col("parent_id").isNull()
+    paths = links.select(
+        "message_id", "parent_id", parent.alias("top"), F.when(is_top, 0).otherwise(1).alias("depth"), is_top.alias("ends")
+    ).checkpoint()
+    while paths.where("not ends").limit(1).count():
+        above = paths.select(F.col("message_id").alias("_m"), F.col("top").alias("_top"), F.col("depth").alias("_more"), F.col("ends").alias("_ends"))
+        moved = paths.where("not ends").join(above, F.col("top") == F.col("_m")).select(
+            "message_id", "parent_id", F.col("_top").alias("top"), (F.col("depth") + F.col("_more")).alias("depth"), F.col("_ends").alias("ends")
+        )
+        paths = paths.where("ends").unionByName(moved).checkpoint()
+    return paths.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Tokens of consecutive documents form one stream.  A dynamic program chooses where
 to cut it into windows: the cost of a window is its padding, plus a penalty where
-its end falls inside a document, smaller at the end of a sentence than elsewhere.
+its end falls inside a document, smaller at the end of a sentence or of one of its
+parts than elsewhere.
 Since padding is the window length minus the distance of two cuts, the best
 earlier cut is a sliding minimum, which a monotone queue gives in constant time.
 """
@@ -124,14 +125,14 @@ class _Packer:
 
 
 def sentence_end_ids(vocabulary: str) -> np.ndarray:
-    """For each token id, whether it ends a sentence: it closes a word with . ! ? or similar."""
+    """For each token id, whether it ends a sentence or one of its parts, with a closing mark."""
     from tokenizers import Tokenizer
 
     tokens = Tokenizer.from_str(vocabulary).get_vocab()
     ends = np.zeros(max(tokens.values()) + 1, bool)
     for token, i in tokens.items():
         word = token.removesuffix("</w>")
-        ends[i] = word.endswith((".", "!", "?")) and (token != word or "</w>" not in vocabulary)
+        ends[i] = word.endswith((".", "!", "?", ",", ";", ":")) and (token != word or "</w>" not in vocabulary)
     return ends
 
 

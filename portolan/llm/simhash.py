@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.chunks import slices
@@ -54,16 +54,18 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, bits) for every row; a null text or one without words has fingerprint 0."""
+    """(doc_id, text_hash, bits) for every row; a null text or one without words has fingerprint 0."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 found = [fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()]
                 bits = np.array(found, np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(bits)], ["doc_id", "bits"])
+                row = [batch.column(i).slice(at, len(texts)) for i in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*row, pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
-    return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, bits long")
+    rows = documents.select("doc_id", "text", F.xxhash64("text"))
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, bits long")
 
 
 def golay_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +94,9 @@ def golay_tables() -> tuple[np.ndarray, np.ndarray]:
     return np.array([remainder(m << 11) for m in range(1 << 12)], np.int64), table
 
 
-def fuzzy_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(fingerprint positions, keys): some key is shared by any two within four bits."""
-    remainders, errors = golay_tables()
+def fuzzy_keys(bits: np.ndarray, remainders: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprint positions, keys): some key is shared by any two within four bits.
+    The other arguments are the `golay_tables`."""
     parts = [(bits >> np.uint64(first) & np.uint64((1 << size) - 1)).astype(np.int64) for first, size in SEGMENTS]
     near = [(p >> 11)[:, None] ^ errors[remainders[p >> 11] ^ (p & 2047)] for p in parts]
     halves = [(p & 1023, p >> 10) for p in parts]
@@ -131,15 +133,17 @@ def near_links(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """(a, b): links between distinct fingerprints within `most_bits` (at most four), enough to
     connect every such pair.  `bits` has one column of distinct values.
 
-    Fingerprints under one key are compared in blocks of bounded size, however many there are.
+    Fingerprints under one key are compared in blocks of bounded size, however many there
+    are, and the blocks of a crowded key are spread over the tasks.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"keys are shared within {MOST_BITS} bits only, not {most_bits}")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = golay_tables()
         for batch in batches:
             values = batch.column(0).to_numpy()
-            row, key = fuzzy_keys(values.view(np.uint64))
+            row, key = fuzzy_keys(values.view(np.uint64), *tables)
             yield pa.RecordBatch.from_arrays([pa.array(values[row]), pa.array(key)], ["bits", "key"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,17 +156,30 @@ def near_links(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
                     b.append(values[j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    members = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    shared = bits.mapInArrow(keys, "bits long, key long").withColumn("_n", members).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
+    keyed = bits.mapInArrow(keys, "bits long, key long")
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    crowded = counts.select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("_blocks")).checkpoint()
+    blocks = F.coalesce("_blocks", F.lit(1))
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     # A key with several blocks compares each block with itself and every other.
     meetings = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j")))
-    shared = shared.select("bits", "key", F.explode(meetings).alias("_m"))
-    groups = shared.groupBy("key", "_m").agg(F.sort_array(F.collect_list("bits")).alias("members"))
+    placed = keyed.join(crowded, F.col("key") == F.col("_key"), "left").select("bits", "key", F.inline(meetings))
+    groups = placed.repartition("key", "i", "j").groupBy("key", "i", "j").agg(F.sort_array(F.collect_list("bits")).alias("members"))
     return groups.where(F.size("members") > 1).select("members").distinct().mapInArrow(compare, "a long, b long")
 
 
+def _components(documents: DataFrame, shingle: int, most_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fingerprints of all rows, the component (`root`) of each distinct one, and the
+    first row of each component: the smallest doc_id, then text hash, null ids last."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    marked = fingerprints(documents, shingle).checkpoint()
+    distinct = marked.groupBy("bits").agg(F.min(row).alias("first")).checkpoint()
+    links = components_of_edges(near_links(distinct.select("bits"), most_bits))
+    rooted = distinct.join(links, F.col("bits") == F.col("node"), "left")
+    rooted = rooted.select("bits", "first", F.coalesce("component", "bits").alias("root")).checkpoint()
+    return marked, rooted.select("bits", "root"), rooted.groupBy("root").agg(F.min("first").alias("first")).checkpoint()
+
+
 def near_duplicates(documents: DataFrame, shingle: int, most_bits: int = MOST_BITS) -> DataFrame:
     """(doc_id, bits, component_id) for every row of `documents`.
 
@@ -171,22 +188,19 @@ def near_duplicates(documents: DataFrame, shingle: int, most_bits: int = MOST_BI
     without words share fingerprint 0.  Rows with a null doc_id are linked like any other and
     never give a component its id unless it has no other; an empty table gives no rows.
     """
-    marked = fingerprints(documents, shingle).checkpoint()
-    first = marked.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = components_of_edges(near_links(first.select("bits"), most_bits))
-    rooted = first.join(roots, F.col("bits") == F.col("node"), "left")
-    rooted = rooted.select("bits", "first", F.coalesce("component", "bits").alias("root")).checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id")).checkpoint()
-    # Both are written out before their joins, so a large component or a fingerprint with very
-    # many documents can be split over several tasks.
-    components = rooted.join(smallest, "root").select("bits", "component_id").checkpoint()
+    marked, rooted, first = _components(documents, shingle, most_bits)
+    # Both sides of each join are written out before it, so a large component or a fingerprint
+    # with very many documents can be split over several tasks.
+    components = rooted.join(first, "root").select("bits", F.col("first.doc_id").alias("component_id")).checkpoint()
     return marked.join(components, "bits").select("doc_id", "bits", "component_id")
 
 
 def keep_one(documents: DataFrame, shingle: int, most_bits: int = MOST_BITS) -> DataFrame:
-    """The rows of `documents`, with all their columns, that stand for their group of near
-    duplicates: the smallest doc_id of each.  Rows that repeat a doc_id count once."""
-    groups = near_duplicates(documents, shingle, most_bits)
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays")).distinct()
-    kept = documents.join(stays, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One row of each group of near duplicates in `documents`, with all its columns: the one
+    with the smallest doc_id.  Different texts stay each even if they share a doc_id or have
+    none; equal rows count once."""
+    first = _components(documents, shingle, most_bits)[2]
+    stays = first.select(F.col("first.doc_id").alias("_stays"), F.col("first.text_hash").alias("_stays_hash"))
+    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_stays")) & (F.col("_text_hash") == F.col("_stays_hash"))
+    return rows.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

@@ -173,16 +173,20 @@ def test_near_duplicate_documents(spark, odd):
     kept = simhash.keep_one(odd.unionByName(odd), 4)
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in got.values()})
     assert kept.columns == odd.columns
+    rows = [(None, "one text about cats"), (None, "another on rivers and boats"), (7, "one text about cats"), (7, "bread is baked at dawn")]
+    kept = simhash.keep_one(spark.createDataFrame(rows + rows, "doc_id long, text string"), 4)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
     assert simhash.near_duplicates(odd.limit(0), 4).count() == 0
 
 
-def test_search_equals_brute_force(spark):
+def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(600, 8)) * rng.choice([0.1, 1, 6], (600, 1))
     vectors[50:60] = vectors[0]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0, None]), (902, [float("nan")] * 8)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.search(topk.scaled_vectors(df, 256), F.col("vec_id") % 7 == 0, 5).collect()}
+    scaled = topk.scaled_vectors(df, 256)
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.search(scaled, F.col("vec_id") % 7 == 0, 5).collect()}
     whole = np.floor(vectors * 256)
     want = {}
     for q in range(0, 600, 7):
@@ -190,6 +194,9 @@ def test_search_equals_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:5]
         want |= {(q, k + 1): (int(i), int(scores[i])) for k, i in enumerate(best)}
     assert got == want
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 20)  # several blocks of queries
+    again = topk.search(scaled, F.col("vec_id") % 7 == 0, 5).collect()
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in again} == want and len(again) == len(want)
     assert topk.search(topk.scaled_vectors(df.limit(0), 256), F.lit(True), 5).count() == 0
 
 

@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.session import new_run_dir
+
 QUERY_BLOCK = 4096
 SEEDS = 2048
 BUCKET = 2048
 STEEP = 0.7  # local cosine from which coordinates prune more than lengths
 FOCUS = 4
+RESULT = "query_id long, rank int, vec_id long, score long"
 LONGEST = float(1 << 26)  # products of shorter vectors are exact in double arithmetic
 
 
@@ -104,24 +107,23 @@ def search(vectors: DataFrame, is_query, k: int) -> DataFrame:
 
     Ties go to the smaller vec_id; a query has fewer rows if there are fewer candidates.
     Shorter vectors count as ending in zeros.  Queries are taken in blocks of about
-    QUERY_BLOCK, each against all candidates.
+    QUERY_BLOCK, each against all candidates, and the result of a block is written out before
+    the next, so neither the plan nor memory grows with their number.
     """
     vectors = vectors.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm")).checkpoint()
     queries = vectors.where(is_query)
     blocks = -(-queries.count() // QUERY_BLOCK)
     seeds = vectors.orderBy(F.desc("norm"), "vec_id").limit(SEEDS).collect()
-    found = None
+    results = new_run_dir(vectors.sparkSession, "nearest-vectors")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for block in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").collect()
         if rows:
-            part = _search_block(vectors, rows, seeds, k)
-            found = part if found is None else found.unionByName(part)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+            found = _search_block(vectors, rows, seeds, k).withColumn("rank", F.row_number().over(best))
+            found.where(F.col("rank") <= k).write.mode("append").parquet(results)
+    if not blocks:
+        return vectors.sparkSession.createDataFrame([], RESULT)
+    return vectors.sparkSession.read.schema(RESULT).parquet(results)
 
 
 def _search_block(vectors: DataFrame, rows: list, seeds: list, k: int) -> DataFrame:

@@ -31,6 +31,7 @@ SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and number of bits
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 BLOCK = 4096
+MOST_BROADCAST = 500_000  # keys, 16 bytes each
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -159,6 +160,8 @@ def near_links(bits: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     keyed = bits.mapInArrow(keys, "bits long, key long")
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
     crowded = counts.select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("_blocks")).checkpoint()
+    if crowded.count() <= MOST_BROADCAST:  # else the join shuffles, and adaptive execution splits its hot keys
+        crowded = F.broadcast(crowded)
     blocks = F.coalesce("_blocks", F.lit(1))
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     # A key with several blocks compares each block with itself and every other.

@@ -132,7 +132,7 @@ def test_token_files_give_single_documents(spark, odd):
     assert one == [rows[7]]
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
     bits = set(base.tolist())
@@ -157,13 +157,11 @@ def test_near_duplicates_equal_all_pairs(spark):
     links = simhash.near_links(df)
     got = {r.node: r.component for r in simhash.components_of_edges(links).collect()}
     assert all(got.get(v, v) == find(v) for v in group)
-    spans = simhash.BLOCK
-    try:
-        simhash.BLOCK = 7  # keys with many fingerprints are compared block by block
+    monkeypatch.setattr(simhash, "BLOCK", 7)  # keys with many fingerprints are compared block by block
+    for most in (simhash.MOST_BROADCAST, 0):
+        monkeypatch.setattr(simhash, "MOST_BROADCAST", most)
         got = {r.node: r.component for r in simhash.components_of_edges(simhash.near_links(df)).collect()}
-    finally:
-        simhash.BLOCK = spans
-    assert all(got.get(v, v) == find(v) for v in group)
+        assert all(got.get(v, v) == find(v) for v in group)
 
 
 def test_near_duplicate_documents(spark, odd):

@@ -1,18 +1,19 @@
 """Conversations from messages that quote each other.
 
 A reply repeats what it answers in lines that begin with `>`, once more for every
-level.  The passage at the first level names the message replied to: its words,
-without case and white space, are hashed and looked up among the messages' own
-words.  Links to the answered message form trees; each tree is a conversation.
+level.  The passage at the first level names the message replied to, deeper ones those
+before it: their words, without case and white space, are hashed and looked up among
+the earlier messages.  Links to the answered message form trees; each tree is a
+conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.quality import bound
-from portolan.operators.keys import number_rows
+from portolan.operators.keys import PART_BITS, number_rows
 
 QUOTE = r"^\s*(?:>\s?)+"
 
@@ -29,35 +30,111 @@ def quoted_lines(text: Column) -> Column:
     )
 
 
-def at_level(lines: Column, level: int) -> Column:
+def at_level(lines: Column, level: int | Column) -> Column:
     return F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"])
 
 
-def passages(lines: Column) -> Column:
-    """(hash, characters) of the whole passage and of each line, normalised; empty ones are left out."""
-    normal = lambda s: F.regexp_replace(F.lower(s), r"\s+", "")
-    every = F.concat(F.array(F.array_join(lines, "\n")), F.when(F.size(lines) > 1, lines).otherwise(F.array().cast("array<string>")))
-    sized = F.transform(F.transform(every, normal), lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("chars")))
-    return F.array_distinct(F.filter(sized, lambda p: p["chars"] > 0))
+def quote_levels(lines: Column) -> Column:
+    """The levels that hold words, nearest first: their number, the whole passage and its different lines,
+    each as (hash, chars) without case and white space."""
+
+    def sized(text: Column) -> Column:
+        return bound(F.regexp_replace(F.lower(text), r"\s+", ""), lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("chars")))
+
+    def passage(level: Column) -> Column:
+        own = lambda ls: F.struct(
+            level.alias("level"), sized(F.array_join(ls, "\n")).alias("whole"),
+            F.array_distinct(F.filter(F.transform(ls, sized), lambda l: l["chars"] > 0)).alias("lines"),
+        )
+        return bound(at_level(lines, level), own)
+
+    levels = F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"])))
+    return F.filter(F.transform(levels, passage), lambda p: p["whole"]["chars"] > 0)
+
+
+def _key(passages: Column) -> Column:
+    return F.xxhash64(F.transform(passages, lambda p: p["whole"]["hash"]))
+
+
+def _alone(passage: Column) -> Column:
+    return F.xxhash64(F.lit("alone"), passage["whole"]["hash"])
+
+
+def held_keys(levels: Column) -> Column:
+    """Keys under which a message can be found: its own words followed by each number of the
+    levels it quotes, and each of its lines, with and without the first of these levels."""
+    own, quoted = levels[0], F.get(levels, F.lit(1))["whole"]["hash"]
+    whole = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: _key(F.slice(levels, 1, n)))
+    alone = F.when(F.size(levels) == 1, F.array(_alone(own))).otherwise(F.array().cast("array<bigint>"))
+    lines = F.flatten(F.transform(own["lines"], lambda l: F.array(F.xxhash64(F.lit("line"), l["hash"]), F.xxhash64(F.lit("line"), l["hash"], quoted))))
+    keys = F.array_distinct(F.concat(whole, alone, lines))
+    return F.when((F.size(levels) > 0) & (own["level"] == 0), keys).otherwise(F.array().cast("array<bigint>"))
+
+
+def asked_keys(levels: Column) -> Column:
+    """(key, fit, chars) for all that a message quotes.  Greater fits are better evidence:
+
+    - sure: 2 if the deeper quotes agree too, or one side has none; 1 if only the passage is
+      the same, 0 if only a line is
+    - near: less for deeper levels
+    - agreed: how many whole levels are the same, tried in powers of two and all together
+    """
+
+    def asked(key: Column, sure: Column, near: Column, agreed: Column, chars: Column) -> Column:
+        fit = F.struct(sure.alias("sure"), near.alias("near"), agreed.alias("agreed"))
+        return F.struct(key.alias("key"), fit.alias("fit"), chars.alias("chars"))
+
+    def of_level(p: Column, i: Column) -> Column:
+        rest, chars, near = F.size(levels) - i, p["whole"]["chars"], -i
+        deeper = F.get(levels, i + 1)["whole"]["hash"]
+        counts = F.filter(F.sequence(F.lit(1), rest), lambda n: (n == rest) | (n.bitwiseAND(n - 1) == 0))
+        whole = F.transform(counts, lambda n: asked(
+            _key(F.slice(levels, i + 1, n)), F.when((n > 1) | (rest == 1), 2).otherwise(1), near, n, chars))
+        lines = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"]), F.lit(0), near, F.lit(0), l["chars"]))
+        both = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"], deeper), F.lit(2), near, F.lit(1), l["chars"]))
+        alone = F.array(asked(_alone(p), F.lit(2), near, F.lit(1), chars))
+        return F.when(rest > 1, F.concat(whole, alone, lines, both)).otherwise(F.concat(whole, lines))
+
+    each = F.transform(levels, lambda p, i: F.when(p["level"] == 1, of_level(p, i)))
+    return F.flatten(F.filter(each, lambda a: a.isNotNull()))
+
+
+def latest_earlier(rows: DataFrame) -> DataFrame:
+    """The rows of (key, message_id, fit, chars) that have a fit, each with `parent_id`: the last
+    smaller message_id among the rows of its key without one.  Rows that find none are left out.
+
+    Rows are sorted over all partitions by key and message_id and looked through in order, so
+    a key that very many messages share costs no more than others.
+    """
+    held = F.when(F.col("fit").isNull(), F.col("message_id"))
+    order = ["key", "message_id", F.col("fit").isNull()]  # a message does not find itself
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    placed = placed.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", PART_BITS))
+    # A key may begin in earlier partitions: their last holder is handed on.
+    last = F.max(F.when(F.col("fit").isNull(), F.struct("key", "message_id"))).alias("_last")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(last).select("_part", F.max("_last").over(before).alias("_before"))
+    so_far = Window.partitionBy("_part", "key").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    found = placed.withColumn("_held", F.max(held).over(so_far)).where("fit is not null").join(F.broadcast(parts), "_part")
+    handed_on = F.when(F.col("_before.key") == F.col("key"), F.col("_before.message_id"))
+    return found.withColumn("parent_id", F.coalesce("_held", handed_on)).where("parent_id is not null").select(*rows.columns, "parent_id")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id): the earlier message that each one quotes, or null.
 
-    The parent is the message whose passages cover most of the quoted characters.  Of
-    messages with the same passage the first, by message_id, stands for all.
+    Of messages with the same words the latest before the reply is taken whose own quotes
+    agree with the reply's deeper ones.   Where only lines are quoted, the parent is the message
+    that covers most of their characters.
     """
-    levels = lambda lines: F.struct(passages(at_level(lines, 0)).alias("own"), passages(at_level(lines, 1)).alias("quoted"))
-    split = messages.select("message_id", bound(quoted_lines(F.col("text")), levels).alias("_p"))
-    split = split.where(F.col("message_id").isNotNull()).select("message_id", "_p.own", "_p.quoted").checkpoint()
-    own = split.select("message_id", F.explode("own.hash").alias("hash"))
-    # One row per passage, written out before the join, so a passage that very many
-    # messages quote can be split over several tasks.
-    origin = own.groupBy("hash").agg(F.min("message_id").alias("parent_id")).checkpoint()
-    quoted = split.select("message_id", F.explode("quoted").alias("q")).select("message_id", "q.hash", "q.chars")
-    found = quoted.join(origin, "hash").where("parent_id < message_id")
-    votes = found.groupBy("message_id", "parent_id").agg(F.sum("chars").alias("chars"))
-    parents = votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("chars", -F.col("parent_id"))).alias("parent_id"))
+    split = messages.where(F.col("message_id").isNotNull()).select(
+        "message_id", bound(quoted_lines(F.col("text")), quote_levels).alias("levels")
+    ).checkpoint()
+    held = split.select("message_id", F.explode(held_keys(F.col("levels"))).alias("key"))
+    asked = split.select("message_id", F.explode(asked_keys(F.col("levels"))).alias("a")).select("a.key", "message_id", "a.fit", "a.chars")
+    found = latest_earlier(asked.unionByName(held, allowMissingColumns=True))
+    votes = found.groupBy("message_id", "fit", "parent_id").agg(F.sum("chars").alias("chars"))
+    parents = votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("fit", "chars", "parent_id")).alias("parent_id"))
     return split.select("message_id").distinct().join(parents, "message_id", "left").select("message_id", "parent_id")
 
 

@@ -258,6 +258,22 @@ def test_conversations_from_quotes(spark):
     assert (got[3].text, got[6].text, got[7].text) == ("A reply to it", None, "")
 
 
+def parents(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string")
+    return {r.message_id: r.parent_id for r in quotes.link_quotes(df).collect()}
+
+
+def test_same_words_in_several_threads_stay_apart(spark):
+    got = parents(spark, [
+        "Is it red?", "Thanks!\n> Is it red?", "Is it blue?", "Thanks!\n> Is it blue?",
+        "Welcome\n> Thanks!\n> > Is it red?", "Bye\n> Thanks!\n> > Is it blue?", "Latest\n> Thanks!",
+    ])
+    assert got == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: 4}
+    # One key over many partitions: each reply still finds the message just before it.
+    got = parents(spark, ["Yes" if i % 2 == 0 else "No\n> Yes" for i in range(3000)])
+    assert all(got[i] == (i - 1 if i % 2 == 0 else None) for i in got)
+
+
 def test_checksum_of_ids_is_that_of_the_bytes(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()

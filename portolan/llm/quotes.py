@@ -95,7 +95,7 @@ def asked_keys(levels: Column) -> Column:
         alone = F.array(asked(_alone(p), F.lit(2), near, F.lit(1), chars))
         return F.when(rest > 1, F.concat(whole, alone, lines, both)).otherwise(F.concat(whole, lines))
 
-    each = F.transform(levels, lambda p, i: F.when(p["level"] == 1, of_level(p, i)))
+    each = F.transform(levels, lambda p, i: F.when(p["level"] > 0, of_level(p, i)))
     return F.flatten(F.filter(each, lambda a: a.isNotNull()))
 
 
@@ -124,7 +124,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id): the earlier message that each one quotes, or null.
 
     Of messages with the same words the latest before the reply is taken whose own quotes
-    agree with the reply's deeper ones.   Where only lines are quoted, the parent is the message
+    agree with the reply's deeper ones.  If no message is known for the first level, the next
+    one that names a message counts.  Where only lines are quoted, the parent is the message
     that covers most of their characters.
     """
     split = messages.where(F.col("message_id").isNotNull()).select(

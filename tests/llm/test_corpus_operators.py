@@ -274,6 +274,14 @@ def test_same_words_in_several_threads_stay_apart(spark):
     assert all(got[i] == (i - 1 if i % 2 == 0 else None) for i in got)
 
 
+def test_deeper_quotes_link_where_the_first_level_is_unknown(spark):
+    got = parents(spark, [
+        "Is it red?", "Thanks!\n> Is it blue?", "Hello\n> > Is it red?", "Hello\n> lost words\n> > Is it red?",
+        "Hello\n> Thanks!\n> > Is it red?",
+    ])
+    assert got == {1: None, 2: None, 3: 1, 4: 1, 5: 1}
+
+
 def test_checksum_of_ids_is_that_of_the_bytes(spark):
     ids = np.array([1, 70000], "<u4").tobytes()
     row = spark.createDataFrame([(bytearray(ids),)], "ids binary").select(F.crc32("ids")).first()

@@ -73,8 +73,10 @@ class TopK:
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-lengths, kind="stable")
         ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-        cosine = self.floor / (self.lengths * max(lengths[0], 1e-300)) * (1 - 1e-12)
-        live = np.flatnonzero(~(cosine > 1))
+        # Without a positive floor, as for a query of zeros, nothing can be ruled out.
+        cosine, bounded = np.zeros(len(self.floor)), self.floor > 0
+        cosine[bounded] = self.floor[bounded] / (self.lengths[bounded] * max(lengths[0], 1e-300)) * (1 - 1e-12)
+        live = np.flatnonzero(cosine <= 1)
         steep = live[cosine[live] >= STEEP]
         flat = live[cosine[live] < STEEP]
         if len(steep):

@@ -198,6 +198,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert topk.search(topk.scaled_vectors(df.limit(0), 256), F.lit(True), 5).count() == 0
 
 
+def test_search_among_zero_vectors_gives_the_smallest_ids():
+    best = topk.TopK(np.array([0, 9]), np.array([[0.0, 0.0], [3.0, 4.0]]), np.array([0.0, 5.0]), 2)
+    best.add_bucket(np.array([7, 8]), np.array([[1.0, 0.0], [2.0, 1.0]]))
+    best.add_bucket(np.array([0, 4, 3, 5]), np.zeros((4, 2)))
+    assert [[i for _, i in found] for found in best.found] == [[3, 4], [8]]
+
+
 def test_quality_measures_and_rules(spark, odd):
     good = "The cat was here and it sat on the mat with a hat for all to see in the sun."
     texts = [good, good.replace(" ", " ### "), "the cat and " * 30, "zz qq " * 3 + "aa bb cc dd ee ff gg hh", None, "a b", good + "\n" + "x\n" * 20]

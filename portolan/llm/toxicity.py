@@ -25,7 +25,8 @@ FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 9_000
-LEAST_TEXTS, LEAST_SHARE = 5, 0.03
+LEAST_TEXTS = 5
+CHANCE_FINDS = 0.01  # features expected to pass the test by chance
 EVEN = 3.0  # the logit of 0.95
 
 _LETTER = np.zeros(256, bool)
@@ -75,8 +76,8 @@ def _features_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
-    """Features of at least LEAST_SHARE of the different toxic texts that are far more
-    frequent there than in unlabelled text.
+    """Features of at least LEAST_TEXTS different toxic texts that are far more frequent there
+    than in unlabelled text, by more than chance explains.
 
     One found in toxic texts only is 1 / prior times as frequent; half of that is enough.
     Copies of one toxic text don't make its other words telling."""
@@ -85,9 +86,17 @@ def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prio
         return np.bincount(np.concatenate([np.unique(f) for f in texts]), minlength=1 << FEATURE_BITS)
 
     different = [np.frombuffer(f, np.uint32) for f in {f.tobytes() for f in toxic}]
-    often = texts_with(different) >= max(LEAST_TEXTS, LEAST_SHARE * len(different))
+    in_toxic, in_others = texts_with(different), texts_with(unlabelled)
     share = texts_with(toxic) / len(toxic)
-    return np.flatnonzero(often & (share > 0.5 / prior * (texts_with(unlabelled) + 1) / len(unlabelled)))
+    far_more = share > 0.5 / prior * (in_others + 1) / len(unlabelled)
+    tested = np.flatnonzero(in_toxic >= LEAST_TEXTS)
+    # Chernoff's bound on the chance that so many of a feature's texts are toxic ones, were it
+    # equally frequent in both.
+    t, u = in_toxic[tested], in_others[tested]
+    even = len(different) / (len(different) + len(unlabelled))
+    part = t / (t + u)
+    surprise = t * np.log(part / even) + u * np.log(np.maximum(1 - part, 1e-300) / (1 - even))
+    return tested[far_more[tested] & (part > even) & (surprise > np.log(max(len(tested), 1) / CHANCE_FINDS))]
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300,

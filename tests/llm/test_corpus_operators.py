@@ -265,6 +265,18 @@ def test_conversations_from_quotes(spark):
     assert (got[3].text, got[6].text, got[7].text) == ("A reply to it", None, "")
 
 
+def test_toxicity_with_a_wide_vocabulary():
+    rng = random.Random(4)
+
+    def texts(n, toxic):  # made-up words: 2,000 harmless ones, 200 toxic ones
+        spelled = lambda: [f"{rng.randrange(2000)}plain" for _ in range(30)] + [f"{rng.randrange(200)}vile" for _ in range(3 * toxic)]
+        return [np.array(sorted(set().union(*(toxicity.word_features(w.encode()) for w in spelled()))), np.uint32) for _ in range(n)]
+
+    weights, bias = toxicity.fit(texts(1500, True), texts(4000, False) + texts(200, True), 0.05)
+    found = lambda some: np.mean([bias + weights[f].sum() > np.log(0.7 / 0.3) for f in some])
+    assert found(texts(500, True)) > 0.95 and found(texts(500, False)) < 0.02
+
+
 def parents(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts, 1)), "message_id long, text string")
     return {r.message_id: r.parent_id for r in quotes.link_quotes(df).collect()}

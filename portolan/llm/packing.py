@@ -2,8 +2,8 @@
 
 Tokens of consecutive documents form one stream.  A dynamic program chooses where
 to cut it into windows: the cost of a window is its padding, plus a penalty where
-its end falls inside a document, smaller at the end of a sentence or of one of its
-parts than elsewhere.
+its end falls inside a document: small at the end of a sentence, larger at the end
+of a clause and largest elsewhere.
 Since padding is the window length minus the distance of two cuts, the best
 earlier cut is a sliding minimum, which a monotone queue gives in constant time.
 """
@@ -21,25 +21,26 @@ from pyspark.sql import DataFrame
 from portolan.llm.chunks import library_encoder, slices
 
 SENTENCE_PENALTY = 2
+CLAUSE_PENALTY = 16
 WORD_PENALTY = 64
 BLOCK_TOKENS = 2_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def candidate_cuts(begins: np.ndarray, sentence_end: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def candidate_cuts(begins: np.ndarray, end_penalty: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(positions, penalties) where the stream may be cut, in order, from 0 to its end:
-    document ends free, sentence ends at a small penalty, and where neither comes for
-    half a window, evenly spaced cuts at a larger one."""
-    total = len(sentence_end)
+    document ends free, sentence and clause ends at the penalty given for their last token,
+    and where none comes for half a window, evenly spaced cuts at a larger one."""
+    total = len(end_penalty)
     free = np.union1d(begins, [0, total])
-    soft = np.flatnonzero(sentence_end) + 1
+    soft = np.flatnonzero(end_penalty) + 1
     known = np.union1d(free, soft)
     gaps = np.diff(known)
     step = max(1, window // 64)
     hard = [np.arange(known[i] + step, known[i + 1], step) for i in np.flatnonzero(gaps > window // 2)]
     positions = np.unique(np.concatenate([known, *hard])).astype(np.int64)
     penalties = np.full(len(positions), WORD_PENALTY, np.int64)
-    penalties[np.isin(positions, soft)] = SENTENCE_PENALTY
+    penalties[np.isin(positions, soft)] = end_penalty[soft - 1]
     penalties[np.isin(positions, free)] = 0
     return positions, penalties
 
@@ -84,13 +85,13 @@ class _Packer:
         self.doc_ids, self.doc_begins, self.doc_tokens, self.skipped = [], [], [], []
         self.tokens = 0
 
-    def add(self, doc_id, ids: np.ndarray, sentence_end: np.ndarray) -> None:
+    def add(self, doc_id, ids: np.ndarray, end_penalty: np.ndarray) -> None:
         self.doc_ids.append(doc_id)
         self.doc_begins.append(self.tokens)
         self.doc_tokens.append(len(ids))
         self.skipped.append(0)
         self.ids.append(ids)
-        self.ends.append(sentence_end)
+        self.ends.append(end_penalty)
         self.tokens += len(ids)
 
     def flush(self, last: bool) -> Iterator[tuple]:
@@ -124,15 +125,16 @@ class _Packer:
         self.tokens -= rest
 
 
-def sentence_end_ids(vocabulary: str) -> np.ndarray:
-    """For each token id, whether it ends a sentence or one of its parts, with a closing mark."""
+def end_penalties(vocabulary: str) -> np.ndarray:
+    """For each token id, the penalty of a cut after it if it ends a sentence or a clause, else 0."""
     from tokenizers import Tokenizer
 
     tokens = Tokenizer.from_str(vocabulary).get_vocab()
-    ends = np.zeros(max(tokens.values()) + 1, bool)
+    ends = np.zeros(max(tokens.values()) + 1, np.uint8)
     for token, i in tokens.items():
         word = token.removesuffix("</w>")
-        ends[i] = word.endswith((".", "!", "?", ",", ";", ":")) and (token != word or "</w>" not in vocabulary)
+        if token != word or "</w>" not in vocabulary:
+            ends[i] = SENTENCE_PENALTY if word.endswith((".", "!", "?")) else CLAUSE_PENALTY * word.endswith((",", ";", ":"))
     return ends
 
 
@@ -148,16 +150,16 @@ def pack_documents(documents: DataFrame, vocabulary: str, window: int, end_id: i
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sentence = library_encoder(vocabulary), sentence_end_ids(vocabulary)
+        encoder, penalty = library_encoder(vocabulary), end_penalties(vocabulary)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for at, texts in slices(batch.column(1)):
                 ids, begins = encoder.encode(texts)
                 doc_ids = batch.column(0).slice(at, len(texts)).to_pylist()
-                ends = sentence[ids]
+                ends = penalty[ids]
                 for i, doc_id in enumerate(doc_ids):
                     a, b = begins[i], begins[i + 1]
-                    packer.add(doc_id, np.append(ids[a:b], np.uint32(end_id)), np.append(ends[a:b], False))
+                    packer.add(doc_id, np.append(ids[a:b], np.uint32(end_id)), np.append(ends[a:b], np.uint8(0)))
                 if packer.tokens >= BLOCK_TOKENS:
                     yield _batch(packer.flush(last=False))
         yield _batch(packer.flush(last=True))

@@ -99,6 +99,16 @@ def test_cuts_of_a_stream_cost_least():
         assert sum(10 - (b - a) + penalty[where[b]] for a, b in zip(cuts, cuts[1:])) == cost[len(at) - 1]
 
 
+def test_sentence_ends_are_cut_before_clause_ends():
+    from tokenizers import Tokenizer
+
+    text = vocabulary("word_bpe_49k.json", None)
+    ids = Tokenizer.from_str(text).encode("one two three. four five, six seven eight nine ten", add_special_tokens=False)
+    ends = packing.end_penalties(text)[ids.ids]
+    cuts = packing.best_cuts(*packing.candidate_cuts(np.array([0]), ends, len(ends) - 1), len(ends) - 1)
+    assert cuts == [0, ids.tokens.index(".</w>") + 1, len(ends)]
+
+
 def test_byte_pairs_equal_the_merges(spark, odd):
     import tiktoken
 

@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import byte_bpe, language, packing, quality, sharding, simhash, token_files, topk, toxicity
+from portolan.llm import (
+    byte_bpe,
+    language,
+    packing,
+    quality,
+    ranking,
+    sharding,
+    simhash,
+    subwords,
+    token_files,
+    topk,
+    toxicity,
+    whitening,
+)
 from portolan.llm.rows import held_out
 from portolan.session import join_path, new_run_dir, shared_dir
 
@@ -24,6 +37,11 @@ SHINGLE_WORDS = 4
 VECTOR_SCALE = 256
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+COMPONENTS = 32
+WHITENING_SCALE, WHITENING_SHIFT = 64, 1_000_000
+ANSWERS = 10
+GOOD_FROM = 0.7
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -115,3 +133,33 @@ def store_token_ids(spark: SparkSession, root: str, tokenizers: str | None = Non
     index = token_files.write_token_files(read(spark, root, "documents"), text, END_ID, folder)
     stored = token_files.read_token_files(spark, folder, index)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the leading principal components, scaled to unit variance: one row per
+    vector and component, with the component's share of all variance and the error of the whole."""
+    vectors = whitening.whole_vectors(read(spark, root, "embeddings"), WHITENING_SCALE, WHITENING_SHIFT)
+    model = whitening.fit(vectors, COMPONENTS, WHITENING_SHIFT)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = (model.variances / model.total_variance).tolist()
+    rows = whitening.apply(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*[F.lit(s) for s in shares]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranking.search(read(spark, root, "documents"), read(spark, root, "benchmark"), ANSWERS)
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from labelled ones."""
+    documents, tested = read(spark, root, "documents"), held_out(F.col("doc_id"), 4, 2)
+    model = subwords.learn(documents, read(spark, root, "labels"), "quality", ~tested)
+    return subwords.score_documents(documents, *model).select(
+        "doc_id", tested.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )

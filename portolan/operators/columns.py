@@ -29,3 +29,11 @@ def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
     cols = df.columns
     new = list(names[: len(cols)]) + cols[len(names):]
     return df.toDF(*_checked_names(new))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores before it as keep it apart from the columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

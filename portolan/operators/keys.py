@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.operators.columns import free_name
 from portolan.session import shared_dir
 
 PART_BITS = 33  # monotonically_increasing_id keeps the partition above these bits
@@ -27,20 +28,19 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str) -
     is numbered in parallel: each partition counts its own part of a group, and the
     few counts give every part its first number.
     """
+    at, part = free_name(df, "_at"), free_name(df, "_part")
     placed = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order).checkpoint()
-    placed = placed.withColumn("_at", F.monotonically_increasing_id())
-    placed = placed.withColumn("_part", F.shiftright("_at", PART_BITS))
-    parts = placed.groupBy(*groups, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(
-        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
-        F.col("_part").alias("_p"),
-        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
-    )
-    same = F.col("_part") == F.col("_p")
+    placed = placed.withColumn(at, F.monotonically_increasing_id())
+    placed = placed.withColumn(part, F.shiftright(at, PART_BITS))
+    parts = placed.groupBy(*groups, part).agg(F.min(at).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")
+    parts = parts.select(*groups, part, shift).toDF(*[f"_g{i}" for i in range(len(groups))], "_p", "_shift")
+    same = placed[part] == parts["_p"]
     for i, g in enumerate(groups):
-        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
-    return placed.join(parts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name))
+        same = same & placed[g].eqNullSafe(parts[f"_g{i}"])
+    numbered = placed.join(parts, same)
+    return numbered.select(*[placed[c] for c in df.columns], (placed[at] + parts["_shift"]).alias(name))
 
 
 def repeatable_surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
@@ -50,5 +50,6 @@ def repeatable_surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     They must be distinct (deduplicate first) for the numbering to be repeatable.
     """
     shared_dir(df.sparkSession)
-    hashed = df.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    return number_rows(hashed, [], ["_hash", *df.columns], name).select(name, *df.columns)
+    order = free_name(df, "_hash")
+    hashed = df.withColumn(order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return number_rows(hashed, [], [order, *df.columns], name).select(name, *df.columns)

@@ -22,23 +22,30 @@ from portolan.session import new_run_dir
 QUERY_BLOCK = 4096
 SEEDS = 2048
 BUCKET = 2048
+MOST = (1 << 63) - 1  # greater scores count as this one
 STEEP = 0.7  # local cosine from which coordinates prune more than lengths
 FOCUS = 4
 RESULT = "query_id long, rank int, vec_id long, score long"
-LONGEST = float(1 << 26)  # products of shorter vectors are exact in double arithmetic
+EXACT = float(1 << 53)  # smaller whole numbers are exact in double arithmetic
+LARGEST = 1e150  # larger components are cut to this, so that lengths stay finite
 
 
 def scaled_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """(vec_id, values, norm) with values floor(scale * x), for vectors without null or
-    non-finite components and shorter than LONGEST after scaling.  Rows that share a
-    vec_id count once, with the smallest vector; null ids are left out."""
+    non-finite components.  Rows that share a vec_id count once, with the smallest vector;
+    null ids are left out."""
     x = F.col("embedding")
+
+    def whole(v: F.Column) -> F.Column:
+        cut = F.greatest(F.least(v.cast("double") * scale, F.lit(LARGEST)), F.lit(-LARGEST))
+        return F.when(F.abs(cut) < EXACT, F.floor(cut).cast("double")).otherwise(cut)  # doubles beyond are whole
+
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < float("inf"), F.lit(False)))
-    values = F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("double"))
+    values = F.transform(x, whole)
     vectors = embeddings.where(F.col("vec_id").isNotNull() & x.isNotNull() & finite).select("vec_id", values.alias("values"))
     vectors = vectors.groupBy("vec_id").agg(F.min("values").alias("values"))
     norm = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, v: total + v * v))
-    return vectors.withColumn("norm", norm).where(F.col("norm") < LONGEST)
+    return vectors.withColumn("norm", norm)
 
 
 def _matrix(vectors: list, size: int) -> np.ndarray:
@@ -62,7 +69,11 @@ def candidates_of(query: np.ndarray, cosine: float, directions: np.ndarray) -> n
 
 
 class TopK:
-    """The best k candidates of each query so far, ties to the smaller id."""
+    """The best k candidates of each query so far, ties to the smaller id.
+
+    Products of long vectors are rounded: those that may reach the floor are then worked out
+    again in whole numbers of any size.
+    """
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int):
         self.ids, self.queries, self.floor, self.k = ids, queries, floor.copy(), k
@@ -73,6 +84,9 @@ class TopK:
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-lengths, kind="stable")
         ids, vectors, lengths = ids[order], vectors[order], lengths[order]
+        # By how much a product may be off; nothing where all its terms add up exactly.
+        reach = self.lengths * lengths[0]
+        self.slack = np.where(reach < EXACT, 0.0, reach * 1e-15 * (8 + vectors.shape[1]))
         # Without a positive floor, as for a query of zeros, nothing can be ruled out.
         cosine, bounded = np.zeros(len(self.floor)), self.floor > 0
         cosine[bounded] = self.floor[bounded] / (self.lengths[bounded] * max(lengths[0], 1e-300)) * (1 - 1e-12)
@@ -83,21 +97,27 @@ class TopK:
             directions = vectors / np.maximum(lengths, 1e-300)[:, None]
             for q in steep:
                 near = candidates_of(self.queries[q] / self.lengths[q], cosine[q], directions)
-                self._keep(q, ids[near], vectors[near] @ self.queries[q])
+                self._keep(q, ids[near], vectors[near] @ self.queries[q], vectors[near])
         if len(flat):
             # Lengths fall along the bucket: beyond this point none can reach any floor.
             least = np.min(self.floor[flat] / self.lengths[flat]) * (1 - 1e-12)
             stop = int(np.searchsorted(-lengths, -least, "right")) if least > 0 else len(lengths)
             products = self.queries[flat] @ vectors[:stop].T
-            for row in np.flatnonzero((products >= self.floor[flat, None]).any(1)):
-                self._keep(flat[row], ids[:stop], products[row])
+            for row in np.flatnonzero((products >= (self.floor - self.slack)[flat, None]).any(1)):
+                self._keep(flat[row], ids[:stop], products[row], vectors)
 
-    def _keep(self, q: int, ids: np.ndarray, products: np.ndarray) -> None:
-        good = np.flatnonzero((products >= self.floor[q]) & (ids != self.ids[q]))
+    def _keep(self, q: int, ids: np.ndarray, products: np.ndarray, vectors: np.ndarray) -> None:
+        slack, products = self.slack[q], np.clip(products, -float(MOST), float(MOST))
+        good = np.flatnonzero((products >= self.floor[q] - slack) & (ids != self.ids[q]))
         if len(good) > self.k:
             kth = np.partition(products[good], len(good) - self.k)[len(good) - self.k]
-            good = good[products[good] >= kth]
-        merged = self.found[q] + list(zip((-products[good]).tolist(), ids[good].tolist()))
+            good = good[products[good] >= kth - 2 * slack]
+        scores = (-products[good]).tolist()
+        if slack:
+            own = [int(v) for v in self.queries[q]]
+            exact = [sum(a * int(b) for a, b in zip(own, vectors[i])) for i in good]
+            scores = [-max(min(s, MOST), -MOST) for s in exact]
+        merged = self.found[q] + list(zip(scores, ids[good].tolist()))
         self.found[q] = sorted(merged)[: self.k]
         if len(self.found[q]) == self.k:
             self.floor[q] = max(self.floor[q], -self.found[q][-1][0])
@@ -108,9 +128,9 @@ def search(vectors: DataFrame, is_query, k: int) -> DataFrame:
     highest inner product with each row that meets `is_query`, the query itself left out.
 
     Ties go to the smaller vec_id; a query has fewer rows if there are fewer candidates.
-    Shorter vectors count as ending in zeros.  Queries are taken in blocks of about
-    QUERY_BLOCK, each against all candidates, and the result of a block is written out before
-    the next, so neither the plan nor memory grows with their number.
+    Shorter vectors count as ending in zeros, and scores beyond a long as the greatest one.
+    Queries are taken in blocks of about QUERY_BLOCK, each against all candidates, and the result
+    of a block is written out before the next, so neither the plan nor memory grows with their number.
     """
     vectors = vectors.repartitionByRange(F.desc("norm")).sortWithinPartitions(F.desc("norm")).checkpoint()
     queries = vectors.where(is_query)

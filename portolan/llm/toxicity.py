@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.chunks import _FOLD, slices, text_bytes
-from portolan.llm.rows import sample_ids
+from portolan.llm.rows import bounded_sample
 
 FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6)
 MOST_TOXIC = 3_000
 MOST_UNLABELLED = 9_000
+MOST_CHARACTERS = 25_000_000  # of each of the two samples
 LEAST_TEXTS = 5
 CHANCE_FINDS = 0.01  # features expected to pass the test by chance
-EVEN = 3.0  # the logit of 0.95
+NO_EVIDENCE = -3.0  # score before the logistic function where nothing is known of toxic texts
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -103,13 +104,12 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rou
         sparsity: float = 1e-5, step: float = 0.5) -> tuple[np.ndarray, float]:
     """(weights, bias) with the least non-negative risk, by proximal gradient steps.
 
-    Texts are arrays of feature numbers.  No weight is negative: harmless words
-    excuse no others.  At last the scores are stretched, so that nearly all confirmed toxic
-    texts lie above 0.95 and texts without any evidence below 0.05.
+    Texts are arrays of feature numbers; `prior` is the share of toxic texts among the
+    unlabelled ones.  No weight is negative: harmless words excuse no others.
     """
     weights = np.zeros(1 << FEATURE_BITS)
     if not toxic or not unlabelled:
-        return weights, -EVEN
+        return weights, NO_EVIDENCE
     kept = telling_features(toxic, unlabelled, prior)
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[kept] = np.arange(len(kept))
@@ -134,29 +134,26 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rou
         b_square += slope.sum() ** 2
         w = np.maximum(w - step / np.sqrt(squares) * (gradient + sparsity), 0)
         b -= step / np.sqrt(b_square) * slope.sum()
-    evidence = np.bincount(row, w[column], len(texts))[is_toxic]
-    enough = np.quantile(evidence, 0.02) or evidence[evidence > 0].min(initial=1.0)
-    weights[kept] = w * 2 * EVEN / enough
-    return weights, -EVEN
+    weights[kept] = w
+    return weights, float(b)
 
 
 def learn(documents: DataFrame, labels: DataFrame, may_learn: Column,
           most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED) -> tuple[np.ndarray, float]:
-    """Fit on a bounded sample: `most_toxic` confirmed toxic texts and `most_unlabelled` others.
+    """Fit on bounded samples: `most_toxic` confirmed toxic texts and `most_unlabelled` of all texts.
 
     `may_learn` is a condition on doc_id that both must meet.  The class prior is the share
-    of toxic rows among the labelled ones.
+    of toxic rows among the labelled ones.  The unlabelled sample is drawn from all documents, known
+    toxic ones included, so that this share holds for it.  Without toxic labels or documents
+    every text gets the same low score; repeated labels count once.
     """
     allowed = labels.where(may_learn & F.col("toxic").isNotNull())
     share = allowed.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    positive = sample_ids(allowed.where("toxic = 1").select("doc_id"), most_toxic)
-    others = documents.where(may_learn).select("doc_id").join(positive, "doc_id", "left_anti")
-    chosen = positive.select("doc_id", F.lit(1).alias("toxic")).unionByName(
-        sample_ids(others, most_unlabelled).select("doc_id", F.lit(0).alias("toxic"))
-    )
-    texts = documents.select("doc_id", "text").where(may_learn).join(F.broadcast(chosen), "doc_id")
-    texts = texts.select("toxic", "text").limit(2 * (most_toxic + most_unlabelled))
-    rows = texts.mapInArrow(_features_of_texts, "toxic int, features binary").collect()
+    known, texts = documents.where(may_learn), []
+    for toxic, ids, most in ((1, allowed.where("toxic = 1"), most_toxic), (0, known, most_unlabelled)):
+        chosen = ids.select("doc_id").distinct().withColumn("toxic", F.lit(toxic))
+        texts.append(bounded_sample(known, chosen, most, MOST_CHARACTERS).select("toxic", "text"))
+    rows = texts[0].unionByName(texts[1]).mapInArrow(_features_of_texts, "toxic int, features binary").collect()
     toxic, unlabelled = ([np.frombuffer(r.features, np.uint32) for r in rows if r.toxic == t] for t in (1, 0))
     return fit(toxic, unlabelled, min(max(share, 1e-3), 0.9))
 

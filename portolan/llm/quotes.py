@@ -72,7 +72,8 @@ def held_keys(levels: Column) -> Column:
 
 
 def asked_keys(levels: Column) -> Column:
-    """(key, fit, chars) for all that a message quotes.  Greater fits are better evidence:
+    """(key, fit, chars, of) for all that a message quotes: `chars` characters of a passage of `of`.
+    Greater fits are better evidence:
 
     - sure: 2 if the deeper quotes agree too, or one side has none; 1 if only the passage is
       the same, 0 if only a line is
@@ -80,19 +81,20 @@ def asked_keys(levels: Column) -> Column:
     - agreed: how many whole levels are the same, tried in powers of two and all together
     """
 
-    def asked(key: Column, sure: Column, near: Column, agreed: Column, chars: Column) -> Column:
+    def asked(key: Column, sure: Column, near: Column, agreed: Column, chars: Column, of: Column) -> Column:
         fit = F.struct(sure.alias("sure"), near.alias("near"), agreed.alias("agreed"))
-        return F.struct(key.alias("key"), fit.alias("fit"), chars.alias("chars"))
+        return F.struct(key.alias("key"), fit.alias("fit"), chars.alias("chars"), of.alias("of"))
 
     def of_level(p: Column, i: Column) -> Column:
         rest, chars, near = F.size(levels) - i, p["whole"]["chars"], -i
         deeper = F.get(levels, i + 1)["whole"]["hash"]
+        of_lines = F.aggregate(p["lines"], F.lit(0), lambda total, l: total + l["chars"])
         counts = F.filter(F.sequence(F.lit(1), rest), lambda n: (n == rest) | (n.bitwiseAND(n - 1) == 0))
         whole = F.transform(counts, lambda n: asked(
-            _key(F.slice(levels, i + 1, n)), F.when((n > 1) | (rest == 1), 2).otherwise(1), near, n, chars))
-        lines = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"]), F.lit(0), near, F.lit(0), l["chars"]))
-        both = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"], deeper), F.lit(2), near, F.lit(1), l["chars"]))
-        alone = F.array(asked(_alone(p), F.lit(2), near, F.lit(1), chars))
+            _key(F.slice(levels, i + 1, n)), F.when((n > 1) | (rest == 1), 2).otherwise(1), near, n, chars, chars))
+        lines = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"]), F.lit(0), near, F.lit(0), l["chars"], of_lines))
+        both = F.transform(p["lines"], lambda l: asked(F.xxhash64(F.lit("line"), l["hash"], deeper), F.lit(2), near, F.lit(1), l["chars"], of_lines))
+        alone = F.array(asked(_alone(p), F.lit(2), near, F.lit(1), chars, chars))
         return F.when(rest > 1, F.concat(whole, alone, lines, both)).otherwise(F.concat(whole, lines))
 
     each = F.transform(levels, lambda p, i: F.when(p["level"] > 0, of_level(p, i)))
@@ -100,7 +102,7 @@ def asked_keys(levels: Column) -> Column:
 
 
 def latest_earlier(rows: DataFrame) -> DataFrame:
-    """The rows of (key, message_id, fit, chars) that have a fit, each with `parent_id`: the last
+    """The rows of (key, message_id, fit, ...) that have a fit, each with `parent_id`: the last
     smaller message_id among the rows of its key without one.  Rows that find none are left out.
 
     Rows are sorted over all partitions by key and message_id and looked through in order, so
@@ -126,15 +128,17 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Of messages with the same words the latest before the reply is taken whose own quotes
     agree with the reply's deeper ones.  If no message is known for the first level, the next
     one that names a message counts.  Where only lines are quoted, the parent is the message
-    that covers most of their characters.
+    that holds most of their characters, and more than half of those of the passage: a greeting
+    that two messages share links neither to the other.
     """
     split = messages.where(F.col("message_id").isNotNull()).select(
         "message_id", bound(quoted_lines(F.col("text")), quote_levels).alias("levels")
     ).checkpoint()
     held = split.select("message_id", F.explode(held_keys(F.col("levels"))).alias("key"))
-    asked = split.select("message_id", F.explode(asked_keys(F.col("levels"))).alias("a")).select("a.key", "message_id", "a.fit", "a.chars")
+    asked = split.select("message_id", F.explode(asked_keys(F.col("levels"))).alias("a")).select("a.key", "message_id", "a.fit", "a.chars", "a.of")
     found = latest_earlier(asked.unionByName(held, allowMissingColumns=True))
-    votes = found.groupBy("message_id", "fit", "parent_id").agg(F.sum("chars").alias("chars"))
+    votes = found.groupBy("message_id", "fit", "parent_id").agg(F.sum("chars").alias("chars"), F.max("of").alias("of"))
+    votes = votes.where(2 * F.col("chars") > F.col("of"))
     parents = votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("fit", "chars", "parent_id")).alias("parent_id"))
     return split.select("message_id").distinct().join(parents, "message_id", "left").select("message_id", "parent_id")
 

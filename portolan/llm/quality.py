@@ -24,12 +24,16 @@ al como con de del el en la las lo los más no para pero por que se su sus un un
 au avec ce dans des du elle est et il la le les ne ou par pas pour qui sur une
 """.split()
 
+# A word that ends in one of these closes a clause or sentence, whatever the language.
+CLOSING = list(".,;:!?…。，、；：！？।؟،؛")
+
 # name, measure, what it is divided by, lowest and highest accepted ratio
 RULES = [
     ("word_length", "word_chars", "n_words", 2.0, 15.0),
     ("symbols_per_word", "n_symbols", "n_words", None, 0.1),
     ("exclamations_per_word", "n_exclamations", "n_words", None, 0.3),
-    ("stop_words_per_word", "n_stop_words", "n_words", 0.05, None),
+    # Running text has function words.  In languages whose words are not listed, it has clauses.
+    ("prose_words_per_word", "n_prose_words", "n_words", 0.05, None),
     ("repeated_lines_per_line", "n_dup_lines", "n_lines", None, 0.5),
 ]
 FEWEST_WORDS = 10
@@ -73,9 +77,11 @@ def measures(text: Column) -> Column:
 
     def of_words(words: Column) -> list[Column]:
         stop = F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))
+        closing = F.filter(words, lambda w: F.right(w, F.lit(1)).isin(CLOSING))
         return [
             F.size(words).cast("long").alias("n_words"),
             F.size(stop).cast("long").alias("n_stop_words"),
+            (F.size(stop) + F.size(closing)).cast("long").alias("n_prose_words"),
             repeated_window_words(words).alias("n_repeat_words"),
         ]
 
@@ -92,7 +98,7 @@ def measures(text: Column) -> Column:
         bound(lines, lambda x: F.struct(*of_lines(x))).alias("l"),
     )
     return bound(counts, lambda c: F.struct(
-        *[c["w"][n].alias(n) for n in ("n_words", "n_stop_words", "n_repeat_words")],
+        *[c["w"][n].alias(n) for n in ("n_words", "n_stop_words", "n_prose_words", "n_repeat_words")],
         *[c["l"][n].alias(n) for n in ("n_lines", "n_dup_lines")],
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         count_characters(text, SYMBOLS).alias("n_symbols"),

@@ -69,7 +69,10 @@ def infer(counts: np.ndarray, chances: np.ndarray, penalty: float = PENALTY) ->
     alone = counts @ np.log(chances).T
     allowed = np.zeros_like(alone, dtype=np.float32)
     allowed[rows, alone.argmax(1)] = 1
-    best, score = allowed.copy(), alone.max(1) - cost
+    allowed_first = allowed.copy()
+    # Texts too short for an n-gram may be in any language.
+    allowed_first[counts.sum(1) == 0] = 1 / languages
+    best, score = allowed_first, alone.max(1) - cost
     if languages == 1:
         return best
     order = mixture(counts, chances, np.ones_like(allowed))[0]

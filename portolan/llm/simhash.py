@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.chunks import slices
+from portolan.operators.columns import free_name
 from portolan.operators.graph import components_of_edges
 
 MOST_BITS = 4
@@ -204,6 +205,7 @@ def keep_one(documents: DataFrame, shingle: int, most_bits: int = MOST_BITS) ->
     none; equal rows count once."""
     first = _components(documents, shingle, most_bits)[2]
     stays = first.select(F.col("first.doc_id").alias("_stays"), F.col("first.text_hash").alias("_stays_hash"))
-    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_stays")) & (F.col("_text_hash") == F.col("_stays_hash"))
-    return rows.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    hashed = free_name(documents, "_text_hash")
+    rows = documents.withColumn(hashed, F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(stays["_stays"]) & (rows[hashed] == stays["_stays_hash"])
+    return rows.join(stays, same, "left_semi").dropDuplicates(["doc_id", hashed]).drop(hashed)

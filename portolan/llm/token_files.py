@@ -27,14 +27,27 @@ from portolan.session import join_path
 FRAMES_PER_BATCH = 1000
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
+STORES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "gcs", "abfs", "abfss")
 INDEX = "doc_id long, part int, file string, frame long, start long, n_tokens long"
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI under which Arrow knows a folder that Hadoop writes as `file:/...` or `s3a://...`.
+
+    Raises ValueError for stores that Arrow cannot open.
+    """
+    known = re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", uri))
+    scheme = re.match(r"(\w+)://", known)
+    if scheme and scheme[1] not in STORES:
+        raise ValueError(f"token files can't be kept in {uri}: use one of {', '.join(STORES)} or a plain path")
+    return known
+
+
 def open_folder(uri: str):
-    """(file system, path) of a folder URI; Hadoop writes local ones as `file:/...`."""
+    """(file system, path) of a folder URI."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+    return fs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def seek_table(entries: list[tuple[int, int, int]]) -> bytes:
@@ -77,9 +90,11 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int, direct
     Files hold consecutive ranges of doc_id.  `vocabulary` is the JSON text of a tokenizer of
     the `tokenizers` library; `end_id` follows each document's ids.  Index columns: doc_id,
     part and file, frame, start (ids before the document in its file) and n_tokens.  A null
-    or empty text is its end id alone; rows with equal or null doc_id are kept each.
+    or empty text is its end id alone; rows with equal or null doc_id are kept each; an empty
+    table gives an empty index.
     """
     files = join_path(directory, "files")
+    arrow_uri(files)  # fails here, before any work, where Arrow has no such store
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash

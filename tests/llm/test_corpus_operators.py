@@ -208,6 +208,22 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert topk.search(topk.scaled_vectors(df.limit(0), 256), F.lit(True), 5).count() == 0
 
 
+def test_search_among_long_vectors_is_exact(spark):
+    rng = np.random.default_rng(4)
+    vectors = [[int(v) for v in rng.integers(-3, 4, 3)] for _ in range(60)]
+    vectors += [[int(v) * 2**20 + int(d) for v, d in zip(rng.integers(-9, 10, 3), rng.integers(-2, 3, 3))] for _ in range(60)]
+    vectors += [vectors[70], vectors[70], [2**30, 0, 1], [2**30, 0, 0], [1, 0, 0]]  # ties, and one beyond double precision
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in topk.search(topk.scaled_vectors(df, 256), F.lit(True), 4).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    for q, own in enumerate(vectors):
+        scores = sorted((-min(sum(a * b for a, b in zip(own, v)) * 256**2, 2**63 - 1), i) for i, v in enumerate(vectors) if i != q)
+        assert got[q] == {k: (i, -s) for k, (s, i) in enumerate(scores[:4], 1)}
+    huge = spark.createDataFrame([(1, [1e300, 1.0]), (2, [1e300, 0.0]), (3, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    assert topk.search(topk.scaled_vectors(huge, 256), F.lit(True), 5).where("rank = 1").count() == 3
+
+
 def test_search_among_zero_vectors_gives_the_smallest_ids():
     best = topk.TopK(np.array([0, 9]), np.array([[0.0, 0.0], [3.0, 4.0]]), np.array([0.0, 5.0]), 2)
     best.add_bucket(np.array([7, 8]), np.array([[1.0, 0.0], [2.0, 1.0]]))
@@ -229,6 +245,56 @@ def test_quality_measures_and_rules(spark, odd):
 STEMS = {"aa": ["lomi", "tura", "besk", "ondo"], "bb": ["xix", "queq", "wyrr", "zzax"], "cc": ["élan", "öhü", "ñaña", "çéç"]}
 
 
+def test_fingerprints_are_bit_majorities(spark):
+    from xxhash import xxh64_intdigest
+
+    texts = ["One two THREE four five", "a b", "Ä ä", "x " * 300, None, " "]
+    for r in simhash.fingerprints(documents(spark, texts), 4).collect():
+        own = (texts[r.doc_id] or "").translate({i: i + 32 for i in range(65, 91)}).encode().split()
+        shingles = [b" ".join(own[i : i + 4]) for i in range(max(len(own) - 3, 1))] if own else []
+        hashes = [xxh64_intdigest(x, 42) for x in shingles]
+        want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert r.bits % 2**64 == want
+
+
+def test_packing_over_several_blocks(spark, odd, monkeypatch):
+    whole = packing.pack_documents(odd, vocabulary("word_bpe_49k.json", None), 256, 2).collect()
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 1_500)
+    rows = packing.pack_documents(odd, vocabulary("word_bpe_49k.json", None), 256, 2).collect()
+    ids = lambda found, i: b"".join(bytes(r.ids) for r in sorted(found, key=lambda r: r.start) if r.doc_id == i)
+    assert all(ids(rows, i) == ids(whole, i) for i in range(len(ODD_TEXTS)))
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 256
+
+
+def test_empty_tables_give_empty_results(spark, odd):
+    none, labels = odd.limit(0).withColumn("lang", F.lit("aa")), spark.createDataFrame([], "doc_id long, toxic int")
+    assert toxicity.score_documents(none, *toxicity.learn(none, labels, F.lit(True))).count() == 0
+    assert language.identify(none, *language.learn(none, F.lit(True))).count() == 0
+    assert byte_bpe.encode_and_decode(none, vocabulary("byte_bpe_50k.tiktoken", None)).count() == 0
+    assert quality.judge(none).count() == quality.keep_good(none).count() == 0
+    assert quotes.build_conversations(none.withColumnRenamed("doc_id", "message_id")).count() == 0
+    folder = new_run_dir(spark, "no-tokens")
+    index = token_files.write_token_files(none, vocabulary("byte_bpe_50k.json", None), 2, folder)
+    assert token_files.read_token_files(spark, folder, index).count() == 0
+
+
+def test_one_row_of_each_group_keeps_all_its_columns(spark):
+    rows = [(1, "one text about cats", 5), (2, "one text about cats", 6)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string, _text_hash int"), 4)
+    assert [tuple(r) for r in kept.collect()] == rows[:1]
+
+
+def test_folders_that_token_files_can_lie_in():
+    assert token_files.arrow_uri("s3a://bucket/x") == "s3://bucket/x"
+    assert token_files.arrow_uri("file:/tmp/x") == "file:///tmp/x" and token_files.arrow_uri("/tmp/x") == "/tmp/x"
+    with pytest.raises(ValueError, match="token files"):
+        token_files.arrow_uri("dbfs://x/y")
+
+
 def test_languages_of_pure_and_mixed_texts(spark):
     rng = random.Random(1)
     rows = [(i, words(rng, STEMS[lang], 60), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 30)]
@@ -329,3 +395,6 @@ def test_pipeline_keeps_clean_documents(spark):
         kept.write.parquet(path)
         before, docs = docs.count(), spark.read.parquet(path)
         assert 0.8 * before < docs.count() < before + 1
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
+    assert packed.select("doc_id").distinct().count() == docs.count()
+    assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096

@@ -1,19 +1,20 @@
 """Keyed upserts into a versioned Parquet table: the latest row per key wins.
 
-Rows lie in parts, by a hash of the key or by a whole number the caller gives, such
-as the file month.  A merge finds the stored rows with the batch's keys, decides per
-key, and writes only the parts that change, under a new version.  Readers follow a
-manifest that names the version of every part; one small file added to it switches
-them over in a single step, so a merge that stops halfway changes nothing for them.
-"Latest" is an ordering over columns: merging a batch twice, or an older batch after
-a newer one, changes nothing.
-
-Files of earlier versions stay, so readers that began before a merge can finish.
+The table is a set of pieces.  A merge writes the rows it adds or changes as new pieces, and
+writes an old piece again only if it held a row that is replaced.  Such pieces are found
+through a Bloom filter over the keys of each, so a small batch reads few of them.  Callers
+may place rows by a whole number, such as the file month, so that readers can skip folders.
+
+Readers follow a manifest that lists all pieces; one small file added to it switches them over
+in a single step, so a merge that stops halfway changes nothing for them.  "Latest" is an
+ordering over columns: merging a batch twice, or an older batch after a newer one, changes
+nothing.  Files of earlier versions stay, so readers that began before a merge can finish.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +23,86 @@ from portolan.operators.checks import read_if_present
 from portolan.operators.dedup import latest_by_key
 from portolan.session import join_path, shared_dir
 
-PART, VERSION = "_part", "_version"
-MANIFEST = "merge bigint, part bigint, version bigint, buckets int"
+PART, VERSION, STORED = "_part", "_version", "_stored"
+MANIFEST = "merge bigint, part bigint, version bigint, n_rows bigint, blocks int"
+ROWS_PER_PART = 1_000_000  # where the caller gives no place
+MOST_PIECES = 8  # of one part; more are put together
+
+# Bloom filters lie in blocks of as many bits as Spark's bitmap functions take.
+BLOCK_BITS = 32_768
+BITS_PER_KEY = 24
+PROBES = 8
+MOST_PROBED = 20_000  # keys; of more, some would pass every filter by chance
 
 
 def _manifest(spark: SparkSession, table: str) -> list:
-    """(merge, part, version, buckets) of every part as of the last finished merge."""
+    """(merge, part, version, n_rows, blocks) of every piece as of the last finished merge."""
     entries = read_if_present(spark, join_path(table, "manifest"))
     if entries is None:
         return []
     last = entries.agg(F.max("merge")).first()[0]
-    return entries.where(F.col("merge") == last).collect()
+    return entries.where((F.col("merge") == last) & F.col("part").isNotNull()).collect()
 
 
-def _read_parts(spark: SparkSession, table: str, entries: list) -> DataFrame | None:
+def _read_pieces(spark: SparkSession, table: str, entries: list) -> DataFrame | None:
+    """The rows of some pieces, with their part and version."""
     data = join_path(table, "data")
     paths = [join_path(data, f"{VERSION}={e['version']}", f"{PART}={e['part']}") for e in entries]
-    return spark.read.option("basePath", data).parquet(*paths).drop(VERSION) if paths else None
+    return spark.read.option("basePath", data).parquet(*paths) if paths else None
+
+
+def _bits(keys: Sequence[str]) -> tuple[Column, Column]:
+    """(hash that chooses the block, positions of a key's bits within it)."""
+    columns = [F.col(f"`{k}`") for k in keys]
+    second = F.xxhash64(*columns, F.lit(1))
+    start, step = second.bitwiseAND(BLOCK_BITS - 1), F.shiftright(second, 15).bitwiseAND(BLOCK_BITS - 1).bitwiseOR(F.lit(1))
+    positions = F.array(*[(start + i * step).bitwiseAND(BLOCK_BITS - 1) for i in range(PROBES)])
+    return F.xxhash64(*columns), positions
+
+
+def write_key_filters(spark: SparkSession, table: str, version: int, sizes: dict[int, int], keys: Sequence[str]) -> dict[int, int]:
+    """Store a Bloom filter for each part of a new version; returns the number of blocks of each."""
+    blocks = {p: 1 << max(0, -(-n * BITS_PER_KEY // BLOCK_BITS) - 1).bit_length() for p, n in sizes.items()}
+    chosen = spark.createDataFrame(list(blocks.items()), "part bigint, blocks int")
+    which, positions = _bits(keys)
+    rows = _read_pieces(spark, table, [{"version": version, "part": p} for p in sizes])
+    marked = rows.select(F.col(PART).cast("bigint").alias("part"), which.alias("h"), positions.alias("bits"))
+    marked = marked.join(F.broadcast(chosen), "part")  # one row per part
+    marked = marked.select("part", "blocks", F.pmod("h", F.col("blocks")).alias("block"), F.explode("bits").alias("bit"))
+    filters = marked.groupBy("part", "blocks", "block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    filters.write.mode("overwrite").parquet(join_path(table, "keys", f"{VERSION}={version}"))
+    return blocks
+
+
+def pieces_with(spark: SparkSession, table: str, entries: list, ids: DataFrame, keys: Sequence[str]) -> list:
+    """The pieces that may hold one of the keys `ids`: all that do, and a few others by chance."""
+    if not entries or ids.limit(MOST_PROBED + 1).count() > MOST_PROBED:
+        return entries
+    which, positions = _bits(keys)
+    sizes = F.array(*[F.lit(b) for b in sorted({e["blocks"] for e in entries})])
+    asked = ids.select(which.alias("h"), positions.alias("asked"), F.explode(sizes).alias("blocks"))
+    asked = asked.withColumn("block", F.pmod("h", F.col("blocks")))
+    base = join_path(table, "keys")
+    paths = [join_path(base, f"{VERSION}={v}") for v in sorted({e["version"] for e in entries})]
+    filters = spark.read.option("basePath", base).parquet(*paths)
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(F.col("bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.call_function("bit_get", byte, (bit % 8).cast("int")) == 1
+
+    # At most MOST_PROBED keys meet one block of each piece.
+    found = filters.join(F.broadcast(asked), ["blocks", "block"]).where(F.forall("asked", is_set))
+    hit = {(r["part"], r[VERSION]) for r in found.select("part", VERSION).distinct().collect()}
+    return [e for e in entries if (e["part"], e["version"]) in hit]
+
+
+def _to_put_together(entries: list) -> list:
+    """Pieces of parts that have too many: all but the largest of each."""
+    by_part: dict[int, list] = {}
+    for e in entries:
+        by_part.setdefault(e["part"], []).append(e)
+    crowded = [sorted(pieces, key=lambda e: e["n_rows"])[:-1] for pieces in by_part.values() if len(pieces) >= MOST_PIECES]
+    return [e for pieces in crowded for e in pieces]
 
 
 def merge_latest(
@@ -54,49 +118,53 @@ def merge_latest(
     with the greatest `order` (nulls earliest, ties broken by the other columns).
     `key` is one column or several; null keys are keys like any other.
 
-    `part` places a row by a whole number computed from it; without it rows are
-    spread over `buckets` parts by their key, as many as the session has shuffle
-    partitions when the table is first written.  Later merges keep that number.
-    One merge at a time may run on a table.
+    `part` places a row by a whole number computed from it; without it the rows of a large
+    batch are spread by their key, over `buckets` parts at most (by default as many as the
+    session has shuffle partitions).  One merge at a time may run on a table.
     """
     shared_dir(spark)
     entries = _manifest(spark, table)
-    if entries:
-        buckets = entries[0]["buckets"]
-    elif buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [key] if isinstance(key, str) else list(key)
-    if part is None:
-        part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    place = F.coalesce(part.cast("bigint"), F.lit(-1))
-    winners = latest_by_key(batch, keys, order)
-    current = _read_parts(spark, table, entries)
-    if current is not None:
-        ids = winners.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-        match = F.lit(True)
-        for i, k in enumerate(keys):
-            match = match & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-        ids = ids.checkpoint()
-        replaced = current.join(ids, match, "left_semi").checkpoint()
-        winners = latest_by_key(replaced.select(*batch.columns).unionByName(winners), keys, order)
-    changed = winners.withColumn(PART, place).checkpoint()
-    touched = {r[0] for r in changed.select(PART).distinct().collect()}
-    if current is not None:
-        touched |= {r[0] for r in replaced.select(PART).distinct().collect()}
-        kept = current.where(F.col(PART).isin(sorted(touched))).join(ids, match, "left_anti")
-        changed = changed.unionByName(kept.select(*changed.columns))
-    if not touched:
+    incoming = latest_by_key(batch, keys, order).withColumn(STORED, F.lit(False)).checkpoint()
+    ids = incoming.select(*keys)
+    candidates = _read_pieces(spark, table, pieces_with(spark, table, entries, ids, keys))
+    changed, replaced = incoming, None
+    if candidates is not None:
+        replaced = candidates.join(ids, _same(candidates, ids, keys), "left_semi").checkpoint()
+        known = replaced.select(*batch.columns, F.lit(True).alias(STORED))
+        # Of equal rows the stored one stays, so nothing is written for it.
+        changed = latest_by_key(known.unionByName(incoming), keys, order)
+        changed = changed.where(~F.col(STORED)).checkpoint()
+    n_changed = changed.count()
+    if not n_changed:
         return
+    if part is None:
+        most = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        part = F.pmod(F.xxhash64(*keys), F.lit(min(most, -(-n_changed // ROWS_PER_PART))))
+    written = [changed.drop(STORED).withColumn(PART, F.coalesce(part.cast("bigint"), F.lit(-1)))]
+    rewritten = {(e["part"], e["version"]): e for e in _to_put_together(entries)}
+    if replaced is not None:
+        lost = replaced.join(changed, _same(replaced, changed, keys), "left_semi").select(PART, VERSION).distinct().collect()
+        rewritten |= {(e["part"], e["version"]): e for e in entries if (e["part"], e["version"]) in {tuple(r) for r in lost}}
+    if rewritten:
+        kept = _read_pieces(spark, table, list(rewritten.values()))
+        written.append(kept.join(changed, _same(kept, changed, keys), "left_anti").select(*written[0].columns))
     merge = 1 + max((e["merge"] for e in entries), default=0)
-    version = join_path(table, "data", f"{VERSION}={merge}")
     # A merge that stopped before its manifest entry left files under this version.
-    changed.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(version)
-    written = {r[0] for r in spark.read.parquet(version).select(PART).distinct().collect()}
-    rows = [(merge, e["part"], e["version"], buckets) for e in entries if e["part"] not in touched]
-    rows += [(merge, p, merge, buckets) for p in sorted(written)]
-    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
+    rows = reduce(DataFrame.unionByName, written).hint("rebalance", PART)
+    rows.write.mode("overwrite").partitionBy(PART).parquet(join_path(table, "data", f"{VERSION}={merge}"))
+    stored = spark.read.parquet(join_path(table, "data", f"{VERSION}={merge}"))
+    sizes = {r[PART]: r["count"] for r in stored.groupBy(PART).count().collect()}
+    blocks = write_key_filters(spark, table, merge, sizes, keys)
+    pieces = [(merge, e["part"], e["version"], e["n_rows"], e["blocks"]) for e in entries if (e["part"], e["version"]) not in rewritten]
+    pieces += [(merge, p, merge, n, blocks[p]) for p, n in sorted(sizes.items())]
+    spark.createDataFrame(pieces, MANIFEST).coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
+
+
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The content of a keyed table as of the last finished merge."""
-    return _read_parts(spark, table, _manifest(spark, table)).drop(PART)
+    return _read_pieces(spark, table, _manifest(spark, table)).drop(PART, VERSION)

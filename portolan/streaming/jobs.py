@@ -112,7 +112,8 @@ def dedup_arrivals(
     rows = arrival_stream(spark, landing, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table, batch, "cic_id", DELIVERY_ORDER)
+        month = F.col("i94yr") * 100 + F.col("i94mon")
+        merge_latest(batch.sparkSession, table, batch, "cic_id", DELIVERY_ORDER, part=month)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _start(spark, writer, every, until_done)

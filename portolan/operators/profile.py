@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.operators.quantiles import exact_quantiles
+from portolan.operators.quantiles import counted_values, quantiles_of, sample_spread
 
 
 def long_values(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
@@ -41,10 +41,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
     """The same figures over (column_name, value) rows, one row per entry of `names`;
     n is 0 where none has a value."""
-    stats = exact_quantiles(values, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, by=["column_name"])
-    present = values.where("value is not null and not isnan(value)")
-    spread = present.groupBy("column_name").agg(F.stddev_samp("value").alias("stddev"))
-    stats = stats.join(spread, "column_name")
+    counts = counted_values(values, "value", ["column_name"])
+    stats = quantiles_of(counts, {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["column_name"]).checkpoint()
+    stats = stats.join(sample_spread(counts, stats, ["column_name"]), "column_name")
     return every_name(stats, names).select("column_name", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
@@ -131,20 +130,18 @@ def profile_duplicates(df: DataFrame, table_name: str, keys: Sequence[str]) -> D
 
 def profile_outliers(df: DataFrame, exprs: Mapping[str, Column], k: float = 1.5) -> DataFrame:
     """Interquartile-range outliers per named expression: quartiles, fences and counts beyond them."""
-    values = long_values(df, exprs)
-    quart = every_name(exact_quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, by=["column_name"]), list(exprs))
-    quart = quart.checkpoint()
+    counted = counted_values(long_values(df, exprs), "value", ["column_name"])
+    quart = every_name(quantiles_of(counted, {"q1": 0.25, "q3": 0.75}, ["column_name"]), list(exprs)).checkpoint()
     iqr = F.col("q3") - F.col("q1")
     bounds = quart.select(
         "column_name", "n", "q1", "q3",
         (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"),
     )
-    clean = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
     # One row per profiled expression: a bounded side, safe to broadcast.
-    joined = clean.join(F.broadcast(bounds.select("column_name", "lower", "upper")), "column_name")
+    joined = counted.join(F.broadcast(bounds.select("column_name", "lower", "upper")), "column_name")
     counts = joined.groupBy("column_name").agg(
-        F.count_if(F.col("value") < F.col("lower")).alias("n_below"),
-        F.count_if(F.col("value") > F.col("upper")).alias("n_above"),
+        F.sum(F.when(F.col("_v") < F.col("lower"), F.col("_c"))).alias("n_below"),
+        F.sum(F.when(F.col("_v") > F.col("upper"), F.col("_c"))).alias("n_above"),
     )
     out = bounds.join(counts, "column_name", "left").select(
         "column_name", "n", "q1", "q3", "lower", "upper",

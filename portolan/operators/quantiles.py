@@ -27,6 +27,19 @@ def _same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return left.join(renamed, cond, how).drop(*[f"_r{i}" for i in range(len(keys))])
 
 
+def counted_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """(*by, _v, _c, _part): each different non-null, non-NaN value of a group with its number of rows.
+
+    They are sorted over all partitions and written out, so `df` is read only once however
+    often they are used.
+    """
+    shared_dir(df.sparkSession)
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.repartitionByRange(*by, "_v").sortWithinPartitions(*by, "_v").checkpoint()
+    return counts.withColumn("_part", F.spark_partition_id())
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Per group of `by`: n, mean, min, max and one column per entry of `probs`.
 
@@ -34,14 +47,28 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: S
     values, interpolating linearly between neighbours (pandas' default).  Groups are
     null-safe: a null key is a group of its own.  A group without values has no row.
     """
-    shared_dir(df.sparkSession)
     keys = list(by) or ["_all"]
-    source = df if by else df.withColumn("_all", F.lit(0))
-    values = source.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
-    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v").checkpoint()
-    counts = counts.withColumn("_part", F.spark_partition_id())
+    counts = counted_values(df if by else df.withColumn("_all", F.lit(0)), value, keys)
+    return quantiles_of(counts, probs, keys).select(*by, "n", "mean", "min", "max", *probs)
+
+
+def sample_spread(counts: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(*keys, stddev): the sample standard deviation of each group of `counted_values`, given its
+    `mean`; null for a single value.
+
+    Deviations are taken from the mean before they are squared, and what the rounded mean is
+    off by is taken out again, so values far from zero lose no digits.
+    """
+    off = F.col("_v") - F.col("mean")
+    sums = _same(counts, means.select(*keys, "mean"), keys).groupBy(*keys).agg(
+        F.sum("_c").alias("_n"), F.sum(F.col("_c") * off).alias("_off"), F.sum(F.col("_c") * off * off).alias("_squares")
+    )
+    squares = F.greatest(F.col("_squares") - F.col("_off") * F.col("_off") / F.col("_n"), F.lit(0.0))
+    return sums.select(*keys, F.when(F.col("_n") > 1, F.sqrt(squares / (F.col("_n") - 1))).alias("stddev"))
+
 
+def quantiles_of(counts: DataFrame, probs: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
+    """What `exact_quantiles` gives, from the `counted_values` of at least one key column."""
     # One row per group and partition it reaches: small, whatever the data.
     parts = counts.groupBy(*keys, "_part").agg(
         F.sum("_c").alias("_rows"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"),
@@ -70,5 +97,4 @@ def exact_quantiles(df: DataFrame, value: str, probs: Mapping[str, float], by: S
     quantiles = found.groupBy(*keys).agg(
         *[F.sum(F.when(F.col("_j") == j, parts_of)).alias(name) for j, name in enumerate(probs)]
     )
-    out = _same(groups, quantiles, keys)
-    return out.select(*by, "n", "mean", "min", "max", *probs)
+    return _same(groups, quantiles, keys).select(*keys, "n", "mean", "min", "max", *probs)

@@ -76,6 +76,33 @@ def test_describe_numeric_small(spark):
     assert one.stddev is None and one.q50 == 5.0
 
 
+def test_spread_of_values_far_from_zero(spark):
+    rng = np.random.default_rng(3)
+    values = 1e9 + rng.integers(0, 9, 5000) * 0.125
+    df = spark.createDataFrame([(float(v), float(-v), 7.0) for v in values], "a double, b double, c double").repartition(7)
+    got = {r.column_name: r for r in describe_numeric(df).collect()}
+    assert got["a"].stddev == pytest.approx(float(np.std(values, ddof=1)), rel=1e-9) == got["b"].stddev
+    assert got["a"].mean == pytest.approx(float(values.mean()), rel=1e-15) and got["c"].stddev == 0
+
+
+def test_profiles_of_values_read_the_table_once(spark):
+    from portolan.operators.profile import profile_outliers
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [(float(v), None) for v in [1, 2, 2, 3, 3, 3, 4, 90, -70]]
+    df = spark.createDataFrame(rows, "a double, b double").mapInArrow(count, "a double, b double")
+    assert {r.column_name: r.n for r in describe_numeric(df).collect()} == {"a": 9, "b": 0}
+    assert reads.value == 9
+    out = {r.column_name: (r.n, r.n_below, r.n_above) for r in profile_outliers(df, {"a": F.col("a"), "b": F.col("b")}).collect()}
+    assert out == {"a": (9, 1, 1), "b": (0, 0, 0)} and reads.value == 18
+
+
 def test_profiles_small(spark):
     df = spark.createDataFrame(
         [(1, "a", float("nan")), (1, "a", float("nan")), (1, "b", 1.0), (2, None, None), (None, "", 2.0)],
@@ -165,6 +192,54 @@ def test_merge_keeps_its_layout_and_replaces_in_one_step(spark, monkeypatch):
     assert {r.mon for r in read_merged(spark, table).collect()} == {3} and read_merged(spark, table).count() == 40
 
 
+def _pieces(spark, table):
+    """(part, version, rows) that the last merge lists."""
+    from portolan.operators.merge import _manifest
+
+    return {(e["part"], e["version"], e["n_rows"]) for e in _manifest(spark, table)}
+
+
+def test_merge_writes_only_what_changes(spark, monkeypatch):
+    from portolan.operators import merge
+
+    table = new_run_dir(spark, "merge-small") + "/t.parquet"
+    rows = lambda low, high, mon: spark.range(low, high).select(F.col("id").alias("k"), F.lit(mon).alias("mon"))
+    month = F.col("mon")
+    for mon in (1, 2, 3):
+        merge_latest(spark, table, rows(20_000 * mon, 20_000 * (mon + 1), mon), "k", ["mon"], part=month)
+    before = _pieces(spark, table)
+    assert before == {(1, 1, 20_000), (2, 2, 20_000), (3, 3, 20_000)}
+
+    read = []
+    monkeypatch.setattr(merge, "_read_pieces", lambda s, t, e, f=merge._read_pieces: read.append({(x["part"], x["version"]) for x in e}) or f(s, t, e))
+    merge_latest(spark, table, rows(100_000, 100_100, 3), "k", ["mon"], part=month)
+    assert _pieces(spark, table) == before | {(3, 4, 100)} and read[0] == set()  # no old piece is even opened
+    merge_latest(spark, table, rows(40_000, 40_001, 4), "k", ["mon"], part=month)  # replaces one row of month 2
+    assert _pieces(spark, table) == {(1, 1, 20_000), (3, 3, 20_000), (3, 4, 100), (2, 5, 19_999), (4, 5, 1)}
+    merge_latest(spark, table, rows(40_000, 40_001, 4), "k", ["mon"], part=month)
+    merge_latest(spark, table, rows(40_000, 40_100, 1), "k", ["mon"], part=month)  # older than what is stored
+    assert max(v for _, v, _ in _pieces(spark, table)) == 5
+    assert read_merged(spark, table).groupBy("mon").count().where("count > 0").count() == 4
+    assert read_merged(spark, table).count() == read_merged(spark, table).select("k").distinct().count() == 60_100
+
+
+def test_many_small_merges_equal_one_rule(spark, monkeypatch):
+    from portolan.operators import merge
+
+    monkeypatch.setattr(merge, "MOST_PIECES", 3)
+    monkeypatch.setattr(merge, "ROWS_PER_PART", 20)
+    rng, table, want = random.Random(5), new_run_dir(spark, "merge-random") + "/t.parquet", {}
+    for step in range(9):
+        monkeypatch.setattr(merge, "MOST_PROBED", rng.choice([0, 1000]))  # with and without the key filters
+        batch = [(rng.choice([None, *range(60)]), rng.choice(["a", None]), rng.randrange(6), step) for _ in range(rng.choice([1, 9, 50]))]
+        for k, g, mon, s in batch:
+            want[k, g] = max(want.get((k, g), (-1, -1)), (mon, s))
+        merge_latest(spark, table, spark.createDataFrame(batch, "k int, g string, mon int, s int"), ["k", "g"], ["mon"], buckets=4)
+        got = {(r.k, r.g): (r.mon, r.s) for r in read_merged(spark, table).collect()}
+        assert got == want and read_merged(spark, table).count() == len(want)
+    assert len(_pieces(spark, table)) <= 4 * 4
+
+
 def test_describe_keeps_columns_without_values(spark):
     df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
     got = {r.column_name: r for r in describe_numeric(df).collect()}

@@ -68,6 +68,7 @@ def repeat_record_conflicts(arrivals: DataFrame) -> DataFrame:
     agreeing), and only the rows of ids that fail it are compared column by
     column.
     """
+    shared_dir(arrivals.sparkSession)
     cols = arrivals.columns
     rest = [c for c in cols if c != "cic_id"]
     repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
@@ -109,6 +110,7 @@ def monthly_quality_scorecard(arrivals: DataFrame, cities: DataFrame) -> DataFra
     repeats need whole rows compared, but only rows of ids that occur more than
     once can repeat, so only those rows are grouped on all their columns.
     """
+    shared_dir(arrivals.sparkSession)
     month = [F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")]
     ports = F.broadcast(cities.select(F.col("code").alias("_code")).distinct())
     flagged = arrivals.join(ports, F.col("i94port") == F.col("_code"), "left")
@@ -201,7 +203,6 @@ def run_rename_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_repeat_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    shared_dir(spark)
     return repeat_record_conflicts(read_arrivals(spark, root))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,8 @@ def scan_csv(
 
     Every value stays a string unless a `schema` is given; an empty
     field reads as null; a quoted `""` inside a value reads as one quote.  Text
-    such as `NA` stays text.
+    such as `NA` stays text.  With `multiLine="true"` quoted values may hold line breaks; each
+    file is then read by one task.
     """
     reader = (
         spark.read.option("header", "true")
@@ -121,17 +122,23 @@ def stage_to_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 def scan_line_range(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
     """Lines `[first, last)` of each text file at `path`, counted from 0.
 
-    Returns (file, line_no, line).  Each file is read whole by one task, which
-    suits small description files; many files are read in parallel.  A carriage
-    return before the line feed stays part of the line.
+    Returns (file, line_no, line).  A large file is read in several splits at once: each counts its
+    own lines, and the sum of those before it gives its first number.  Compressed files have
+    one split.  A carriage return before the line feed stays part of the line; a line feed at
+    the end of a file begins no further line.
     """
-    text = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value"
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_begin"), "value",
+        F.monotonically_increasing_id().alias("_at"),  # rows of a split are numbered in order, without gaps
     )
-    lines = text.select("file", F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line"))
-    return lines.where((F.col("line_no") >= first) & (F.col("line_no") < last)).select(
-        "file", F.col("line_no").cast("bigint").alias("line_no"), "line"
+    splits = text.groupBy("file", "_begin").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file").orderBy("_begin").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    wanted = splits.where((F.col("_before") < last) & (F.col("_before") + F.col("_lines") > first))
+    lines = text.join(wanted.drop("_lines"), ["file", "_begin"]).select(
+        "file", (F.col("_at") - F.col("_first") + F.col("_before")).alias("line_no"), F.col("value").alias("line")
     )
+    return lines.where((F.col("line_no") >= first) & (F.col("line_no") < last))
 
 
 def lookup_from_pairs(

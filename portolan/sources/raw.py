@@ -79,11 +79,11 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
 
 def read_demographics_csv(spark: SparkSession, path: str) -> DataFrame:
     """City demographics from semicolon-delimited text with a header, all values text."""
-    df = snake_case_columns(scan_csv_delimited(spark, path, sep=";"))
+    df = snake_case_columns(scan_csv_delimited(spark, path, sep=";", multiLine="true"))
     return _declared(df, "city demographics", schemas.DEMOGRAPHICS)
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     """The airport code list from comma-delimited text with a header, all values text."""
-    df = snake_case_columns(scan_csv(spark, path))
+    df = snake_case_columns(scan_csv(spark, path, multiLine="true"))
     return _declared(df, "airport codes", schemas.AIRPORTS)

@@ -158,6 +158,18 @@ def test_change_feed_on_made_up_deliveries(spark):
     assert got == [(2016, 1, 1.0, "new"), (2016, 3, 1.0, "changed"), (2016, 3, 2.0, "new")]
 
 
+def test_jobs_that_cut_lineage_set_up_their_folder(spark, small_root, monkeypatch):
+    from portolan.plans import lookups
+    from portolan.sources.raw import read_label_lines
+
+    asked = []
+    monkeypatch.setattr(records, "shared_dir", asked.append)
+    arrivals = read_arrivals(spark, small_root)
+    records.monthly_quality_scorecard(arrivals, lookups.cities(read_label_lines(spark, small_root)))
+    records.repeat_record_conflicts(arrivals)
+    assert asked == [spark, spark]
+
+
 def test_sink_create_refuses_existing(spark, small_root):
     from portolan.sources.files import sink_parquet_create
 

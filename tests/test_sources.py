@@ -45,6 +45,38 @@ def test_line_ranges_lf_and_crlf(spark):
     assert got == [("crlf.txt", 1, "one\r"), ("crlf.txt", 2, "two\r"), ("lf.txt", 1, "one"), ("lf.txt", 2, "two")]
 
 
+def test_one_large_file_is_numbered_over_many_splits(spark):
+    import os
+
+    folder = _local(new_run_dir(spark, "long-lines"))
+    os.makedirs(folder)
+    lines = ["" if i % 7 == 0 else f"line {i} " + "é" * (i * 37 % 400) for i in range(4000)]
+    for name, end in (("a.txt", "\n"), ("b.txt", "")):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(lines) + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+        found = scan_line_range(spark, folder, 990, 3500)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        got = sorted((r.file[-5:], r.line_no, r.line) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(name, i, lines[i]) for name in ("a.txt", "b.txt") for i in range(990, 3500)]
+
+
+def test_text_values_with_line_breaks(spark):
+    from portolan import schemas
+    from portolan.sources.files import scan_csv_inferred, write_delimited_text
+    from portolan.sources.raw import read_airports_csv
+
+    path = new_run_dir(spark, "line-breaks")
+    values = {c: "x" for c in schemas.AIRPORT_COLUMNS} | {"name": 'North\n"Field", east\r\nside '}
+    write_delimited_text(spark.createDataFrame([tuple(values.values())] * 2, schemas.AIRPORTS), path)
+    assert [r.name for r in read_airports_csv(spark, path).collect()] == [values["name"]] * 2
+    assert [r.name for r in scan_csv_inferred(spark, path, multiLine="true").collect()] == [values["name"]] * 2
+
+
 def test_lookup_from_pairs(spark):
     df = lookup_from_pairs(spark, [("101", "A"), ("102", "B")], "country")
     assert df.columns == ["code", "country"] and df.count() == 2

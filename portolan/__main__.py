@@ -15,9 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.plans import analysis, arrivals, incremental, linkage, loads, models, places, publish, quality, records
+from portolan.plans import analysis, arrivals, deliveries, incremental, linkage, loads, models, places, publish, quality, records
 
-MODULES = (analysis, arrivals, incremental, linkage, loads, models, places, publish, quality, records)
+MODULES = (analysis, arrivals, deliveries, incremental, linkage, loads, models, places, publish, quality, records)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -36,10 +36,11 @@ CHECK_REPORT = T.StructType(
 )
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing readable is there."""
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing readable is there.  A known `schema`
+    saves looking at its files first."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 

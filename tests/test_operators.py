@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -284,3 +285,24 @@ def test_exact_quantiles_without_groups_and_many_groups(spark):
     grouped = spark.createDataFrame([(g, float(v)) for g in range(30) for v in range(g + 1)], "g int, v double")
     got = {r.g: r.q50 for r in exact_quantiles(grouped, "v", {"q50": 0.5}, by=["g"]).collect()}
     assert got == {g: g / 2 for g in range(30)}
+
+
+def test_contents_compare_as_bags_of_rows(spark):
+    from portolan.operators.content import compare_contents, content_hash
+
+    rng = random.Random(8)
+    row = lambda: (rng.choice([None, 1, 2]), rng.choice([None, "", "a", "A"]), rng.choice([None, 0.5]))
+    schema = "a int, b string, c double"
+    for _ in range(4):
+        left = [row() for _ in range(60)]
+        right = left[rng.randrange(5):] + [row() for _ in range(rng.randrange(5))]
+        rng.shuffle(right)
+        a, b = Counter(left), Counter(right)
+        dfs = [spark.createDataFrame(rows, schema).repartition(3) for rows in (left, right)]
+        assert tuple(compare_contents(*dfs).first()) == (len(left), len(right), (a - b).total(), (b - a).total())
+        assert (content_hash(dfs[0]) == content_hash(dfs[1])) == (a == b)
+        assert content_hash(dfs[0]) == content_hash(dfs[0].repartition(2, "b"))
+    other = spark.createDataFrame(left, "a int, b string, d double")
+    assert tuple(compare_contents(dfs[0], other).first()) == (60, 60, 60, 60)
+    none = dfs[0].limit(0)
+    assert tuple(compare_contents(none, none).first()) == (0, 0, 0, 0)

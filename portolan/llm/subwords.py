@@ -24,6 +24,7 @@ NGRAMS = (3, 4)
 DIMENSIONS = 8
 MOST_TEXTS = 4_000
 MOST_CHARACTERS = 12_000_000
+SLICE_BYTES = 1_000_000  # of texts at once; their features take about a hundred times as much
 PASSES = 3
 RATE = 0.5
 
@@ -81,7 +82,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _counted_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(label, vectors, counts): the different features of each text and how often each occurs."""
     for batch in batches:
-        for at, texts in slices(batch.column(1)):
+        for at, texts in slices(batch.column(1), SLICE_BYTES):
             text, number = features(texts)
             pairs, counts = np.unique(text * (1 << BITS) + number, return_counts=True)
             bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << BITS)
@@ -145,7 +146,7 @@ def score_documents(documents: DataFrame, evidence: np.ndarray, bias: float) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in slices(batch.column(1)):
+            for at, texts in slices(batch.column(1), SLICE_BYTES):
                 text, number = features(texts)
                 total = np.bincount(text, model.value[number], len(texts))
                 mean = bias + total / np.maximum(np.bincount(text, minlength=len(texts)), 1)

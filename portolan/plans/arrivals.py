@@ -457,6 +457,30 @@ def stratified_sample_arrivals(arrivals: DataFrame, fraction: float = 0.01, seed
     )
 
 
+def departure_curve_by_visa(arrivals: DataFrame, end_of_data: date = END_OF_DATA) -> DataFrame:
+    """Per visa type and day since arrival on which records leave: how many were still present, how
+    many left, and the share of all that stays longer (the product-limit estimate).
+
+    Records that have not left count as present until `end_of_data`.  Windows run over one row per
+    visa type and day.
+    """
+    last_day = (end_of_data - date(1960, 1, 1)).days  # as a SAS day number
+    stays = arrivals.groupBy("cic_id").agg(F.floor(F.min("arrdate")).alias("_from"), F.floor(F.max("depdate")).alias("_to"))
+    stays = stays.select(
+        F.col("cic_id").alias("_id"), (F.coalesce("_to", F.lit(last_day)) - F.col("_from")).cast("int").alias("day"),
+        F.col("_to").isNotNull().alias("left"),
+    ).where("day >= 0")
+    types = arrivals.select("cic_id", "visatype").distinct()
+    days = types.join(stays, types["cic_id"].eqNullSafe(stays["_id"])).groupBy("visatype", "day").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("left").alias("n_left")
+    )
+    onward = Window.partitionBy("visatype").orderBy(F.desc("day"))
+    leaving = days.withColumn("n_at_risk", F.sum("_n").over(onward)).where("n_left > 0")
+    upto = Window.partitionBy("visatype").orderBy("day")
+    share = F.product(1 - F.col("n_left") / F.col("n_at_risk")).over(upto)
+    return leaving.select("visatype", "day", "n_at_risk", "n_left", share.alias("share_present"))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -546,3 +570,7 @@ def run_approx_distinct_arrivals_by_country(spark: SparkSession, root: str) -> D
 
 def run_stratified_sample_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return stratified_sample_arrivals(read_arrivals(spark, root))
+
+
+def run_departure_curve_by_visa(spark: SparkSession, root: str) -> DataFrame:
+    return departure_curve_by_visa(read_arrivals(spark, root))

@@ -14,10 +14,19 @@ from portolan.session import join_path
 DELIVERY = "delivery"  # column with the number of the delivery that added a row
 
 
+def numbers_in(spark: SparkSession, path: str) -> list[int]:
+    """The delivery numbers on the list at `path`, rising."""
+    listed = read_if_present(spark, path, "number bigint")
+    return [] if listed is None else sorted({r[0] for r in listed.collect()})
+
+
+def list_number(spark: SparkSession, path: str, number: int) -> None:
+    spark.createDataFrame([(number,)], "number bigint").coalesce(1).write.mode("append").parquet(path)
+
+
 def finished(spark: SparkSession, table: str) -> list[int]:
     """The numbers of the deliveries in `table`, rising."""
-    listed = read_if_present(spark, join_path(table, "finished"), "number bigint")
-    return [] if listed is None else sorted({r[0] for r in listed.collect()})
+    return numbers_in(spark, join_path(table, "finished"))
 
 
 def read_deliveries(spark: SparkSession, table: str, numbers: list[int] | None = None) -> DataFrame | None:
@@ -31,5 +40,4 @@ def read_deliveries(spark: SparkSession, table: str, numbers: list[int] | None =
 def add_delivery(spark: SparkSession, table: str, number: int, rows: DataFrame) -> None:
     """Write `rows` as delivery `number` and list it as finished."""
     rows.write.mode("overwrite").parquet(join_path(table, "rows", f"{DELIVERY}={number}"))
-    listed = spark.createDataFrame([(number,)], "number bigint").coalesce(1)
-    listed.write.mode("append").parquet(join_path(table, "finished"))
+    list_number(spark, join_path(table, "finished"), number)

@@ -35,13 +35,19 @@ PROBES = 8
 MOST_PROBED = 20_000  # keys; of more, some would pass every filter by chance
 
 
-def _manifest(spark: SparkSession, table: str) -> list:
-    """(merge, part, version, n_rows, blocks) of every piece as of the last finished merge."""
-    entries = read_if_present(spark, join_path(table, "manifest"))
-    if entries is None:
+def last_merge(spark: SparkSession, table: str) -> int:
+    """The number of the last finished merge, or 0."""
+    entries = read_if_present(spark, join_path(table, "manifest"), MANIFEST)
+    return 0 if entries is None else entries.agg(F.max("merge")).first()[0] or 0
+
+
+def _manifest(spark: SparkSession, table: str, merge: int | None = None) -> list:
+    """(merge, part, version, n_rows, blocks) of every piece as of one merge, by default the last."""
+    number = merge or last_merge(spark, table)
+    if not number:
         return []
-    last = entries.agg(F.max("merge")).first()[0]
-    return entries.where((F.col("merge") == last) & F.col("part").isNotNull()).collect()
+    entries = spark.read.schema(MANIFEST).parquet(join_path(table, "manifest"))
+    return entries.where((F.col("merge") == number) & F.col("part").isNotNull()).collect()
 
 
 def _read_pieces(spark: SparkSession, table: str, entries: list) -> DataFrame | None:
@@ -149,22 +155,44 @@ def merge_latest(
     if rewritten:
         kept = _read_pieces(spark, table, list(rewritten.values()))
         written.append(kept.join(changed, _same(kept, changed, keys), "left_anti").select(*written[0].columns))
-    merge = 1 + max((e["merge"] for e in entries), default=0)
+    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in rewritten], reduce(DataFrame.unionByName, written), keys)
+
+
+def _switch(spark: SparkSession, table: str, kept: list, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Write `rows` as new pieces, then let readers see them and the `kept` ones, and no others."""
+    merge = 1 + last_merge(spark, table)
     # A merge that stopped before its manifest entry left files under this version.
-    rows = reduce(DataFrame.unionByName, written).hint("rebalance", PART)
-    rows.write.mode("overwrite").partitionBy(PART).parquet(join_path(table, "data", f"{VERSION}={merge}"))
-    stored = spark.read.parquet(join_path(table, "data", f"{VERSION}={merge}"))
-    sizes = {r[PART]: r["count"] for r in stored.groupBy(PART).count().collect()}
-    blocks = write_key_filters(spark, table, merge, sizes, keys)
-    pieces = [(merge, e["part"], e["version"], e["n_rows"], e["blocks"]) for e in entries if (e["part"], e["version"]) not in rewritten]
+    path = join_path(table, "data", f"{VERSION}={merge}")
+    rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+    written = read_if_present(spark, path)  # no files if there are no rows
+    sizes = {} if written is None else {r[PART]: r["count"] for r in written.groupBy(PART).count().collect()}
+    blocks = write_key_filters(spark, table, merge, sizes, keys) if sizes else {}
+    pieces = [(merge, e["part"], e["version"], e["n_rows"], e["blocks"]) for e in kept]
     pieces += [(merge, p, merge, n, blocks[p]) for p, n in sorted(sizes.items())]
-    spark.createDataFrame(pieces, MANIFEST).coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
+    listed = spark.createDataFrame(pieces or [(merge, None, None, None, None)], MANIFEST)
+    listed.coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
+
+
+def replace_part(spark: SparkSession, table: str, part: int, rows: DataFrame, key: str | Sequence[str], place: Column) -> None:
+    """Take all rows of a part out of the table and put `rows` in, each in the part `place`, in one step.
+
+    No other part may hold a key of `rows`.  Without such a part nothing changes.
+    """
+    shared_dir(spark)
+    entries = _manifest(spark, table)
+    kept = [e for e in entries if e["part"] != part]
+    if len(kept) < len(entries):
+        keys = [key] if isinstance(key, str) else list(key)
+        _switch(spark, table, kept, rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))), keys)
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The content of a keyed table as of the last finished merge."""
-    return _read_pieces(spark, table, _manifest(spark, table)).drop(PART, VERSION)
+def read_merged(spark: SparkSession, table: str, merge: int | None = None) -> DataFrame:
+    """The content of a keyed table as of one merge, by default the last finished one."""
+    rows = _read_pieces(spark, table, _manifest(spark, table, merge))
+    if rows is None:  # all rows were taken out
+        rows = spark.read.parquet(join_path(table, "data")).where(F.lit(False))
+    return rows.drop(PART, VERSION)

@@ -75,30 +75,58 @@ def audit_lake_tables(spark: SparkSession, out: str) -> DataFrame:
 def check_foreign_keys(arrivals: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Orphans of the four documented foreign keys of the star schema.
 
-    Country codes match when the double equals the code text read as an integer.
+    Country codes match when the double equals the code text read as an integer.  Arrivals
+    are read and shuffled once: each row gives one row to the fact table and to either
+    dimension, and the distinct ones serve all four checks.
     """
-    fact = tables.fact_immigration(arrivals)
-    immigrants = tables.dim_immigrants(arrivals)
-    flights = tables.dim_flight_details(arrivals)
-    countries = lookups.countries(label_lines)
-    code_num = F.col("code").try_cast("bigint").cast("double")
-    specs = [
-        ("dim_immigrants", "cit", immigrants, "countries", "code", countries, code_num),
-        ("dim_immigrants", "res", immigrants, "countries", "code", countries, code_num),
-        ("dim_immigrants", "cic_id", immigrants, "fact_immigration", "cic_id", fact, F.col("cic_id")),
-        ("dim_flight_details", "cic_id", flights, "fact_immigration", "cic_id", fact, F.col("cic_id")),
+    sources = {"fact_immigration": {"cic_id": "cic_id"}, "dim_immigrants": tables.IMMIGRANT_SOURCE,
+               "dim_flight_details": tables.FLIGHT_SOURCE}
+    names = sorted({column for source in sources.values() for column in source.values()})
+    kinds = {c: arrivals.schema[c].dataType for c in names}
+    row_of = [
+        F.struct(F.lit(table).alias("table"), *[
+            (F.col(c) if c in source.values() else F.lit(None).cast(kinds[c])).alias(c) for c in names
+        ])
+        for table, source in sources.items()
     ]
-    parts = []
-    for child_t, child_c, child, parent_t, parent_c, parent, parent_key in specs:
-        orphans = checks.foreign_key_orphans(child, F.col(child_c), parent, parent_key)
-        parts.append(
-            orphans.select(
-                F.lit(child_t).alias("child_table"), F.lit(child_c).alias("child_column"),
-                F.lit(parent_t).alias("parent_table"), F.lit(parent_c).alias("parent_column"),
-                "n_orphan_rows", "n_orphan_values",
-            )
-        )
-    return profile.union_all(parts)
+    rows = arrivals.select(F.explode(F.array(*row_of)).alias("_r")).select("_r.*").distinct()
+
+    held = rows.groupBy("cic_id").agg(*[F.count_if(F.col("table") == t).alias(t) for t in sources])
+    orphan = F.col("cic_id").isNotNull() & (F.col("fact_immigration") == 0)
+    by_record = held.agg(*[
+        F.struct(
+            F.coalesce(F.sum(F.when(orphan, F.col(t))), F.lit(0)).alias("n_orphan_rows"),
+            F.count_if(orphan & (F.col(t) > 0)).alias("n_orphan_values"),
+        ).alias(t)
+        for t in ("dim_immigrants", "dim_flight_details")
+    ])
+
+    # Only traveller rows hold these two columns.
+    codes = F.explode(F.array(*[F.struct(F.lit(n).alias("column"), F.col(c).alias("code")) for n, c in (("cit", "i94cit"), ("res", "i94res"))]))
+    used = rows.select(codes.alias("_c")).groupBy("_c.column", "_c.code").agg(F.count(F.lit(1)).alias("n"))
+    known = lookups.countries(label_lines).select(F.col("code").try_cast("bigint").cast("double").alias("code")).distinct()
+    unknown = used.where("code IS NOT NULL").join(known, "code", "left_anti")
+    by_code = unknown.agg(*[
+        F.struct(
+            F.coalesce(F.sum(F.when(F.col("column") == n, F.col("n"))), F.lit(0)).alias("n_orphan_rows"),
+            F.count_if(F.col("column") == n).alias("n_orphan_values"),
+        ).alias(n)
+        for n in ("cit", "res")
+    ])
+
+    def report(counts: DataFrame, keys: list[tuple[str, str, str, str, str]]) -> DataFrame:
+        parts = ("child_table", "child_column", "parent_table", "parent_column")
+        entries = [
+            F.struct(*[F.lit(v).alias(p) for p, v in zip(parts, key)], *[F.col(name)[n].alias(n) for n in ("n_orphan_rows", "n_orphan_values")])
+            for name, *key in keys
+        ]
+        return counts.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+
+    return report(by_code, [
+        ("cit", "dim_immigrants", "cit", "countries", "code"), ("res", "dim_immigrants", "res", "countries", "code"),
+    ]).unionByName(report(by_record, [
+        (t, t, "cic_id", "fact_immigration", "cic_id") for t in ("dim_immigrants", "dim_flight_details")
+    ]))
 
 
 def reconcile_counts(arrivals: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ started with the RocksDB state store, which keeps it on disk.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portolan import schemas
 from portolan.functions.dates import sas_days_to_date
+from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_deliveries
 from portolan.operators.merge import merge_latest, read_merged
 from portolan.plans.tables import FACT_COLUMNS, warehouse_arrivals
 
@@ -38,11 +37,30 @@ def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def _replace_with(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _start_totals(
+    spark: SparkSession, totals: DataFrame, table: str, checkpoint: str, every: str | None, until_done: bool
+) -> StreamingQuery:
+    """Keep running totals in `table`: each batch adds only the groups that it changed."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        add_delivery(session, table, 1 + max(finished(session, table), default=0), batch)
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _start(spark, writer, every, until_done)
+
+
+def read_totals(spark: SparkSession, table: str, groups: list[str]) -> DataFrame | None:
+    """The current totals per group, as of the last finished batch; None before the first.
 
-    return write
+    Totals never fall, so the greatest of each group is the current one.  A batch that is
+    repeated after a restart therefore changes nothing.
+    """
+    rows = read_deliveries(spark, table)
+    if rows is None:
+        return None
+    totals = [c for c in rows.columns if c not in (*groups, DELIVERY)]
+    return rows.groupBy(*groups).agg(*[F.max(c).alias(c) for c in totals])
 
 
 def _start(spark: SparkSession, writer, every: str | None, until_done: bool, path: str | None = None) -> StreamingQuery:
@@ -64,26 +82,26 @@ def daily_port_counts(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
     files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
-    """Distinct records per (port, arrival date), rewritten to `out` after every batch."""
+    """Distinct records per (port, arrival date); read them with `read_port_counts`."""
     rows = arrival_stream(spark, landing, files_per_batch).select(
         F.col("i94port").alias("port"), sas_days_to_date("arrdate").alias("arrival_date"), "cic_id"
     )
     counts = rows.dropDuplicates(["port", "arrival_date", "cic_id"]).groupBy("port", "arrival_date").agg(
         F.count(F.lit(1)).alias("arrivals")
     )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_with(out))
-    )
-    return _start(spark, writer, every, until_done)
+    return _start_totals(spark, counts, out, checkpoint, every, until_done)
+
+
+def read_port_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    return read_totals(spark, table, ["port", "arrival_date"])
 
 
 def quality_monitor(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
     files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
-    """Per-file counters: rows and null cit, port, address, gender and departure."""
+    """Per-file counters: rows and null cit, port, address, gender and departure.
+    Read them with `read_quality_monitor`."""
     rows = arrival_stream(spark, landing, files_per_batch)
     counters = rows.groupBy(
         F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")
@@ -95,12 +113,11 @@ def quality_monitor(
         F.count_if(F.col("gender").isNull()).alias("n_null_gender"),
         F.count_if(F.col("depdate").isNull()).alias("n_null_departure"),
     )
-    writer = (
-        counters.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_with(out))
-    )
-    return _start(spark, writer, every, until_done)
+    return _start_totals(spark, counters, out, checkpoint, every, until_done)
+
+
+def read_quality_monitor(spark: SparkSession, table: str) -> DataFrame | None:
+    return read_totals(spark, table, ["year", "month"])
 
 
 def dedup_arrivals(

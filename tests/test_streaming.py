@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from portolan import schemas
+from portolan.operators import ledger
 from portolan.session import join_path, new_run_dir
 from portolan.streaming import jobs
 
@@ -28,14 +29,17 @@ def test_streams_over_landed_files(spark):
     monitor = join_path(run, "monitor")
     running = jobs.quality_monitor(spark, join_path(landing, "month-*"), monitor, join_path(run, "m-ckpt"), every="1 second")
     running.processAllAvailable()
-    first = {(r.year, r.month): (r.n_rows, r.n_null_port, r.n_null_gender) for r in spark.read.parquet(monitor).collect()}
+    first = {(r.year, r.month): (r.n_rows, r.n_null_port, r.n_null_gender) for r in jobs.read_quality_monitor(spark, monitor).collect()}
     assert first == {(2016, 1): (3, 1, 1)}
     spark.createDataFrame(feb, schemas.ARRIVALS).write.parquet(join_path(landing, "month-02"))
     running.processAllAvailable()
     running.stop()
-    second = {(r.year, r.month): (r.n_rows, r.n_null_departure) for r in spark.read.parquet(monitor).collect()}
+    second = {(r.year, r.month): (r.n_rows, r.n_null_departure) for r in jobs.read_quality_monitor(spark, monitor).collect()}
     assert second == {(2016, 1): (3, 0), (2016, 2): (2, 1)}
 
+    # The second file's batch writes its own counters alone.
+    assert ledger.read_deliveries(spark, monitor).where("month = 1").count() == 1
+
     table = join_path(run, "latest")
     jobs.dedup_arrivals(spark, join_path(landing, "month-*"), table, join_path(run, "d-ckpt"), files_per_batch=1)
     latest = {r.cic_id: (r.i94mon, r.i94port) for r in jobs.read_keyed(spark, table).collect()}

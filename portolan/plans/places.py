@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from portolan.functions.labels import strip_whitespace
 from portolan.functions.numbers import parse_decimal, parse_integer
+from portolan.operators.nearest import nearest_place
 from portolan.plans import lookups
+from portolan.plans.tables import us_open_airports
 from portolan.sources.raw import read_airports, read_arrivals, read_demographics, read_label_lines
 
 # Race groups reported as columns, with the output column of each.
@@ -177,6 +179,15 @@ def airport_coordinates_parsed(airports: DataFrame) -> DataFrame:
     )
 
 
+def nearest_large_airport(airports: DataFrame) -> DataFrame:
+    """For each US airport that is not closed, the nearest other large one among them and its distance."""
+    kept = us_open_airports(airports)
+    position = airport_coordinates_parsed(kept).select(F.col("ident").alias("id"), "longitude", "latitude")
+    large = kept.where(F.col("type") == "large_airport").select(F.col("ident").alias("id")).distinct()
+    found = nearest_place(position, position.join(large, "id", "left_semi"))
+    return found.select(F.col("id").alias("ident"), F.col("nearest_id").alias("nearest_ident"), "distance_km")
+
+
 def airports_with_iata(airports: DataFrame) -> DataFrame:
     """Every airport row that carries an IATA code, repeats included."""
     return airports.where(F.col("iata_code").isNotNull())
@@ -235,6 +246,10 @@ def run_airport_coordinates_parsed(spark: SparkSession, root: str) -> DataFrame:
     return airport_coordinates_parsed(read_airports(spark, root))
 
 
+def run_nearest_large_airport(spark: SparkSession, root: str) -> DataFrame:
+    return nearest_large_airport(read_airports(spark, root))
+
+
 def run_airports_with_iata(spark: SparkSession, root: str) -> DataFrame:
     return airports_with_iata(read_airports(spark, root))
 

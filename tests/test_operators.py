@@ -15,6 +15,7 @@ from portolan.operators.dedup import latest_by_key
 from portolan.operators.filters import dropna_any, filter_include_exclude, filter_not_in
 from portolan.operators.graph import connected_components
 from portolan.operators.merge import merge_latest, read_merged
+from portolan.operators.nearest import nearest_place
 from portolan.operators.profile import describe_numeric, profile_duplicates, profile_missing
 from portolan.operators.quantiles import exact_quantiles
 from portolan.session import new_run_dir
@@ -306,3 +307,24 @@ def test_contents_compare_as_bags_of_rows(spark):
     assert tuple(compare_contents(dfs[0], other).first()) == (60, 60, 60, 60)
     none = dfs[0].limit(0)
     assert tuple(compare_contents(none, none).first()) == (0, 0, 0, 0)
+
+
+def test_nearest_places_across_seams(spark):
+    """Made-up places at the date line, the poles and on top of each other, against all pairs."""
+    rng = np.random.default_rng(5)
+    points = [("a", 180.0, 0.0), ("b", -180.0, 0.01), ("c", 12.0, 90.0), ("d", -100.0, 89.9), ("e", 0.0, 0.0), ("f", 0.0, 0.0), ("g", None, 1.0), ("h", 181.0, 1.0)]
+    points += [(f"r{i}", float(x), float(y)) for i, (x, y) in enumerate(zip(rng.uniform(-180, 180, 150), rng.uniform(-90, 90, 150)))]
+    points += [(f"s{i}", 10 + float(x), 50 + float(y)) for i, (x, y) in enumerate(rng.normal(0, 0.05, (60, 2)))]
+    places = spark.createDataFrame(points, "id string, longitude double, latitude double")
+    targets = [p for i, p in enumerate(points) if i < 8 or i % 3 == 0]
+
+    def km(p, q):
+        (a, b), (c, d) = np.radians(p[1:]), np.radians(q[1:])
+        return 2 * 6371 * np.arcsin(np.sqrt(min(1, np.sin((d - b) / 2) ** 2 + np.cos(b) * np.cos(d) * np.sin((c - a) / 2) ** 2)))
+
+    on_earth = lambda p: p[1] is not None and abs(p[1]) <= 180
+    want = {p[0]: min((round(km(p, q), 6), q[0]) for q in targets if on_earth(q) and q[0] != p[0]) if on_earth(p) else None for p in points}
+    got = nearest_place(places, places.where(F.col("id").isin([t[0] for t in targets]))).collect()
+    assert {r.id: (round(r.distance_km, 6), r.nearest_id) if r.nearest_id else None for r in got} == want
+    alone = nearest_place(places.where("id IN ('a', 'b')"), places.where("id = 'a'")).collect()
+    assert {r.id: r.nearest_id for r in alone} == {"a": None, "b": "a"}

@@ -22,6 +22,8 @@ RAW_KEYS = {
     "airport_codes": ["ident"],
 }
 
+ROWS_PER_TASK = 250_000
+
 
 def warehouse_tables(spark: SparkSession, out: str) -> dict[str, DataFrame | None]:
     """Each expected warehouse table under `out`, or None where it is missing."""
@@ -130,7 +132,12 @@ def check_foreign_keys(arrivals: DataFrame, label_lines: DataFrame) -> DataFrame
 
 
 def reconcile_counts(arrivals: DataFrame) -> DataFrame:
-    """Raw arrivals against the fact and both traveller dimensions, by rows and record ids."""
+    """Raw arrivals against the fact and both traveller dimensions, by rows and record ids.
+
+    Rows are spread by record id first, over more tasks the more there are; all tables are
+    then built and compared within them.
+    """
+    arrivals = arrivals.repartition(1 + arrivals.count() // ROWS_PER_TASK, "cic_id")
     targets = {
         "fact_immigration": tables.fact_immigration(arrivals),
         "dim_immigrants": tables.dim_immigrants(arrivals),

@@ -12,6 +12,7 @@ from portolan import schemas
 from portolan.functions.dates import format_iso_date as iso_date_text
 from portolan.operators.checks import check_unique_key as unique_key_report
 from portolan.operators.columns import rename_by_position as rename_positionally
+from portolan.operators.content import row_digests
 from portolan.operators.filters import dropna_any, filter_not_in
 from portolan.plans import lookups
 from portolan.session import join_path, new_run_dir, shared_dir
@@ -106,31 +107,26 @@ def monthly_quality_scorecard(arrivals: DataFrame, cities: DataFrame) -> DataFra
     null genders and departures before arrival.
 
     Row counters are one grouped pass with map-side combining; port codes come
-    from the bounded port section of the label file and are broadcast.  Exact
-    repeats need whole rows compared, but only rows of ids that occur more than
-    once can repeat, so only those rows are grouped on all their columns.
+    from the bounded port section of the label file and are broadcast.  Whole
+    rows are compared by their digests, so they are never shuffled.
     """
-    shared_dir(arrivals.sparkSession)
     month = [F.col("i94yr").cast("int").alias("year"), F.col("i94mon").cast("int").alias("month")]
     ports = F.broadcast(cities.select(F.col("code").alias("_code")).distinct())
     flagged = arrivals.join(ports, F.col("i94port") == F.col("_code"), "left")
     counters = flagged.groupBy(*month).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("cic_id").alias("n_distinct_ids"),
         F.count_if(F.col("i94port").isNull()).alias("n_null_port"),
         F.count_if(F.col("i94port").isNotNull() & F.col("_code").isNull()).alias("n_unknown_port"),
         F.count_if(F.col("gender").isNull()).alias("n_null_gender"),
         F.count_if(F.col("depdate") < F.col("arrdate")).alias("n_dep_before_arr"),
     )
-    repeated = arrivals.groupBy("cic_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
-    # Few rows repeat an id; they are written out once for the passes below.
-    candidates = arrivals.join(repeated.select("cic_id"), "cic_id", "left_semi").checkpoint()
-    whole_rows = candidates.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeats = whole_rows.groupBy(*month).agg((F.sum("_c") - F.count(F.lit(1))).alias("_repeats"))
-    out = counters.join(repeats, ["year", "month"], "left")
-    return out.select(
-        "year", "month", "n_rows", "n_distinct_ids",
-        F.coalesce(F.col("_repeats"), F.lit(0)).cast("bigint").alias("n_exact_repeats"),
+    rows = arrivals.select(*month, "cic_id", *row_digests(arrivals)).distinct()
+    ids = rows.groupBy("year", "month", "cic_id").agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = ids.groupBy("year", "month").agg(F.sum("_rows").alias("_rows"), F.count("cic_id").alias("n_distinct_ids"))
+    same = counters["year"].eqNullSafe(distinct["year"]) & counters["month"].eqNullSafe(distinct["month"])
+    return counters.join(distinct, same).select(
+        counters["year"], counters["month"], "n_rows", "n_distinct_ids",
+        (F.col("n_rows") - F.col("_rows")).alias("n_exact_repeats"),
         "n_null_port", "n_unknown_port", "n_null_gender", "n_dep_before_arr",
     )
 

@@ -385,3 +385,24 @@ def test_audit_reports_empty_and_partitioned_tables(spark, small_root):
     assert got["nothing_yet"] == (0, "empty")
     assert got["split"] == (3, "ok")
     assert got["city_stats"][1] == "ok" and len(got) == 4
+
+
+def test_reconciliation_uses_more_tasks_for_more_rows(spark, small_root, monkeypatch):
+    arrivals = read_arrivals(spark, small_root)
+    want = sorted(quality.reconcile_counts(arrivals).collect())
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    report = quality.reconcile_counts(arrivals)
+    tasks = 1 + arrivals.count() // 100
+    assert f"], {tasks}" in report._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(report.collect()) == want
+
+
+def test_scorecard_compares_whole_rows_by_digest(spark, small_root):
+    from portolan.plans import lookups
+    from portolan.sources.raw import read_label_lines
+
+    arrivals = read_arrivals(spark, small_root)
+    card = records.monthly_quality_scorecard(arrivals.unionAll(arrivals), lookups.cities(read_label_lines(spark, small_root)))
+    plan = card._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "occup#" in line]
+    assert sum(r.n_exact_repeats for r in card.collect()) == 2 * arrivals.count() - arrivals.distinct().count()

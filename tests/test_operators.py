@@ -328,3 +328,29 @@ def test_nearest_places_across_seams(spark):
     assert {r.id: (round(r.distance_km, 6), r.nearest_id) if r.nearest_id else None for r in got} == want
     alone = nearest_place(places.where("id IN ('a', 'b')"), places.where("id = 'a'")).collect()
     assert {r.id: r.nearest_id for r in alone} == {"a": None, "b": "a"}
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_rows_not_in_another_table(spark, monkeypatch, most):
+    from portolan.operators import common
+
+    monkeypatch.setattr(common, "MOST_BROADCAST", most)
+    # Nulls in different columns give equal hashes but are different keys.
+    rows = spark.createDataFrame([("a", None, 1), (None, "a", 2), (None, None, 3), ("b", "c", 4)], "x string, y string, n int")
+    known = spark.createDataFrame([("a", None), (None, None), ("d", "e")], "x string, y string")
+    assert {r.n for r in common.not_in(rows, known, ["x", "y"]).collect()} == {2, 4}
+    assert common.common_keys(rows, known, ["x", "y"]).columns == [common.KEY_HASH]  # all that is compared at first
+
+
+def test_quantiles_spread_many_values_over_more_tasks(spark, monkeypatch):
+    from portolan.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "VALUES_PER_TASK", 10)
+    before, seen = spark.conf.get(quantiles.PARTITIONS), []
+    keep = quantiles.tasks_for
+    monkeypatch.setattr(quantiles, "tasks_for", lambda s, n: seen.append(n) or keep(s, n))
+    got = exact_quantiles(spark.range(1001), "id", {"q50": 0.5}).first()
+    assert (got.n, got.q50, seen) == (1001, 500.0, [1001])
+    with keep(spark, 1001):
+        assert int(spark.conf.get(quantiles.PARTITIONS)) >= 101
+    assert spark.conf.get(quantiles.PARTITIONS) == before

@@ -2,8 +2,9 @@
 
 The table is a set of pieces.  A merge writes the rows it adds or changes as new pieces, and
 writes an old piece again only if it held a row that is replaced.  Such pieces are found
-through a Bloom filter over the keys of each, so a small batch reads few of them.  Callers
-may place rows by a whole number, such as the file month, so that readers can skip folders.
+through the stored hashes of their keys, so a small batch reads few of them.  A large batch is
+compared with all pieces by hashes alone; whole rows are read again only where they match, and
+pieces are rewritten where they lie.  Callers may place rows by a whole number, such as the file month, so that readers can skip folders.
 
 Readers follow a manifest that lists all pieces; one small file added to it switches them over
 in a single step, so a merge that stops halfway changes nothing for them.  "Latest" is an
@@ -20,19 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.checks import read_if_present
+from portolan.operators.common import KEY_HASH, common_keys, few, key_hash, with_keys
 from portolan.operators.dedup import latest_by_key
 from portolan.session import join_path, shared_dir
 
 PART, VERSION, STORED = "_part", "_version", "_stored"
-MANIFEST = "merge bigint, part bigint, version bigint, n_rows bigint, blocks int"
+MANIFEST = "merge bigint, part bigint, version bigint, n_rows bigint"
 ROWS_PER_PART = 1_000_000  # where the caller gives no place
 MOST_PIECES = 8  # of one part; more are put together
 
-# Bloom filters lie in blocks of as many bits as Spark's bitmap functions take.
-BLOCK_BITS = 32_768
-BITS_PER_KEY = 24
-PROBES = 8
-MOST_PROBED = 20_000  # keys; of more, some would pass every filter by chance
+MOST_PROBED = 20_000  # keys; more are looked for in all pieces
 
 
 def last_merge(spark: SparkSession, table: str) -> int:
@@ -42,7 +40,7 @@ def last_merge(spark: SparkSession, table: str) -> int:
 
 
 def _manifest(spark: SparkSession, table: str, merge: int | None = None) -> list:
-    """(merge, part, version, n_rows, blocks) of every piece as of one merge, by default the last."""
+    """(merge, part, version, n_rows) of every piece as of one merge, by default the last."""
     number = merge or last_merge(spark, table)
     if not number:
         return []
@@ -57,47 +55,24 @@ def _read_pieces(spark: SparkSession, table: str, entries: list) -> DataFrame |
     return spark.read.option("basePath", data).parquet(*paths) if paths else None
 
 
-def _bits(keys: Sequence[str]) -> tuple[Column, Column]:
-    """(hash that chooses the block, positions of a key's bits within it)."""
-    columns = [F.col(f"`{k}`") for k in keys]
-    second = F.xxhash64(*columns, F.lit(1))
-    start, step = second.bitwiseAND(BLOCK_BITS - 1), F.shiftright(second, 15).bitwiseAND(BLOCK_BITS - 1).bitwiseOR(F.lit(1))
-    positions = F.array(*[(start + i * step).bitwiseAND(BLOCK_BITS - 1) for i in range(PROBES)])
-    return F.xxhash64(*columns), positions
-
-
-def write_key_filters(spark: SparkSession, table: str, version: int, sizes: dict[int, int], keys: Sequence[str]) -> dict[int, int]:
-    """Store a Bloom filter for each part of a new version; returns the number of blocks of each."""
-    blocks = {p: 1 << max(0, -(-n * BITS_PER_KEY // BLOCK_BITS) - 1).bit_length() for p, n in sizes.items()}
-    chosen = spark.createDataFrame(list(blocks.items()), "part bigint, blocks int")
-    which, positions = _bits(keys)
-    rows = _read_pieces(spark, table, [{"version": version, "part": p} for p in sizes])
-    marked = rows.select(F.col(PART).cast("bigint").alias("part"), which.alias("h"), positions.alias("bits"))
-    marked = marked.join(F.broadcast(chosen), "part")  # one row per part
-    marked = marked.select("part", "blocks", F.pmod("h", F.col("blocks")).alias("block"), F.explode("bits").alias("bit"))
-    filters = marked.groupBy("part", "blocks", "block").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    filters.write.mode("overwrite").parquet(join_path(table, "keys", f"{VERSION}={version}"))
-    return blocks
+def write_key_hashes(spark: SparkSession, table: str, version: int, keys: Sequence[str]) -> dict[int, int]:
+    """Store the hash of each key of a new version with its part; returns the number of rows of each part."""
+    rows = read_if_present(spark, join_path(table, "data", f"{VERSION}={version}"))
+    if rows is None:  # no files if there are no rows
+        return {}
+    path = join_path(table, "keys", f"{VERSION}={version}")
+    rows.select(F.col(PART).cast("bigint").alias("part"), key_hash(keys)).write.mode("overwrite").parquet(path)
+    return {r["part"]: r["count"] for r in spark.read.parquet(path).groupBy("part").count().collect()}
 
 
 def pieces_with(spark: SparkSession, table: str, entries: list, ids: DataFrame, keys: Sequence[str]) -> list:
-    """The pieces that may hold one of the keys `ids`: all that do, and a few others by chance."""
-    if not entries or ids.limit(MOST_PROBED + 1).count() > MOST_PROBED:
+    """The pieces that may hold one of the keys `ids`; for many keys, all pieces."""
+    if not entries or ids.count() > MOST_PROBED:
         return entries
-    which, positions = _bits(keys)
-    sizes = F.array(*[F.lit(b) for b in sorted({e["blocks"] for e in entries})])
-    asked = ids.select(which.alias("h"), positions.alias("asked"), F.explode(sizes).alias("blocks"))
-    asked = asked.withColumn("block", F.pmod("h", F.col("blocks")))
     base = join_path(table, "keys")
     paths = [join_path(base, f"{VERSION}={v}") for v in sorted({e["version"] for e in entries})]
-    filters = spark.read.option("basePath", base).parquet(*paths)
-
-    def is_set(bit: Column) -> Column:
-        byte = F.conv(F.hex(F.substring(F.col("bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        return F.call_function("bit_get", byte, (bit % 8).cast("int")) == 1
-
-    # At most MOST_PROBED keys meet one block of each piece.
-    found = filters.join(F.broadcast(asked), ["blocks", "block"]).where(F.forall("asked", is_set))
+    stored = spark.read.option("basePath", base).parquet(*paths)
+    found = stored.join(F.broadcast(ids.select(key_hash(keys))), KEY_HASH, "left_semi")  # at most MOST_PROBED keys
     hit = {(r["part"], r[VERSION]) for r in found.select("part", VERSION).distinct().collect()}
     return [e for e in entries if (e["part"], e["version"]) in hit]
 
@@ -131,45 +106,52 @@ def merge_latest(
     shared_dir(spark)
     entries = _manifest(spark, table)
     keys = [key] if isinstance(key, str) else list(key)
-    incoming = latest_by_key(batch, keys, order).withColumn(STORED, F.lit(False)).checkpoint()
-    ids = incoming.select(*keys)
-    candidates = _read_pieces(spark, table, pieces_with(spark, table, entries, ids, keys))
-    changed, replaced = incoming, None
+    changed = latest_by_key(batch, keys, order).checkpoint()
+    candidates = _read_pieces(spark, table, pieces_with(spark, table, entries, changed.select(*keys), keys))
+    lost = None  # stored rows that are replaced
     if candidates is not None:
-        replaced = candidates.join(ids, _same(candidates, ids, keys), "left_semi").checkpoint()
-        known = replaced.select(*batch.columns, F.lit(True).alias(STORED))
+        hashes = common_keys(changed, candidates, keys)
+        known = with_keys(candidates, hashes, keys).checkpoint()
+        rivals = with_keys(changed, hashes, keys).withColumn(STORED, F.lit(False))
         # Of equal rows the stored one stays, so nothing is written for it.
-        changed = latest_by_key(known.unionByName(incoming), keys, order)
-        changed = changed.where(~F.col(STORED)).checkpoint()
+        best = latest_by_key(known.select(*batch.columns, F.lit(True).alias(STORED)).unionByName(rivals), keys, order)
+        better = best.where(~F.col(STORED)).drop(STORED).checkpoint()
+        changed = with_keys(changed, hashes, keys, "left_anti").unionByName(better)
+        lost = known.join(better, _same(known, better, keys), "left_semi").select(*keys, PART, VERSION).checkpoint()
     n_changed = changed.count()
     if not n_changed:
         return
     if part is None:
         most = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         part = F.pmod(F.xxhash64(*keys), F.lit(min(most, -(-n_changed // ROWS_PER_PART))))
-    written = [changed.drop(STORED).withColumn(PART, F.coalesce(part.cast("bigint"), F.lit(-1)))]
-    rewritten = {(e["part"], e["version"]): e for e in _to_put_together(entries)}
-    if replaced is not None:
-        lost = replaced.join(changed, _same(replaced, changed, keys), "left_semi").select(PART, VERSION).distinct().collect()
-        rewritten |= {(e["part"], e["version"]): e for e in entries if (e["part"], e["version"]) in {tuple(r) for r in lost}}
-    if rewritten:
-        kept = _read_pieces(spark, table, list(rewritten.values()))
-        written.append(kept.join(changed, _same(kept, changed, keys), "left_anti").select(*written[0].columns))
-    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in rewritten], reduce(DataFrame.unionByName, written), keys)
+    rows = changed.withColumn(PART, F.coalesce(part.cast("bigint"), F.lit(-1)))
+    crowded = {(e["part"], e["version"]) for e in _to_put_together(entries)}
+    cut = set() if lost is None else {tuple(r) for r in lost.select(PART, VERSION).distinct().collect()}
+
+    def still_valid(pieces: set) -> DataFrame:
+        kept = _read_pieces(spark, table, [e for e in entries if (e["part"], e["version"]) in pieces])
+        if lost is not None:
+            gone = few(lost.select(*keys))
+            kept = kept.join(gone, _same(kept, gone, keys), "left_anti")
+        return kept.select(*rows.columns)
+
+    if crowded:
+        rows = rows.unionByName(still_valid(crowded))
+    rows = rows.hint("rebalance", PART)
+    if cut - crowded:  # these lie by part already
+        rows = rows.unionByName(still_valid(cut - crowded))
+    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in crowded | cut], rows, keys)
 
 
 def _switch(spark: SparkSession, table: str, kept: list, rows: DataFrame, keys: Sequence[str]) -> None:
     """Write `rows` as new pieces, then let readers see them and the `kept` ones, and no others."""
     merge = 1 + last_merge(spark, table)
     # A merge that stopped before its manifest entry left files under this version.
-    path = join_path(table, "data", f"{VERSION}={merge}")
-    rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
-    written = read_if_present(spark, path)  # no files if there are no rows
-    sizes = {} if written is None else {r[PART]: r["count"] for r in written.groupBy(PART).count().collect()}
-    blocks = write_key_filters(spark, table, merge, sizes, keys) if sizes else {}
-    pieces = [(merge, e["part"], e["version"], e["n_rows"], e["blocks"]) for e in kept]
-    pieces += [(merge, p, merge, n, blocks[p]) for p, n in sorted(sizes.items())]
-    listed = spark.createDataFrame(pieces or [(merge, None, None, None, None)], MANIFEST)
+    rows.write.mode("overwrite").partitionBy(PART).parquet(join_path(table, "data", f"{VERSION}={merge}"))
+    sizes = write_key_hashes(spark, table, merge, keys)
+    pieces = [(merge, e["part"], e["version"], e["n_rows"]) for e in kept]
+    pieces += [(merge, p, merge, n) for p, n in sorted(sizes.items())]
+    listed = spark.createDataFrame(pieces or [(merge, None, None, None)], MANIFEST)
     listed.coalesce(1).write.mode("append").parquet(join_path(table, "manifest"))
 
 
@@ -183,7 +165,7 @@ def replace_part(spark: SparkSession, table: str, part: int, rows: DataFrame, ke
     kept = [e for e in entries if e["part"] != part]
     if len(kept) < len(entries):
         keys = [key] if isinstance(key, str) else list(key)
-        _switch(spark, table, kept, rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))), keys)
+        _switch(spark, table, kept, rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))).hint("rebalance", PART), keys)
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

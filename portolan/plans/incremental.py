@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.checks import read_if_present
+from portolan.operators.common import common_keys, with_keys
 from portolan.operators.dedup import latest_by_key
 from portolan.operators.merge import merge_latest, read_merged, replace_part
 from portolan.plans.tables import FACT_COLUMNS, warehouse_arrivals
@@ -96,7 +97,8 @@ def withdraw_month(spark: SparkSession, staged: str, state: str, year: int, mont
     stored = read_merged(spark, fact_table)
     lost = stored.where((F.col("year") == year) & (F.col("month") == month)).select("cic_id")
     rows = spark.read.parquet(staged).where(reduce(Column.__or__, [_in_file(*f) for f in others], F.lit(False)))
-    earlier = rows.join(lost, rows["cic_id"].eqNullSafe(lost["cic_id"]), "left_semi")
+    again = with_keys(rows, common_keys(lost, rows, ["cic_id"]), ["cic_id"])  # few records come in several files
+    earlier = again.join(lost, again["cic_id"].eqNullSafe(lost["cic_id"]), "left_semi")
     back = latest_by_key(monthly_fact_rows(earlier), ["cic_id"], ORDER)
     replace_part(spark, fact_table, year * 100 + month, back.select(*stored.columns), "cic_id", F.expr(FILE_NUMBER))
     return read_merged(spark, fact_table).select(*FACT_COLUMNS)

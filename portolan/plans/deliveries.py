@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import sas_days_to_date
+from portolan.operators.common import not_in
 from portolan.operators.keys import number_rows
 from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_deliveries
 from portolan.plans import lookups
@@ -38,13 +38,6 @@ def monthly_files(spark: SparkSession, staged: str) -> Iterator[tuple[int, DataF
         yield int(year * 100 + month), rows.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
 
 
-def not_in(rows: DataFrame, known: DataFrame | None, columns: list[str]) -> DataFrame:
-    """The `rows` whose `columns` no row of `known` holds; nulls compare equal."""
-    if known is None:
-        return rows
-    return rows.join(known, reduce(Column.__and__, [rows[c].eqNullSafe(known[c]) for c in columns]), "left_anti")
-
-
 def load_dimension(spark: SparkSession, table: str, number: int, attributes: DataFrame) -> None:
     """Add the combinations of `attributes` that the stored dimension lacks.
 

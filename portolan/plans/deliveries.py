@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import sas_days_to_date
-from portolan.operators.common import not_in
+from portolan.operators.common import common_keys, not_in, with_keys
 from portolan.operators.keys import number_rows
 from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_deliveries
 from portolan.plans import lookups
@@ -95,7 +95,9 @@ def refresh_totals(spark: SparkSession, state: str, number: int, arrivals: DataF
     pairs = read_deliveries(spark, seen, sorted({*counted, number})).withColumnRenamed(DELIVERY, "_seen")
     departed = read_deliveries(spark, left, sorted({*gone, number})).withColumnRenamed(DELIVERY, "_left")
     # A record joins a value's departed ones with the later of the two files.
-    both = pairs.join(departed, "cic_id").where(F.greatest("_seen", "_left") == number)
+    earlier, gone_now = pairs.where(F.col("_seen") != number), departed.where(F.col("_left") == number)
+    earlier = with_keys(earlier, common_keys(gone_now, earlier, ["cic_id"]), ["cic_id"])
+    both = pairs.where(F.col("_seen") == number).join(departed, "cic_id").unionAll(earlier.join(gone_now, "cic_id"))
     changes = pairs.where(F.col("_seen") == number).select("view", "value", F.lit(1).alias("arrivals"), F.lit(0).alias("departed"))
     changes = changes.unionAll(both.select("view", "value", F.lit(0), F.lit(1)))
     before = [n for n in refreshed if n < number][-1:]

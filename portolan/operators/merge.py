@@ -1,10 +1,11 @@
 """Keyed upserts into a versioned Parquet table: the latest row per key wins.
 
-The table is a set of pieces.  A merge writes the rows it adds or changes as new pieces, and
-writes an old piece again only if it held a row that is replaced.  Such pieces are found
-through the stored hashes of their keys, so a small batch reads few of them.  A large batch is
-compared with all pieces by hashes alone; whole rows are read again only where they match, and
-pieces are rewritten where they lie.  Callers may place rows by a whole number, such as the file month, so that readers can skip folders.
+The table is a set of pieces.  A merge writes the rows it adds or changes as new pieces.  Rows
+that they replace stay in their old pieces and are put on a list, which readers leave out; a
+piece is written again once it is small, has lost many of its rows, or the list gets long.
+Pieces with replaced rows are found through the stored hashes of their keys, so a small batch
+reads few of them.  A large batch is
+compared with all pieces by hashes alone; whole rows are read again only where they match.  Callers may place rows by a whole number, such as the file month, so that readers can skip folders.
 
 Readers follow a manifest that lists all pieces; one small file added to it switches them over
 in a single step, so a merge that stops halfway changes nothing for them.  "Latest" is an
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.checks import read_if_present
-from portolan.operators.common import KEY_HASH, common_keys, few, key_hash, with_keys
+from portolan.operators.common import KEY_HASH, MOST_BROADCAST, common_keys, few, key_hash, with_keys
 from portolan.operators.dedup import latest_by_key
 from portolan.session import join_path, shared_dir
 
@@ -30,6 +31,8 @@ MANIFEST = "merge bigint, part bigint, version bigint, n_rows bigint"
 ROWS_PER_PART = 1_000_000  # where the caller gives no place
 MOST_PIECES = 8  # of one part; more are put together
 
+SMALL_PIECE = 100_000  # rows; written again as soon as one is replaced
+MOST_REPLACED = 0.25  # of the rows of a larger piece
 MOST_PROBED = 20_000  # keys; more are looked for in all pieces
 
 
@@ -55,6 +58,23 @@ def _read_pieces(spark: SparkSession, table: str, entries: list) -> DataFrame |
     return spark.read.option("basePath", data).parquet(*paths) if paths else None
 
 
+def _replaced(spark: SparkSession, table: str, merge: int | None = None) -> DataFrame | None:
+    """(keys, part, version) of the replaced rows that the pieces of a merge still hold: few enough for every task."""
+    return read_if_present(spark, join_path(table, "replaced", f"merge={merge or last_merge(spark, table)}"))
+
+
+def _without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """The `rows` of some pieces that are not among the `replaced` ones."""
+    if replaced is None:
+        return rows
+    gone = replaced.drop(PART)  # a key occurs once in a version
+    return rows.join(gone, _same(rows, gone, gone.columns), "left_anti")
+
+
+def _in_pieces(pieces: set) -> Column:
+    return reduce(Column.__or__, [(F.col(PART) == p) & (F.col(VERSION) == v) for p, v in sorted(pieces)], F.lit(False))
+
+
 def write_key_hashes(spark: SparkSession, table: str, version: int, keys: Sequence[str]) -> dict[int, int]:
     """Store the hash of each key of a new version with its part; returns the number of rows of each part."""
     rows = read_if_present(spark, join_path(table, "data", f"{VERSION}={version}"))
@@ -108,16 +128,17 @@ def merge_latest(
     keys = [key] if isinstance(key, str) else list(key)
     changed = latest_by_key(batch, keys, order).checkpoint()
     candidates = _read_pieces(spark, table, pieces_with(spark, table, entries, changed.select(*keys), keys))
-    lost = None  # stored rows that are replaced
+    lost = _replaced(spark, table) if entries else None
     if candidates is not None:
         hashes = common_keys(changed, candidates, keys)
-        known = with_keys(candidates, hashes, keys).checkpoint()
+        known = _without(with_keys(candidates, hashes, keys), lost and F.broadcast(lost)).checkpoint()
         rivals = with_keys(changed, hashes, keys).withColumn(STORED, F.lit(False))
         # Of equal rows the stored one stays, so nothing is written for it.
         best = latest_by_key(known.select(*batch.columns, F.lit(True).alias(STORED)).unionByName(rivals), keys, order)
         better = best.where(~F.col(STORED)).drop(STORED).checkpoint()
         changed = with_keys(changed, hashes, keys, "left_anti").unionByName(better)
-        lost = known.join(better, _same(known, better, keys), "left_semi").select(*keys, PART, VERSION).checkpoint()
+        now = known.join(better, _same(known, better, keys), "left_semi").select(*keys, PART, VERSION)
+        lost = (lost.unionByName(now) if lost else now).checkpoint()
     n_changed = changed.count()
     if not n_changed:
         return
@@ -126,29 +147,39 @@ def merge_latest(
         part = F.pmod(F.xxhash64(*keys), F.lit(min(most, -(-n_changed // ROWS_PER_PART))))
     rows = changed.withColumn(PART, F.coalesce(part.cast("bigint"), F.lit(-1)))
     crowded = {(e["part"], e["version"]) for e in _to_put_together(entries)}
-    cut = set() if lost is None else {tuple(r) for r in lost.select(PART, VERSION).distinct().collect()}
+    cut = set() if lost is None else _to_write_again(entries, lost)
 
     def still_valid(pieces: set) -> DataFrame:
         kept = _read_pieces(spark, table, [e for e in entries if (e["part"], e["version"]) in pieces])
-        if lost is not None:
-            gone = few(lost.select(*keys))
-            kept = kept.join(gone, _same(kept, gone, keys), "left_anti")
-        return kept.select(*rows.columns)
+        return _without(kept, lost and few(lost.where(_in_pieces(pieces)))).select(*rows.columns)
 
     if crowded:
         rows = rows.unionByName(still_valid(crowded))
     rows = rows.hint("rebalance", PART)
     if cut - crowded:  # these lie by part already
         rows = rows.unionByName(still_valid(cut - crowded))
-    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in crowded | cut], rows, keys)
+    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in crowded | cut], rows, keys, lost)
+
 
+def _to_write_again(entries: list, lost: DataFrame) -> set:
+    """(part, version) of the pieces that are better written again without their `lost` rows."""
+    sizes = {(e["part"], e["version"]): e["n_rows"] for e in entries}
+    counts = {(r[PART], r[VERSION]): r["count"] for r in lost.groupBy(PART, VERSION).count().collect()}
+    long = sum(counts.values()) > MOST_BROADCAST
+    return {p for p, n in counts.items() if long or sizes[p] <= SMALL_PIECE or n > MOST_REPLACED * sizes[p]}
 
-def _switch(spark: SparkSession, table: str, kept: list, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Write `rows` as new pieces, then let readers see them and the `kept` ones, and no others."""
+
+def _switch(
+    spark: SparkSession, table: str, kept: list, rows: DataFrame, keys: Sequence[str], lost: DataFrame | None
+) -> None:
+    """Write `rows` as new pieces, then let readers see them and the `kept` ones without their `lost` rows, and no others."""
     merge = 1 + last_merge(spark, table)
     # A merge that stopped before its manifest entry left files under this version.
     rows.write.mode("overwrite").partitionBy(PART).parquet(join_path(table, "data", f"{VERSION}={merge}"))
     sizes = write_key_hashes(spark, table, merge, keys)
+    if lost is not None:
+        still = lost.where(_in_pieces({(e["part"], e["version"]) for e in kept}))
+        still.coalesce(1).write.mode("overwrite").parquet(join_path(table, "replaced", f"merge={merge}"))
     pieces = [(merge, e["part"], e["version"], e["n_rows"]) for e in kept]
     pieces += [(merge, p, merge, n) for p, n in sorted(sizes.items())]
     listed = spark.createDataFrame(pieces or [(merge, None, None, None)], MANIFEST)
@@ -165,7 +196,8 @@ def replace_part(spark: SparkSession, table: str, part: int, rows: DataFrame, ke
     kept = [e for e in entries if e["part"] != part]
     if len(kept) < len(entries):
         keys = [key] if isinstance(key, str) else list(key)
-        _switch(spark, table, kept, rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))).hint("rebalance", PART), keys)
+        placed = rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))).hint("rebalance", PART)
+        _switch(spark, table, kept, placed, keys, _replaced(spark, table))
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -177,4 +209,6 @@ def read_merged(spark: SparkSession, table: str, merge: int | None = None) -> Da
     rows = _read_pieces(spark, table, _manifest(spark, table, merge))
     if rows is None:  # all rows were taken out
         rows = spark.read.parquet(join_path(table, "data")).where(F.lit(False))
-    return rows.drop(PART, VERSION)
+        return rows.drop(PART, VERSION)
+    replaced = _replaced(spark, table, merge)
+    return _without(rows, replaced and F.broadcast(replaced)).drop(PART, VERSION)

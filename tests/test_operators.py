@@ -354,3 +354,24 @@ def test_quantiles_spread_many_values_over_more_tasks(spark, monkeypatch):
     with keep(spark, 1001):
         assert int(spark.conf.get(quantiles.PARTITIONS)) >= 101
     assert spark.conf.get(quantiles.PARTITIONS) == before
+
+
+def test_large_pieces_outlast_replaced_rows(spark, monkeypatch):
+    from portolan.operators import merge
+
+    monkeypatch.setattr(merge, "SMALL_PIECE", 10)
+    table = new_run_dir(spark, "merge-replaced") + "/t.parquet"
+    rows = lambda keys, mon: spark.createDataFrame([(k, mon) for k in keys], "k int, mon int")
+    merge_latest(spark, table, rows([None, *range(99)], 1), "k", ["mon"], part=F.col("mon"))
+    merge_latest(spark, table, rows([None, 3, 200], 2), "k", ["mon"], part=F.col("mon"))
+    merge_latest(spark, table, rows([3, 4], 3), "k", ["mon"], part=F.col("mon"))
+    months = lambda merge=None: {r.k: r.mon for r in read_merged(spark, table, merge).collect()}
+    want = {k: 1 for k in range(99)} | {None: 2, 3: 3, 4: 3, 200: 2}
+    assert (1, 1, 100) in _pieces(spark, table)  # not written again for three rows
+    assert months() == want and read_merged(spark, table).count() == 101
+    assert months(2) == want | {3: 2, 4: 1} and read_merged(spark, table, 2).count() == 101
+    merge.replace_part(spark, table, 3, rows([3], 2), "k", F.col("mon"))
+    assert months() == {k: m for k, m in want.items() if k != 4} | {3: 2}
+    monkeypatch.setattr(merge, "MOST_BROADCAST", 3)  # a longer list of replaced rows is worked off
+    merge_latest(spark, table, rows([5], 4), "k", ["mon"], part=F.col("mon"))
+    assert (1, 5, 96) in _pieces(spark, table) and months()[5] == 4 and read_merged(spark, table).count() == 100

@@ -4,10 +4,9 @@ Every job reads new Parquet files with the declared 28-column schema (never
 inferred), keeps its progress in a checkpoint folder, and writes Parquet.
 Sinks are idempotent per micro-batch, so a restart from the checkpoint
 neither loses nor repeats rows.  Counting distinct records per group is done
-by deduplicating (group, cic_id) in the state store and counting the kept
-rows; no watermark is set, because late records are counted like any other.
-State therefore grows with the number of distinct keys, so every stream is
-started with the RocksDB state store, which keeps it on disk.
+by storing each (group, cic_id) once in a Parquet table and counting those that a
+batch adds; late records are counted like any other.  Streams that do keep state
+are started with the RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -18,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from portolan import schemas
 from portolan.functions.dates import sas_days_to_date
+from portolan.operators.common import not_in
 from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_deliveries
 from portolan.operators.merge import merge_latest, read_merged
 from portolan.plans.tables import FACT_COLUMNS, warehouse_arrivals
+from portolan.session import join_path
 
 # Copies of a record are ordered by file month, then by the date they were logged.
 DELIVERY_ORDER = ["i94yr", "i94mon", "dtadfile"]
@@ -82,18 +83,33 @@ def daily_port_counts(
     spark: SparkSession, landing: str, out: str, checkpoint: str,
     files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
 ) -> StreamingQuery:
-    """Distinct records per (port, arrival date); read them with `read_port_counts`."""
+    """Distinct records per (port, arrival date); read them with `read_port_counts`.
+
+    Each batch stores the records that no earlier one counted, then their number per group.
+    """
     rows = arrival_stream(spark, landing, files_per_batch).select(
         F.col("i94port").alias("port"), sas_days_to_date("arrdate").alias("arrival_date"), "cic_id"
     )
-    counts = rows.dropDuplicates(["port", "arrival_date", "cic_id"]).groupBy("port", "arrival_date").agg(
-        F.count(F.lit(1)).alias("arrivals")
-    )
-    return _start_totals(spark, counts, out, checkpoint, every, until_done)
+    counted, counts = join_path(out, "counted"), join_path(out, "counts")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = finished(session, counted)
+        number = 1 + max(known, default=0)
+        new = not_in(batch.distinct(), read_deliveries(session, counted, known), batch.columns)
+        add_delivery(session, counted, number, new)
+        # A batch that stopped before its counts were written gets them now.
+        for n in sorted({*known, number} - set(finished(session, counts))):
+            stored = read_deliveries(session, counted, [n])
+            add_delivery(session, counts, n, stored.groupBy("port", "arrival_date").agg(F.count(F.lit(1)).alias("arrivals")))
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    return _start(spark, writer, every, until_done)
 
 
 def read_port_counts(spark: SparkSession, table: str) -> DataFrame | None:
-    return read_totals(spark, table, ["port", "arrival_date"])
+    added = read_deliveries(spark, join_path(table, "counts"))
+    return None if added is None else added.groupBy("port", "arrival_date").agg(F.sum("arrivals").alias("arrivals"))
 
 
 def quality_monitor(

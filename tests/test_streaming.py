@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from portolan import schemas
 from portolan.operators import ledger
 from portolan.session import join_path, new_run_dir
@@ -65,3 +69,30 @@ def test_fact_ingest_deduplicating_in_the_table(spark):
     facts = jobs.read_fact_table(spark, table)
     assert facts.count() == 3 == facts.distinct().count()
     assert facts.where("departure_date IS NULL").count() == 1
+
+
+def _state_partitions(checkpoint):
+    """How many partitions of state a stream keeps below its local checkpoint folder."""
+    state = Path(checkpoint.removeprefix("file:"), "state", "0")
+    return sum(p.name.isdigit() for p in state.iterdir()) if state.exists() else 0
+
+
+def test_port_counts_keep_their_records_in_a_table(spark, monkeypatch):
+    run = new_run_dir(spark, "stream-counts")
+    landing, out, checkpoint = (join_path(run, n) for n in ("landing", "counts", "ckpt"))
+    counts = lambda: {r.port: r.arrivals for r in jobs.read_port_counts(spark, out).collect()}
+    land = lambda name, rows: spark.createDataFrame(rows, schemas.ARRIVALS).write.parquet(join_path(landing, name))
+    land("month-01", [_row(1.0, 1.0, "AAA", "20160105"), _row(1.0, 1.0, "AAA", "20160106"), _row(2.0, 1.0, None, None)])
+    jobs.daily_port_counts(spark, join_path(landing, "month-*"), out, checkpoint)
+    assert counts() == {"AAA": 1, None: 1} and _state_partitions(checkpoint) == 0
+
+    # The second batch stops after its records are stored, but before they are counted.
+    add = jobs.add_delivery
+    land("month-02", [_row(1.0, 2.0, "AAA", None), _row(2.0, 2.0, None, None), _row(3.0, 2.0, "AAA", None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "add_delivery", lambda s, table, n, rows: add(s, table, n, rows) if table.endswith("counted") else 1 / 0)
+        with pytest.raises(Exception):
+            jobs.daily_port_counts(spark, join_path(landing, "month-*"), out, checkpoint)
+    assert counts() == {"AAA": 1, None: 1}
+    jobs.daily_port_counts(spark, join_path(landing, "month-*"), out, checkpoint)
+    assert counts() == {"AAA": 2, None: 1}

@@ -11,12 +11,15 @@ are started with the RocksDB state store, which keeps it on disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portolan import schemas
 from portolan.functions.dates import sas_days_to_date
+from portolan.operators.checks import read_if_present
 from portolan.operators.common import not_in
 from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_deliveries
 from portolan.operators.merge import merge_latest, read_merged
@@ -152,21 +155,38 @@ def dedup_arrivals(
     return _start(spark, writer, every, until_done)
 
 
+def _append_new(facts: DataFrame, folder: str) -> None:
+    """Append the distinct fact rows that `folder` lacks; only stored rows of the same monthly files can be equal."""
+    stored = read_if_present(facts.sparkSession, folder, facts.schema)
+    if stored is not None:
+        files = facts.select("year", "month").distinct().collect()
+        same = [F.col("year").eqNullSafe(F.lit(f.year)) & F.col("month").eqNullSafe(F.lit(f.month)) for f in files]
+        stored = stored.where(reduce(Column.__or__, same, F.lit(False)))
+    not_in(facts.distinct(), stored, facts.columns).write.mode("append").parquet(folder)
+
+
 def ingest_fact_rows(
     spark: SparkSession, landing: str, fact_folder: str, checkpoint: str,
     files_per_batch: int | None = None, until_done: bool = True, every: str | None = None,
-    dedupe_in: str = "state",
+    dedupe_in: str = "folder",
 ) -> StreamingQuery:
     """Add each new distinct fact row (nulls compare equal) to the fact folder once.
 
-    `dedupe_in="state"`: rows seen so far are remembered in the stream's state
-    store and new ones are appended by the Parquet file sink, which commits
-    files together with the checkpoint.  `dedupe_in="table"`: every batch is
-    merged by its whole row into a hash-bucketed Parquet table instead, so the
-    stream keeps no state; read it with `read_fact_table`.  Either way the
-    folder holds every distinct row exactly once across restarts.
+    `dedupe_in="folder"`: a batch appends the rows that the folder lacks, so a batch
+    repeated after a restart adds only what is still missing.  `dedupe_in="state"`:
+    rows seen so far are remembered in the stream's state store and new ones are
+    appended by the Parquet file sink, which commits files together with the
+    checkpoint.  `dedupe_in="table"`: every batch is merged by its whole row into a
+    keyed Parquet table; read it with `read_fact_table`.  Each way the folder holds
+    every distinct row exactly once across restarts; a folder stays with the way it
+    was begun.
     """
     facts = warehouse_arrivals(arrival_stream(spark, landing, files_per_batch)).select(*FACT_COLUMNS)
+    if dedupe_in == "folder":
+        writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+            lambda batch, batch_id: _append_new(batch, fact_folder)
+        )
+        return _start(spark, writer, every, until_done)
     if dedupe_in == "table":
 
         def merge(batch: DataFrame, batch_id: int) -> None:
@@ -175,7 +195,7 @@ def ingest_fact_rows(
         writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
         return _start(spark, writer, every, until_done)
     if dedupe_in != "state":
-        raise ValueError(f"dedupe_in must be 'state' or 'table', not {dedupe_in!r}")
+        raise ValueError(f"dedupe_in must be 'folder', 'state' or 'table', not {dedupe_in!r}")
     writer = (
         facts.dropDuplicates(FACT_COLUMNS)
         .writeStream.format("parquet")

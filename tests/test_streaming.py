@@ -96,3 +96,13 @@ def test_port_counts_keep_their_records_in_a_table(spark, monkeypatch):
     assert counts() == {"AAA": 1, None: 1}
     jobs.daily_port_counts(spark, join_path(landing, "month-*"), out, checkpoint)
     assert counts() == {"AAA": 2, None: 1}
+
+
+def test_fact_folder_takes_only_rows_it_lacks(spark):
+    run = new_run_dir(spark, "stream-folder")
+    landing, facts = join_path(run, "landing"), join_path(run, "facts")
+    rows = [_row(1.0, 1.0, "AAA", None), _row(1.0, 1.0, "BBB", None), _row(2.0, None, "AAA", None), _row(3.0, 2.0, None, None, dep=None)]
+    spark.createDataFrame(rows, schemas.ARRIVALS).write.parquet(join_path(landing, "month-01"))
+    for checkpoint in ("first", "again"):  # the second stream knows nothing of the first
+        jobs.ingest_fact_rows(spark, join_path(landing, "month-*"), facts, join_path(run, checkpoint))
+        assert spark.read.parquet(facts).count() == 3 and _state_partitions(join_path(run, checkpoint)) == 0

@@ -30,6 +30,8 @@ from portolan.session import join_path
 DELIVERY_ORDER = ["i94yr", "i94mon", "dtadfile"]
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
+FEW_GROUPS = 4  # state partitions of running totals, which are combined before they are shuffled
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -51,7 +53,7 @@ def _start_totals(
         add_delivery(session, table, 1 + max(finished(session, table), default=0), batch)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
-    return _start(spark, writer, every, until_done)
+    return _start(spark, writer, every, until_done, partitions=FEW_GROUPS)
 
 
 def read_totals(spark: SparkSession, table: str, groups: list[str]) -> DataFrame | None:
@@ -67,16 +69,24 @@ def read_totals(spark: SparkSession, table: str, groups: list[str]) -> DataFrame
     return rows.groupBy(*groups).agg(*[F.max(c).alias(c) for c in totals])
 
 
-def _start(spark: SparkSession, writer, every: str | None, until_done: bool, path: str | None = None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer, every: str | None, until_done: bool, path: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Start a stream: by default it processes the files that have landed and stops
-    (`availableNow`); with `every` (e.g. "5 minutes") it keeps running on that interval."""
+    (`availableNow`); with `every` (e.g. "5 minutes") it keeps running on that interval.
+
+    Every state partition reports to the driver after each batch, so streams with little
+    state take few `partitions`, whatever the session has for its shuffles."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)  # a stream keeps the settings it is started with
+    before = {name: spark.conf.get(name) for name in (STATE_STORE, PARTITIONS)}
+    # A stream keeps the settings it is started with.
+    spark.conf.set(STATE_STORE, ON_DISK)
+    spark.conf.set(PARTITIONS, str(partitions or before[PARTITIONS]))
     try:
         query = writer.start(path) if path else writer.start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     if until_done and not every:
         query.awaitTermination()
     return query

@@ -106,3 +106,12 @@ def test_fact_folder_takes_only_rows_it_lacks(spark):
     for checkpoint in ("first", "again"):  # the second stream knows nothing of the first
         jobs.ingest_fact_rows(spark, join_path(landing, "month-*"), facts, join_path(run, checkpoint))
         assert spark.read.parquet(facts).count() == 3 and _state_partitions(join_path(run, checkpoint)) == 0
+
+
+def test_quality_monitor_keeps_few_state_partitions(spark):
+    run = new_run_dir(spark, "stream-monitor")
+    spark.createDataFrame([_row(1.0, 1.0, None, None)], schemas.ARRIVALS).write.parquet(join_path(run, "landing", "month-01"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.quality_monitor(spark, join_path(run, "landing", "month-*"), join_path(run, "out"), join_path(run, "ckpt"))
+    assert 0 < _state_partitions(join_path(run, "ckpt")) <= 4 < int(before) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert jobs.read_quality_monitor(spark, join_path(run, "out")).first().n_null_port == 1

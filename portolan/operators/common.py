@@ -29,9 +29,9 @@ def few(written: DataFrame) -> DataFrame:
 
 
 def common_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key hashes that occur on both sides."""
+    """The key hashes that occur on both sides; `left` is the smaller one, whose hashes tasks hold by their share."""
     shared_dir(left.sparkSession)
-    both = left.select(key_hash(keys)).join(right.select(key_hash(keys)), KEY_HASH, "left_semi")
+    both = right.select(key_hash(keys)).join(left.select(key_hash(keys)).hint("shuffle_hash"), KEY_HASH, "left_semi")
     return few(both.distinct().checkpoint())
 
 
@@ -41,8 +41,13 @@ def with_keys(rows: DataFrame, hashes: DataFrame, keys: Sequence[str], how: str
 
 
 def not_in(rows: DataFrame, known: DataFrame | None, columns: Sequence[str]) -> DataFrame:
-    """The `rows` whose `columns` no row of `known` holds; nulls compare equal."""
+    """The `rows` whose `columns` no row of `known` holds; nulls compare equal.
+
+    Rows without a common hash are new and stay where they are; only the others are compared.
+    """
     if known is None:
         return rows
-    seen = with_keys(known, common_keys(rows, known, columns), columns)
-    return rows.join(seen, reduce(Column.__and__, [rows[c].eqNullSafe(seen[c]) for c in columns]), "left_anti")
+    hashes = common_keys(rows, known, columns)
+    maybe, seen = with_keys(rows, hashes, columns), with_keys(known, hashes, columns)
+    same = reduce(Column.__and__, [maybe[c].eqNullSafe(seen[c]) for c in columns])
+    return with_keys(rows, hashes, columns, "left_anti").unionAll(maybe.join(seen, same, "left_anti"))

@@ -21,15 +21,17 @@ def surrogate_key(df: DataFrame, name: str = "id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(name), "*")
 
 
-def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
+def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str, distinct: bool = False) -> DataFrame:
     """`df` with the position of each row within its group, from 0 without gaps.
 
     Rows are sorted over all partitions by group and order, so a group of any size
     is numbered in parallel: each partition counts its own part of a group, and the
-    few counts give every part its first number.
+    few counts give every part its first number.  With `distinct`, equal rows count once;
+    sorting brings them together, so they need no shuffle of their own.
     """
     at, part = free_name(df, "_at"), free_name(df, "_part")
-    placed = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order).checkpoint()
+    placed = df.repartitionByRange(*groups, *order)
+    placed = (placed.distinct() if distinct else placed).sortWithinPartitions(*groups, *order).checkpoint()
     placed = placed.withColumn(at, F.monotonically_increasing_id())
     placed = placed.withColumn(part, F.shiftright(at, PART_BITS))
     parts = placed.groupBy(*groups, part).agg(F.min(at).alias("_first"), F.count(F.lit(1)).alias("_rows"))

@@ -48,9 +48,9 @@ def load_dimension(spark: SparkSession, table: str, number: int, attributes: Dat
     if number in loaded:
         return
     known = read_deliveries(spark, table, loaded)
-    fresh = not_in(attributes.distinct(), known, attributes.columns)
+    fresh = not_in(attributes, known, attributes.columns)
     stored = 0 if known is None else known.count()
-    numbered = number_rows(fresh, [], attributes.columns, "id").withColumn("id", F.col("id") + stored)
+    numbered = number_rows(fresh, [], attributes.columns, "id", distinct=True).withColumn("id", F.col("id") + stored)
     add_delivery(spark, table, number, numbered.select("id", *attributes.columns))
 
 

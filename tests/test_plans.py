@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from portolan.operators.common import not_in
+from portolan.operators.keys import number_rows
 from portolan.plans import arrivals as A
 from portolan.plans import loads, places, records
 
@@ -40,3 +42,16 @@ def test_core_jobs_stay_in_the_jvm(spark, small_root):
 def test_top_k_limits_before_shuffle(spark, small_root):
     plan = plan_of(A.run_top_airlines_per_port(spark, small_root))
     assert "WindowGroupLimit" in plan
+
+
+def test_only_rows_with_a_common_hash_are_shuffled(spark):
+    rows, known = (spark.range(*span).withColumnRenamed("id", "n") for span in ((5, 15), (0, 10)))
+    new = not_in(rows, known, ["n"])
+    assert sorted(r.n for r in new.collect()) == [10, 11, 12, 13, 14]
+    assert "Union" in plan_of(new)  # the others pass beside the comparison
+
+
+def test_equal_rows_are_numbered_once_without_another_shuffle(spark):
+    rows = spark.createDataFrame([(2.0, "b"), (1.0, None), (2.0, "b"), (1.0, None), (-0.0, "a"), (0.0, "a")], "x double, y string")
+    got = number_rows(rows, [], ["x", "y"], "id", distinct=True)
+    assert sorted((r.id, r.x, r.y) for r in got.collect()) == [(0, 0.0, "a"), (1, 1.0, None), (2, 2.0, "b")]

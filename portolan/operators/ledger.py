@@ -21,7 +21,7 @@ def numbers_in(spark: SparkSession, path: str) -> list[int]:
 
 
 def list_number(spark: SparkSession, path: str, number: int) -> None:
-    spark.createDataFrame([(number,)], "number bigint").coalesce(1).write.mode("append").parquet(path)
+    spark.range(number, number + 1, numPartitions=1).toDF("number").write.mode("append").parquet(path)
 
 
 def finished(spark: SparkSession, table: str) -> list[int]:

@@ -107,34 +107,62 @@ def refresh_totals(spark: SparkSession, state: str, number: int, arrivals: DataF
     add_delivery(spark, totals, number, now)
 
 
+def count_values(rows: DataFrame) -> DataFrame:
+    """(column_name, number, text, n): how often each column holds each value, missing ones as null.
+
+    Numbers are counted as numbers and columns by position, since every cell of the file
+    passes through here.  Names are added to the counts.
+    """
+    counts = []
+    for kind, made in (("double", "number"), ("string", "text")):
+        names = [n for n, k in rows.dtypes if k == kind]
+        cells = rows.select(F.posexplode(F.array(*[f"`{n}`" for n in names])).alias("_at", "_value"))
+        held = cells.groupBy("_at", "_value").agg(F.count(F.lit(1)).alias("n"))
+        # Zero has one sign; a NaN is a missing value.
+        value = {"number": F.lit(None).cast("double"), "text": F.lit(None).cast("string")}
+        value[made] = F.when(~F.isnan("_value"), F.col("_value") + 0.0) if kind == "double" else F.col("_value")
+        name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_at") + 1)
+        counts.append(held.select(name.alias("column_name"), *[c.alias(n) for n, c in value.items()], "n"))
+    return counts[0].unionAll(counts[1])
+
+
 def profile_file(spark: SparkSession, state: str, number: int, arrivals: DataFrame) -> None:
-    """Store one file's row, null and value counts per column, and the values no earlier file held."""
-    values, counts = join_path(state, "values"), join_path(state, "counts")
-    profiled, known = finished(spark, counts), finished(spark, values)
-    if number in profiled:
-        return
+    """Store how often each column of one file holds each value."""
+    held = join_path(state, "held")
+    if number not in finished(spark, held):
+        add_delivery(spark, held, number, count_values(arrivals))
 
-    def text(name: str, kind: str) -> Column:
-        # Zero has one spelling; a NaN is a missing value.
-        return F.when(~F.isnan(name), F.col(name) + 0.0).cast("string") if kind == "double" else F.col(name)
-
-    each = F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), text(n, k).alias("value")) for n, k in arrivals.dtypes]))
-    held = arrivals.select(each.alias("_c")).groupBy("_c.column_name", "_c.value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    if number not in known:
-        present = held.where("value IS NOT NULL").select("column_name", "value")
-        add_delivery(spark, values, number, not_in(present, read_deliveries(spark, values, known), present.columns))
-    new = read_deliveries(spark, values, [number]).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_new_values"))
-    per_column = held.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
-        F.count("value").alias("n_values"),
+
+def compare_files(spark: SparkSession, state: str) -> None:
+    """Store row, null and value counts per column of the profiled files not yet compared, and the values no earlier file held.
+
+    Files that wait together are compared in one pass, so that catching up on many of them
+    doesn't read the known values again for each.  They are stored as one delivery under the
+    number of the last; values count as known once the counts of their delivery are stored.
+    """
+    held, values, counts = (join_path(state, name) for name in ("held", "values", "counts"))
+    compared = finished(spark, counts)
+    before = read_deliveries(spark, counts, compared)
+    done = set() if before is None else {r.file for r in before.select("file").distinct().collect()}
+    waiting = [n for n in finished(spark, held) if n not in done]
+    if not waiting:
+        return
+    rows = read_deliveries(spark, held, waiting).withColumnRenamed(DELIVERY, "file")
+    value, is_null = ["column_name", "number", "text"], F.col("number").isNull() & F.col("text").isNull()
+    new = not_in(rows.where(~is_null).select(*value, "file"), read_deliveries(spark, values, compared), value)
+    add_delivery(spark, values, waiting[-1], new.groupBy(*value).agg(F.min("file").alias("file")))
+    firsts = read_deliveries(spark, values, waiting[-1:]).groupBy("file", "column_name").agg(F.count(F.lit(1)).alias("n_new_values"))
+    per_column = rows.groupBy("file", "column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"),
+        F.count_if(~is_null).alias("n_values"),
     )
-    add_delivery(spark, counts, number, per_column.join(new, "column_name", "left").fillna(0, ["n_new_values"]))
+    add_delivery(spark, counts, waiting[-1], per_column.join(firsts, ["file", "column_name"], "left").fillna(0, ["n_new_values"]))
 
 
 def read_drift(spark: SparkSession, state: str) -> DataFrame:
     """The stored profile of every file beside the share of nulls in all earlier files."""
     earlier = Window.partitionBy("column_name").orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-    return read_deliveries(spark, join_path(state, "counts")).select(
+    return read_deliveries(spark, join_path(state, "counts")).drop(DELIVERY).withColumnRenamed("file", DELIVERY).select(
         *file_of_row(), "column_name", "n_rows", "n_null", "n_values", "n_new_values",
         (F.sum("n_null").over(earlier) / F.sum("n_rows").over(earlier)).alias("earlier_null_share"),
     )
@@ -194,7 +222,9 @@ def run_refresh_dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monthly_file_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file and column: missing values and values never seen before, against all earlier files."""
-    return read_drift(spark, _for_each_file(spark, root, "drift", lambda *file: profile_file(spark, *file)))
+    state = _for_each_file(spark, root, "drift", lambda *file: profile_file(spark, *file))
+    compare_files(spark, state)
+    return read_drift(spark, state)
 
 
 def run_arrival_record_history(spark: SparkSession, root: str) -> DataFrame:

@@ -67,6 +67,27 @@ def test_totals_follow_records_that_depart_later(spark):
     assert [tuple(r) for r in totals.where("view = 'country' and delivery = 201603").select("value", "arrivals", "departed").collect()] == [("ONE", 3, 2)]
 
 
+def test_waiting_files_are_compared_in_one_pass(spark):
+    files = {
+        201601: [(1.0, "F", "A", 0.0), (1.0, "F", "", -0.0), (2.0, None, "A", float("nan"))],
+        201602: [(2.0, "M", "A", 5.0), (3.0, "F", "B", None)],
+        201603: [(3.0, "M", "C", 5.0), (4.0, "F", "B", 7.0)],
+    }
+    profiles = []
+    for batches in ([[201601], [201602, 201603], []], [[201601, 201602, 201603]]):
+        state = new_run_dir(spark, "drift-test")
+        for batch in batches:
+            for number in batch:
+                deliveries.profile_file(spark, state, number, arrivals(spark, files[number]))
+            deliveries.compare_files(spark, state)
+        assert ledger.finished(spark, f"{state}/values") == [b[-1] for b in batches if b]
+        profiles.append({(r.month, r.column_name): tuple(r)[3:] for r in deliveries.read_drift(spark, state).collect()})
+    assert profiles[0] == profiles[1] and len(profiles[0]) == 3 * 28
+    assert [profiles[0][m, "depdate"] for m in (1, 2, 3)] == [(3, 1, 1, 1, None), (2, 1, 1, 1, 1 / 3), (2, 0, 2, 1, 2 / 5)]
+    assert [profiles[0][m, "i94port"] for m in (1, 2, 3)] == [(3, 0, 2, 2, None), (2, 0, 2, 1, 0.0), (2, 0, 2, 1, 0.0)]
+    assert [profiles[0][m, "cic_id"][3] for m in (1, 2, 3)] == [2, 1, 1]
+
+
 def test_grown_dimension_holds_every_combination_once(spark, small_root):
     got = deliveries.run_incremental_dimension_load(spark, small_root)
     columns = [n for n, _ in schemas.WAREHOUSE_TABLES["dim_immigrants"]]

@@ -40,14 +40,20 @@ def with_keys(rows: DataFrame, hashes: DataFrame, keys: Sequence[str], how: str
     return rows.withColumn(KEY_HASH, key_hash(keys)).join(hashes, KEY_HASH, how).select(*[f"`{c}`" for c in rows.columns])
 
 
-def not_in(rows: DataFrame, known: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+def not_in(
+    rows: DataFrame, known: DataFrame | None, columns: Sequence[str],
+    by: Sequence[str] | None = None, hashes: DataFrame | None = None,
+) -> DataFrame:
     """The `rows` whose `columns` no row of `known` holds; nulls compare equal.
 
     Rows without a common hash are new and stay where they are; only the others are compared.
+    A caller that compares several tables by the same few of their columns looks for the
+    `hashes` of these columns, `by`, once and gives them to each comparison.
     """
     if known is None:
         return rows
-    hashes = common_keys(rows, known, columns)
-    maybe, seen = with_keys(rows, hashes, columns), with_keys(known, hashes, columns)
+    by = by or columns
+    hashes = common_keys(rows, known, by) if hashes is None else hashes
+    maybe, seen = with_keys(rows, hashes, by), with_keys(known, hashes, by)
     same = reduce(Column.__and__, [maybe[c].eqNullSafe(seen[c]) for c in columns])
-    return with_keys(rows, hashes, columns, "left_anti").unionAll(maybe.join(seen, same, "left_anti"))
+    return with_keys(rows, hashes, by, "left_anti").unionAll(maybe.join(seen, same, "left_anti"))

@@ -44,7 +44,7 @@ def last_merge(spark: SparkSession, table: str) -> int:
 
 def _manifest(spark: SparkSession, table: str, merge: int | None = None) -> list:
     """(merge, part, version, n_rows) of every piece as of one merge, by default the last."""
-    number = merge or last_merge(spark, table)
+    number = last_merge(spark, table) if merge is None else merge
     if not number:
         return []
     entries = spark.read.schema(MANIFEST).parquet(join_path(table, "manifest"))
@@ -58,9 +58,9 @@ def _read_pieces(spark: SparkSession, table: str, entries: list) -> DataFrame |
     return spark.read.option("basePath", data).parquet(*paths) if paths else None
 
 
-def _replaced(spark: SparkSession, table: str, merge: int | None = None) -> DataFrame | None:
+def _replaced(spark: SparkSession, table: str, merge: int) -> DataFrame | None:
     """(keys, part, version) of the replaced rows that the pieces of a merge still hold: few enough for every task."""
-    return read_if_present(spark, join_path(table, "replaced", f"merge={merge or last_merge(spark, table)}"))
+    return read_if_present(spark, join_path(table, "replaced", f"merge={merge}"))
 
 
 def _without(rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
@@ -124,11 +124,12 @@ def merge_latest(
     session has shuffle partitions).  One merge at a time may run on a table.
     """
     shared_dir(spark)
-    entries = _manifest(spark, table)
+    last = last_merge(spark, table)
+    entries = _manifest(spark, table, last)
     keys = [key] if isinstance(key, str) else list(key)
     changed = latest_by_key(batch, keys, order).checkpoint()
     candidates = _read_pieces(spark, table, pieces_with(spark, table, entries, changed.select(*keys), keys))
-    lost = _replaced(spark, table) if entries else None
+    lost = _replaced(spark, table, last) if entries else None
     if candidates is not None:
         hashes = common_keys(changed, candidates, keys)
         known = _without(with_keys(candidates, hashes, keys), lost and F.broadcast(lost)).checkpoint()
@@ -158,7 +159,7 @@ def merge_latest(
     rows = rows.hint("rebalance", PART)
     if cut - crowded:  # these lie by part already
         rows = rows.unionByName(still_valid(cut - crowded))
-    _switch(spark, table, [e for e in entries if (e["part"], e["version"]) not in crowded | cut], rows, keys, lost)
+    _switch(spark, table, 1 + last, [e for e in entries if (e["part"], e["version"]) not in crowded | cut], rows, keys, lost)
 
 
 def _to_write_again(entries: list, lost: DataFrame) -> set:
@@ -170,10 +171,9 @@ def _to_write_again(entries: list, lost: DataFrame) -> set:
 
 
 def _switch(
-    spark: SparkSession, table: str, kept: list, rows: DataFrame, keys: Sequence[str], lost: DataFrame | None
+    spark: SparkSession, table: str, merge: int, kept: list, rows: DataFrame, keys: Sequence[str], lost: DataFrame | None
 ) -> None:
-    """Write `rows` as new pieces, then let readers see them and the `kept` ones without their `lost` rows, and no others."""
-    merge = 1 + last_merge(spark, table)
+    """Write `rows` as the new pieces of a merge, then let readers see them and the `kept` ones without their `lost` rows, and no others."""
     # A merge that stopped before its manifest entry left files under this version.
     rows.write.mode("overwrite").partitionBy(PART).parquet(join_path(table, "data", f"{VERSION}={merge}"))
     sizes = write_key_hashes(spark, table, merge, keys)
@@ -192,12 +192,13 @@ def replace_part(spark: SparkSession, table: str, part: int, rows: DataFrame, ke
     No other part may hold a key of `rows`.  Without such a part nothing changes.
     """
     shared_dir(spark)
-    entries = _manifest(spark, table)
+    last = last_merge(spark, table)
+    entries = _manifest(spark, table, last)
     kept = [e for e in entries if e["part"] != part]
     if len(kept) < len(entries):
         keys = [key] if isinstance(key, str) else list(key)
         placed = rows.withColumn(PART, F.coalesce(place.cast("bigint"), F.lit(-1))).hint("rebalance", PART)
-        _switch(spark, table, kept, placed, keys, _replaced(spark, table))
+        _switch(spark, table, 1 + last, kept, placed, keys, _replaced(spark, table, last))
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -206,6 +207,7 @@ def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 def read_merged(spark: SparkSession, table: str, merge: int | None = None) -> DataFrame:
     """The content of a keyed table as of one merge, by default the last finished one."""
+    merge = merge or last_merge(spark, table)
     rows = _read_pieces(spark, table, _manifest(spark, table, merge))
     if rows is None:  # all rows were taken out
         rows = spark.read.parquet(join_path(table, "data")).where(F.lit(False))

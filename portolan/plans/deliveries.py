@@ -23,6 +23,8 @@ from portolan.plans.tables import FLIGHT_SOURCE, IMMIGRANT_SOURCE
 from portolan.session import join_path, new_run_dir
 from portolan.sources.raw import read_arrivals, read_label_lines
 
+RECORD = ["cic_id"]  # the key of a record in every monthly file
+
 
 def file_of_row(prefix: str = "") -> list[Column]:
     """The year and month of the file that added a stored row."""
@@ -38,30 +40,40 @@ def monthly_files(spark: SparkSession, staged: str) -> Iterator[tuple[int, DataF
         yield int(year * 100 + month), rows.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
 
 
-def load_dimension(spark: SparkSession, table: str, number: int, attributes: DataFrame) -> None:
+def load_dimension(
+    spark: SparkSession, table: str, number: int, attributes: DataFrame, loaded: list[int], again: DataFrame | None
+) -> None:
     """Add the combinations of `attributes` that the stored dimension lacks.
 
     With n rows stored, the new ones get the ids from n on.  Stored rows keep theirs, so
-    tables that refer to them stay right however often the dimension grows.
+    tables that refer to them stay right however often the dimension grows.  Only records in
+    `again`, the hashes of those that the `loaded` files hold too, can have stored combinations.
     """
-    loaded = finished(spark, table)
-    if number in loaded:
-        return
     known = read_deliveries(spark, table, loaded)
-    fresh = not_in(attributes, known, attributes.columns)
+    fresh = not_in(attributes, known, attributes.columns, RECORD, again)
     stored = 0 if known is None else known.count()
     numbered = number_rows(fresh, [], attributes.columns, "id", distinct=True).withColumn("id", F.col("id") + stored)
     add_delivery(spark, table, number, numbered.select("id", *attributes.columns))
 
 
 def load_dimensions(spark: SparkSession, state: str, number: int, arrivals: DataFrame) -> None:
-    """One monthly file into both traveller dimensions below `state`."""
-    sources = {"dim_immigrants": IMMIGRANT_SOURCE, "dim_flight_details": FLIGHT_SOURCE}
+    """One monthly file into both traveller dimensions below `state`.
+
+    Both hold the same records, so those that come again are looked for once.
+    """
+    sources = {join_path(state, "dim_immigrants"): IMMIGRANT_SOURCE, join_path(state, "dim_flight_details"): FLIGHT_SOURCE}
+    loaded = {table: finished(spark, table) for table in sources}
+    waiting = [table for table in sources if number not in loaded[table]]
+    again: dict[tuple, DataFrame | None] = {(): None}
+    for table in waiting:  # the files differ only after a load that stopped and wasn't run again
+        files = tuple(loaded[table])
+        if files not in again:
+            again[files] = common_keys(arrivals, read_deliveries(spark, table, loaded[table]), RECORD)
     with ThreadPoolExecutor(len(sources)) as pool:
         loads = [
-            pool.submit(load_dimension, spark, join_path(state, name), number,
-                        arrivals.select(*[F.col(c).alias(n) for n, c in source.items()]))
-            for name, source in sources.items()
+            pool.submit(load_dimension, spark, table, number, arrivals.select(*[F.col(c).alias(n) for n, c in sources[table].items()]),
+                        loaded[table], again[tuple(loaded[table])])
+            for table in waiting
         ]
         for load in loads:
             load.result()

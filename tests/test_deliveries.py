@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan import schemas
-from portolan.operators import ledger
+from portolan.operators import common, ledger
 from portolan.plans import deliveries, lookups
 from portolan.session import new_run_dir
 from tests.conftest import duck
@@ -22,6 +22,14 @@ def arrivals(spark, rows):
     return spark.createDataFrame([tuple(r[c] for c in schemas.ARRIVAL_COLUMNS) for r in made], schemas.ARRIVALS)
 
 
+def count_searches(patch):
+    """The key columns of each search for common keys from now on."""
+    searches, search = [], common.common_keys
+    for module in (common, deliveries):
+        patch.setattr(module, "common_keys", lambda left, right, keys: searches.append(list(keys)) or search(left, right, keys))
+    return searches
+
+
 def test_dimension_rows_keep_their_ids(spark, monkeypatch):
     state = new_run_dir(spark, "dimension-test")
     january = arrivals(spark, [(1.0, "F", "A", None), (1.0, "F", "B", None), (2.0, None, "A", None)])
@@ -67,6 +75,29 @@ def test_totals_follow_records_that_depart_later(spark):
     assert [tuple(r) for r in totals.where("view = 'country' and delivery = 201603").select("value", "arrivals", "departed").collect()] == [("ONE", 3, 2)]
 
 
+def test_one_search_for_returning_records_serves_both_dimensions(spark, monkeypatch):
+    state = new_run_dir(spark, "search-test")
+    load = lambda number, rows: deliveries.load_dimensions(spark, state, number, arrivals(spark, rows))
+    sizes = lambda: [deliveries.read_dimension(spark, state, n).count() for n in ("dim_immigrants", "dim_flight_details")]
+    load(201601, [(1.0, "F", "A", None), (2.0, "F", "A", None)])
+    searches = count_searches(monkeypatch)
+    load(201602, [(1.0, "M", "A", None), (2.0, "F", "A", None), (3.0, "F", "A", None)])
+    assert searches == [["cic_id"]] and sizes() == [4, 3]
+
+    # A load stops between the dimensions, and the next file comes before it is run again.
+    def stop_at_flights(session, table, number, rows):
+        if table.endswith("dim_flight_details"):
+            raise RuntimeError("stopped")
+        ledger.add_delivery(session, table, number, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "add_delivery", stop_at_flights)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load(201603, [(4.0, "F", "A", None)])
+    load(201604, [(4.0, "F", "A", None), (3.0, "F", "A", None)])
+    assert sizes() == [5, 4]
+
+
 def test_waiting_files_are_compared_in_one_pass(spark):
     files = {
         201601: [(1.0, "F", "A", 0.0), (1.0, "F", "", -0.0), (2.0, None, "A", float("nan"))],

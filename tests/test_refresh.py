@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from portolan.operators import merge
 from portolan.plans import incremental, refresh
 from portolan.session import new_run_dir
 from tests.test_deliveries import arrivals
@@ -38,6 +39,16 @@ def test_tables_change_together_or_not_at_all(spark, monkeypatch):
     assert load(2, february) is None and load(1, january) is None and sizes() == (3, 4, 3)
 
 
+def test_merge_looks_up_its_number_once(spark, monkeypatch):
+    table = new_run_dir(spark, "merge-test")
+    looked_up, last_merge = [], merge.last_merge
+    monkeypatch.setattr(merge, "last_merge", lambda *args: looked_up.append(args) or last_merge(*args))
+    for rows in ([(1, 1), (2, 1)], [(1, 2), (3, 2)]):
+        merge.merge_latest(spark, table, spark.createDataFrame(rows, "k int, v int"), "k", ["v"])
+    assert len(looked_up) == 2
+    assert {tuple(r) for r in merge.read_merged(spark, table).collect()} == {(1, 2), (2, 1), (3, 2)}
+
+
 def test_withdrawn_file_leaves_no_trace(spark):
     run = new_run_dir(spark, "withdraw-test")
     files = {

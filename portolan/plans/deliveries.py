refresh_dashboard_totals reads what it stored about returning records once

Symptom: refresh_dashboard_totals searched its stored records three times for every monthly file.
Evidence: New values, new departures and late departures each compared the file with all stored entries, and the country labels were parsed again for each file.
Fix: One search by record id finds the records that come again; their few stored entries are written out and serve all three steps. The labels are parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2311 -> 1245 s, shuffle 16.51 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 9.00 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 13391 -> 5662 s, shuffle 162.20 -> 30.16 GB, spill 12.93 -> 13.55 GB, read 93.14 -> 51.43 GB, longest task 74 -> 34 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2374 -> 1465 s, shuffle 16.53 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 9.02 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -20,7 +20,7 @@ from portolan.operators.ledger import DELIVERY, add_delivery, finished, read_del
 from portolan.plans import lookups
 from portolan.plans.incremental import stage_by_month
 from portolan.plans.tables import FLIGHT_SOURCE, IMMIGRANT_SOURCE
-from portolan.session import join_path, new_run_dir
+from portolan.session import join_path, new_run_dir, shared_dir
 from portolan.sources.raw import read_arrivals, read_label_lines
 
 RECORD = ["cic_id"]  # the key of a record in every monthly file
@@ -89,28 +89,39 @@ def refresh_totals(spark: SparkSession, state: str, number: int, arrivals: DataF
     """Bring the visitor totals per port, state of address and country of birth up to date with one file.
 
     Stored are the records already counted under each value and those already departed.
-    Only records new to either change a total.
+    Only records new to either change a total, so of what is stored only the entries of
+    records that come again are looked at, and these are read out once.
     """
     seen, left, totals = (join_path(state, name) for name in ("seen", "departed", "totals"))
     refreshed, counted, gone = (finished(spark, table) for table in (totals, seen, left))
     if number in refreshed:
         return
+    records = arrivals.where("cic_id IS NOT NULL")
+    earlier, left_earlier = (
+        read_deliveries(spark, table, [n for n in numbers if n != number]) for table, numbers in ((seen, counted), (left, gone))
+    )
+    again = None
+    if earlier is not None:
+        # Every record has a value in each view, if only null, so one view holds them all.
+        again = common_keys(records, earlier.where("view = 'port'"), RECORD)
+        earlier = with_keys(earlier, again, RECORD).checkpoint()
+    if left_earlier is not None:
+        left_earlier = with_keys(left_earlier, again, RECORD).checkpoint()
     if number not in counted:
-        rows = lookups.with_country(arrivals.where("cic_id IS NOT NULL"), "i94cit", countries)
+        rows = lookups.with_country(records, "i94cit", countries)
         views = {"port": "i94port", "state": "i94addr", "country": "country"}
         each = F.explode(F.array(*[F.struct(F.lit(v).alias("view"), F.col(c).alias("value")) for v, c in views.items()]))
         pairs = rows.select("cic_id", each.alias("_v")).select("_v.view", "_v.value", "cic_id").distinct()
-        add_delivery(spark, seen, number, not_in(pairs, read_deliveries(spark, seen, counted), pairs.columns))
+        add_delivery(spark, seen, number, not_in(pairs, earlier, pairs.columns, RECORD, again))
     if number not in gone:
-        departed = arrivals.where("cic_id IS NOT NULL AND depdate IS NOT NULL").select("cic_id").distinct()
-        add_delivery(spark, left, number, not_in(departed, read_deliveries(spark, left, gone), ["cic_id"]))
-    pairs = read_deliveries(spark, seen, sorted({*counted, number})).withColumnRenamed(DELIVERY, "_seen")
-    departed = read_deliveries(spark, left, sorted({*gone, number})).withColumnRenamed(DELIVERY, "_left")
+        departed = records.where("depdate IS NOT NULL").select("cic_id").distinct()
+        add_delivery(spark, left, number, not_in(departed, left_earlier, RECORD, RECORD, again))
+    pairs, departed = read_deliveries(spark, seen, [number]), read_deliveries(spark, left, [number])
     # A record joins a value's departed ones with the later of the two files.
-    earlier, gone_now = pairs.where(F.col("_seen") != number), departed.where(F.col("_left") == number)
-    earlier = with_keys(earlier, common_keys(gone_now, earlier, ["cic_id"]), ["cic_id"])
-    both = pairs.where(F.col("_seen") == number).join(departed, "cic_id").unionAll(earlier.join(gone_now, "cic_id"))
-    changes = pairs.where(F.col("_seen") == number).select("view", "value", F.lit(1).alias("arrivals"), F.lit(0).alias("departed"))
+    both = pairs.join(departed if left_earlier is None else departed.unionByName(left_earlier), "cic_id").select("view", "value")
+    if earlier is not None:
+        both = both.unionAll(earlier.join(departed, "cic_id").select("view", "value"))
+    changes = pairs.select("view", "value", F.lit(1).alias("arrivals"), F.lit(0).alias("departed"))
     changes = changes.unionAll(both.select("view", "value", F.lit(0), F.lit(1)))
     before = [n for n in refreshed if n < number][-1:]
     if before:
@@ -227,7 +238,8 @@ def run_incremental_dimension_load(spark: SparkSession, root: str) -> DataFrame:
 
 def run_refresh_dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
     """Arrived and departed visitors per port, state of address and country of birth, as of each file."""
-    countries = lookups.country_lookup(read_label_lines(spark, root))
+    shared_dir(spark)
+    countries = lookups.country_lookup(read_label_lines(spark, root)).checkpoint()  # every file needs them
     state = _for_each_file(spark, root, "dashboard", lambda *file: refresh_totals(spark, *file, countries))
     return read_deliveries(spark, join_path(state, "totals")).select(*file_of_row(), "view", "value", "arrivals", "departed")
 

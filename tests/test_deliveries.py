@@ -98,6 +98,29 @@ def test_one_search_for_returning_records_serves_both_dimensions(spark, monkeypa
     assert sizes() == [5, 4]
 
 
+def test_totals_search_for_returning_records_once(spark, monkeypatch):
+    state = new_run_dir(spark, "totals-search-test")
+    countries = lookups.country_lookup(spark.createDataFrame([(10, "  101 = 'ONE'")], "line_no long, line string"))
+    refresh = lambda number, rows: deliveries.refresh_totals(spark, state, number, arrivals(spark, rows), countries)
+    refresh(201601, [(1.0, "F", "A", None), (2.0, "F", "A", 5.0)])
+    february = [(1.0, "F", "A", 7.0), (2.0, "F", "B", None), (3.0, "F", "B", None)]
+
+    def stop_at_totals(session, table, number, rows):
+        if table.endswith("totals"):
+            raise RuntimeError("stopped")
+        ledger.add_delivery(session, table, number, rows)
+
+    searches = count_searches(monkeypatch)
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "add_delivery", stop_at_totals)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh(201602, february)
+    assert searches == [["cic_id"]]
+    refresh(201602, february)
+    ports = ledger.read_deliveries(spark, f"{state}/totals", [201602]).where("view = 'port'")
+    assert {r.value: (r.arrivals, r.departed) for r in ports.collect()} == {"A": (2, 2), "B": (2, 1)}
+
+
 def test_waiting_files_are_compared_in_one_pass(spark):
     files = {
         201601: [(1.0, "F", "A", 0.0), (1.0, "F", "", -0.0), (2.0, None, "A", float("nan"))],
